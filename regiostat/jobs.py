@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import reports
+from regiostat.plans import election, reports
 from regiostat.sources import parsed
 from regiostat.sources.catalog import lines
 
@@ -55,3 +55,68 @@ def load_hourly_wages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.load_departments(lines(spark, data_dir, "dept_lines"))
+
+
+def official_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.official_share_by_department(lines(spark, data_dir, "vote_lines"))
+
+
+def national_vote_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.national_vote_share(lines(spark, data_dir, "vote_lines"))
+
+
+def turnout_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.turnout_by_department(lines(spark, data_dir, "vote_lines"))
+
+
+def turnout_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.turnout_by_commune(lines(spark, data_dir, "vote_lines"))
+
+
+def station_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.station_winner(lines(spark, data_dir, "vote_lines"))
+
+
+def department_top_two(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.department_top_two(lines(spark, data_dir, "vote_lines"))
+
+
+def candidate_rank_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.candidate_rank_by_department(lines(spark, data_dir, "vote_lines"))
+
+
+def station_votes_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.station_votes_long(lines(spark, data_dir, "vote_lines"))
+
+
+def commune_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.commune_results(lines(spark, data_dir, "vote_lines"))
+
+
+def results_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.results_rollup(lines(spark, data_dir, "vote_lines"))
+
+
+def station_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.station_count_consistency(lines(spark, data_dir, "vote_lines"))
+
+
+def share_recompute_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.share_recompute_mismatch(lines(spark, data_dir, "vote_lines"))
+
+
+def duplicate_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.duplicate_station_lines(lines(spark, data_dir, "vote_lines"))
+
+
+def station_share_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.station_share_outliers(lines(spark, data_dir, "vote_lines"))
+
+
+def unweighted_share_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.unweighted_share_bias(lines(spark, data_dir, "vote_lines"))
+
+
+def department_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.department_name_variants(lines(spark, data_dir, "vote_lines"),
+                                             lines(spark, data_dir, "dept_lines"))

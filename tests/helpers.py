@@ -22,35 +22,45 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
-def _norm(v, rel):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if rel else v
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, rel) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
+def _close(a, b, approx):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or (approx and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, approx) for x, y in zip(a, b))
+    return a == b
+
+
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def _prepare(rows, ordered):
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return out if ordered else sorted(out, key=_sort_key)
+
+
 def same_rows(left: list[tuple], right: list[tuple], approx: bool = False, ordered: bool = False) -> bool:
-    a = [tuple(_norm(v, approx) for v in r) for r in left]
-    b = [tuple(_norm(v, approx) for v in r) for r in right]
-    if not ordered:
-        a = sorted(a, key=repr)
-        b = sorted(b, key=repr)
-    return a == b
+    a, b = _prepare(left, ordered), _prepare(right, ordered)
+    return len(a) == len(b) and all(_close(x, y, approx) for x, y in zip(a, b))
 
 
-def first_difference(left, right):
-    a = sorted((tuple(_norm(v, True) for v in r) for r in left), key=repr)
-    b = sorted((tuple(_norm(v, True) for v in r) for r in right), key=repr)
+def first_difference(left, right, ordered: bool = False):
+    a, b = _prepare(left, ordered), _prepare(right, ordered)
     for x, y in zip(a, b):
-        if x != y:
+        if not _close(x, y, True):
             return x, y
     return len(a), len(b)
