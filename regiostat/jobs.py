@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import election, reports
+from regiostat.plans import election, offences, reports
 from regiostat.sources import parsed
 from regiostat.sources.catalog import lines
 
@@ -120,3 +120,55 @@ def unweighted_share_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return election.department_name_variants(lines(spark, data_dir, "vote_lines"),
                                              lines(spark, data_dir, "dept_lines"))
+
+
+def offences_by_department_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offences_by_department_year(lines(spark, data_dir, "offence_lines"))
+
+
+def offence_rate_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offence_rate_by_commune(lines(spark, data_dir, "offence_lines"))
+
+
+def offences_by_class_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offences_by_class_year(lines(spark, data_dir, "offence_lines"))
+
+
+def offence_change_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offence_change_by_commune(lines(spark, data_dir, "offence_lines"))
+
+
+def top_communes_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.top_communes_per_class(lines(spark, data_dir, "offence_lines"))
+
+
+def monthly_offence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.monthly_offence_profile(lines(spark, data_dir, "offence_lines"))
+
+
+def burglary_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.burglary_rate_by_department(lines(spark, data_dir, "offence_lines"))
+
+
+def offences_by_service_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offences_by_service_type(lines(spark, data_dir, "offence_lines"))
+
+
+def offence_unpublished_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offence_unpublished_share(lines(spark, data_dir, "offence_lines"))
+
+
+def offence_suspect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offence_suspect_lines(lines(spark, data_dir, "offence_lines"))
+
+
+def offence_trend_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offence_trend_by_commune(lines(spark, data_dir, "offence_lines"))
+
+
+def heavy_offence_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.heavy_offence_communes(lines(spark, data_dir, "offence_lines"))
+
+
+def approx_communes_with_offences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.approx_communes_with_offences(lines(spark, data_dir, "offence_lines"))

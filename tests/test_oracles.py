@@ -12,7 +12,7 @@ from tests.helpers import duck_rows, first_difference, same_rows, spark_rows
 UNROUNDED = {
     "unweighted_share_bias", "station_share_outliers", "offence_trend_by_commune",
     "unemployment_forecast_2022", "vote_share_regression", "vote_unemployment_correlation",
-    "reporting_latency_by_department", "load_station_results",
+    "reporting_latency_by_department", "load_station_results", "offence_trend_by_commune",
 }
 
 NAMES = sorted(oracle_queries())
