@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import election, offences, reports
+from regiostat.plans import election, labour, offences, reports
 from regiostat.sources import parsed
 from regiostat.sources.catalog import lines
 
@@ -172,3 +172,35 @@ def heavy_offence_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_communes_with_offences(spark: SparkSession, data_dir: str) -> DataFrame:
     return offences.approx_communes_with_offences(lines(spark, data_dir, "offence_lines"))
+
+
+def unemployment_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.unemployment_by_year(lines(spark, data_dir, "jobless_lines"))
+
+
+def unemployment_change_2020_2021(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.unemployment_change_2020_2021(lines(spark, data_dir, "jobless_lines"))
+
+
+def unemployment_peak_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.unemployment_peak_quarter(lines(spark, data_dir, "jobless_lines"))
+
+
+def unemployment_forecast_2022(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.unemployment_forecast_2022(lines(spark, data_dir, "jobless_lines"))
+
+
+def unemployment_rank_2021(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.unemployment_rank_2021(lines(spark, data_dir, "jobless_lines"), lines(spark, data_dir, "dept_lines"))
+
+
+def national_unemployment_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.national_unemployment_median(lines(spark, data_dir, "jobless_lines"), lines(spark, data_dir, "dept_lines"))
+
+
+def wage_gaps_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.wage_gaps_by_department(lines(spark, data_dir, "wage_lines"))
+
+
+def wage_rank_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour.wage_rank_by_occupation(lines(spark, data_dir, "wage_lines"))
