@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import election, labour, offences, reports
+from regiostat.plans import combined, election, labour, offences, reports
 from regiostat.sources import parsed
 from regiostat.sources.catalog import lines
 
@@ -204,3 +204,28 @@ def wage_gaps_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wage_rank_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     return labour.wage_rank_by_occupation(lines(spark, data_dir, "wage_lines"))
+
+
+def department_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.department_profile(*(lines(spark, data_dir, t) for t in (
+        "vote_lines", "jobless_lines", "wage_lines", "offence_lines", "dept_lines")))
+
+
+def share_by_unemployment_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.share_by_unemployment_quartile(*(lines(spark, data_dir, t) for t in (
+        "vote_lines", "jobless_lines", "dept_lines")))
+
+
+def vote_share_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.vote_share_regression(*(lines(spark, data_dir, t) for t in (
+        "vote_lines", "jobless_lines", "wage_lines", "dept_lines")))
+
+
+def vote_unemployment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.vote_unemployment_correlation(*(lines(spark, data_dir, t) for t in (
+        "vote_lines", "jobless_lines", "wage_lines", "dept_lines")))
+
+
+def commune_offences_vs_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.commune_offences_vs_votes(lines(spark, data_dir, "vote_lines"),
+                                              lines(spark, data_dir, "offence_lines"))
