@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import combined, election, labour, offences, reports
+from regiostat.plans import audits, combined, election, labour, offences, reports
 from regiostat.sources import parsed
-from regiostat.sources.catalog import lines
+from regiostat.sources.catalog import LINE_TABLES, lines
 
 
 def vote_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,3 +229,23 @@ def vote_unemployment_correlation(spark: SparkSession, data_dir: str) -> DataFra
 def commune_offences_vs_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.commune_offences_vs_votes(lines(spark, data_dir, "vote_lines"),
                                               lines(spark, data_dir, "offence_lines"))
+
+
+def _line_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: lines(spark, data_dir, name) for name in LINE_TABLES}
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.quarantine_bad_lines(_line_tables(spark, data_dir))
+
+
+def dataset_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.dataset_line_counts(_line_tables(spark, data_dir))
+
+
+def numeric_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.numeric_field_audit(_line_tables(spark, data_dir))
+
+
+def unmatched_department_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.unmatched_department_codes(_line_tables(spark, data_dir))
