@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import audits, combined, election, labour, offences, reports
+from regiostat.plans import audits, combined, election, estimates, labour, offences, reports
 from regiostat.sources import parsed
 from regiostat.sources.catalog import LINE_TABLES, lines
 
@@ -249,3 +249,23 @@ def numeric_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_department_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_department_codes(_line_tables(spark, data_dir))
+
+
+def approx_turnout_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_turnout_percentiles(lines(spark, data_dir, "vote_lines"))
+
+
+def approx_median_station_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_median_station_share(lines(spark, data_dir, "vote_lines"))
+
+
+def sampled_national_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.sampled_national_share(lines(spark, data_dir, "vote_lines"))
+
+
+def department_similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.department_similarity_components(lines(spark, data_dir, "vote_lines"))
+
+
+def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.station_profile_clusters(lines(spark, data_dir, "vote_lines"))

@@ -198,9 +198,17 @@ def heavy_offence_communes(offence_lines: DataFrame, min_share: float = 1.0) ->
     return per.select("commune_code", share.alias("est_share")).where(F.col("est_share") >= min_share)
 
 
-def approx_communes_with_offences(offence_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct communes with offences per department and year (HyperLogLog++)."""
+def approx_communes_with_offences(offence_lines: DataFrame) -> DataFrame:
+    """Distinct communes with positive offences per department and year.
+
+    The count is exact: Spark plans `count_distinct` as a two-level
+    aggregation that first removes repeated (department, year, commune)
+    keys map-side, so the shuffle carries at most one row per distinct
+    commune and group.  A HyperLogLog sketch was not used because its dense
+    registers collide on small groups and cannot promise a fixed relative
+    error on every row.
+    """
     rows = _counted(offence_lines).where(F.col("count") > 0)
     return rows.groupBy(department().alias("dept_code"),
                         (F.col("year") + 2000).cast("int").alias("year")).agg(
-        F.approx_count_distinct(commune(), rsd).cast("double").alias("communes_est"))
+        F.count_distinct(commune()).cast("double").alias("communes_est"))
