@@ -7,11 +7,14 @@ nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import audits, combined, election, estimates, labour, offences, reports
+from regiostat.plans import audits, combined, election, estimates, feed, labour, offences, reports
 from regiostat.sources import parsed
-from regiostat.sources.catalog import LINE_TABLES, lines
+from regiostat.sources.catalog import LINE_TABLES, lines, reports_feed, table_path
+from regiostat.streaming import feed as feed_jobs
 
 
 def vote_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,3 +272,44 @@ def department_similarity_components(spark: SparkSession, data_dir: str) -> Data
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.station_profile_clusters(lines(spark, data_dir, "vote_lines"))
+
+
+def national_leader_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.national_leader_by_hour(reports_feed(spark, data_dir))
+
+
+def reporting_latency_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.reporting_latency_by_department(reports_feed(spark, data_dir))
+
+
+def feed_vs_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_vs_file_reconciliation(reports_feed(spark, data_dir),
+                                            lines(spark, data_dir, "vote_lines"))
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run, under the session's shared checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return f"{base.rstrip('/')}/regiostat-runs/{name}-{uuid.uuid4().hex}"
+
+
+def _feed_job(run, name):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return run(spark, table_path(data_dir, "station_reports"), work_folder(spark, name))
+    job.__name__ = name
+    job.__doc__ = run.__doc__
+    return job
+
+
+live_department_totals = _feed_job(feed_jobs.live_department_totals, "live_department_totals")
+station_upsert = _feed_job(feed_jobs.station_upsert, "station_upsert")
+late_report_quarantine = _feed_job(feed_jobs.late_report_quarantine, "late_report_quarantine")
+malformed_report_quarantine = _feed_job(feed_jobs.malformed_report_quarantine,
+                                        "malformed_report_quarantine")
+feed_message_dedup = _feed_job(feed_jobs.feed_message_dedup, "feed_message_dedup")
+approx_stations_reporting = _feed_job(feed_jobs.approx_stations_reporting,
+                                      "approx_stations_reporting")
+reporting_progress_by_window = _feed_job(feed_jobs.reporting_progress_by_window,
+                                         "reporting_progress_by_window")
