@@ -11,7 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import audits, combined, election, estimates, feed, labour, offences, reports
+from regiostat.plans import (audits, combined, election, estimates, feed, labour, offences,
+                             publish, reports)
 from regiostat.sources import parsed
 from regiostat.sources.catalog import LINE_TABLES, lines, reports_feed, table_path
 from regiostat.streaming import feed as feed_jobs
@@ -313,3 +314,15 @@ approx_stations_reporting = _feed_job(feed_jobs.approx_stations_reporting,
                                       "approx_stations_reporting")
 reporting_progress_by_window = _feed_job(feed_jobs.reporting_progress_by_window,
                                          "reporting_progress_by_window")
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five reports to a fresh folder under the session's checkpoint folder."""
+    return publish.publish_reports(spark, _line_tables(spark, data_dir),
+                                   work_folder(spark, "publish_reports"))
+
+
+def sql_over_tables(spark: SparkSession, data_dir: str, query: str = publish.EXAMPLE_QUERY) -> DataFrame:
+    """Run SQL over the line tables and the typed tables derived from them."""
+    tables = _line_tables(spark, data_dir)
+    return publish.sql_over_tables(spark, query, {**tables, **publish.parsed_tables(tables)})

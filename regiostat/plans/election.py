@@ -10,8 +10,6 @@ candidate.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -249,19 +247,20 @@ def duplicate_station_lines(vote_lines: DataFrame) -> DataFrame:
             .where(F.col("lines") >= 2))
 
 
-@F.pandas_udf(T.StringType())
-def loose_name(names: pd.Series) -> pd.Series:
-    """Name folded for loose comparison: trimmed, NFC-normalised, case-folded."""
-    return names.map(lambda s: None if s is None
-                     else unicodedata.normalize("NFC", s.strip()).casefold())
-
-
 def department_name_variants(vote_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
     """Department codes written with several names across results and lookup.
 
     Only the distinct (code, name) pairs reach the Python name folding, so
     its cost does not grow with the number of lines.
     """
+
+    @F.pandas_udf(T.StringType())
+    def loose_name(names: pd.Series) -> pd.Series:
+        # Trimmed, NFC-normalised and case-folded; self-contained for executors.
+        import unicodedata
+        return names.map(lambda s: None if s is None
+                         else unicodedata.normalize("NFC", s.strip()).casefold())
+
     votes = (_full_width_lines(vote_lines)
              .groupBy(fld(L.VOTE_DEPT_CODE).alias("dept_code"),
                       fld(L.VOTE_DEPT_NAME).alias("dept_name"))
