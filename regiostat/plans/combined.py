@@ -18,31 +18,43 @@ from regiostat.sources.parsed import load_departments, load_hourly_wages, load_o
 
 def department_profile(vote_lines: DataFrame, jobless_lines: DataFrame, wage_lines: DataFrame,
                        offence_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
-    """One row per lookup department: turnout, leader, unemployment, wage, offence rate."""
+    """One row per lookup department: turnout, leader, unemployment, wage, offence rate.
+
+    Station rows are aggregated once per department for both the turnout
+    and the leading candidate, and year-21 offence rows once per commune
+    for both the offence count and the population.
+    """
     depts = (load_departments(dept_lines).groupBy("dept_code")
              .agg(F.min("dept_name").alias("dept_name")))
-    turnout = election.turnout_by_department(vote_lines).select("dept_code", "turnout")
-    leader = election.department_top_two(vote_lines).select(
-        "dept_code", F.col("first_panel").alias("leader_panel"),
-        F.col("first_share").alias("leader_share"))
+    sums = election.stations(vote_lines).groupBy("dept_code").agg(
+        *election.vote_sums(),
+        F.sum(F.coalesce("registered", F.lit(0))).alias("registered"),
+        F.sum(F.coalesce("voters", F.lit(0))).alias("voters"))
+    best = F.sort_array(F.array(*[F.struct(F.negative(F.col(f"v{k}")).alias("nv"),
+                                           F.lit(k).alias("panel"), F.col(f"v{k}").alias("votes"))
+                                  for k in election.PANELS]))
+    votes = sums.select(
+        "dept_code", ratio_half_up("voters", "registered", 2, 100.0).alias("turnout"),
+        F.when(F.col("expressed") > 0, F.get(best, 0)["panel"]).alias("leader_panel"),
+        F.when(F.col("expressed") > 0, ratio_half_up(F.get(best, 0)["votes"], "expressed", 2, 100.0))
+        .alias("leader_share"))
     unemployment = labour.unemployment_rank_2021(jobless_lines, dept_lines).select(
         F.col("code").alias("dept_code"), F.col("rate_2021").alias("unemployment_2021"))
     wage = (load_hourly_wages(wage_lines).groupBy("dept_code")
             .agg(F.max("wage_all").alias("wage_all")))
-    off = (offences.offences_by_department_year(offence_lines).where(F.col("year") == 2021)
-           .select("dept_code", "offences"))
     rows21 = load_offence_counts(offence_lines).where(F.col("year") == 21)
-    population = (rows21.groupBy(offences.commune().alias("c"), offences.department().alias("dept_code"))
-                  .agg(F.max("population").alias("p"))
-                  .groupBy("dept_code").agg(F.coalesce(F.sum("p"), F.lit(0)).alias("population")))
-    rate = (population.join(off, "dept_code", "left")
-            .select("dept_code", ratio_half_up("offences", "population", 2, 1000.0)
-                    .alias("offence_rate")))
+    communes = rows21.groupBy(offences.department().alias("dept_code"), offences.commune().alias("c")).agg(
+        F.sum("count").alias("offences"), F.count("count").alias("counted"),
+        F.max("population").alias("population"))
+    rate = communes.groupBy("dept_code").agg(
+        F.when(F.sum("counted") > 0, F.sum("offences")).alias("offences"),
+        F.coalesce(F.sum("population"), F.lit(0)).alias("population")).select(
+        "dept_code", ratio_half_up("offences", "population", 2, 1000.0).alias("offence_rate"))
     out = depts
-    for part in (turnout, leader, unemployment, wage, rate):
+    for part in (votes, unemployment, wage, rate):
         out = out.join(part, "dept_code", "left")
-    return out.select("dept_code", "dept_name", "turnout", "leader_panel", "leader_share",
-                      "unemployment_2021", "wage_all", "offence_rate")
+    return out.select("dept_code", "dept_name", "turnout", F.col("leader_panel").cast("int"),
+                      "leader_share", "unemployment_2021", "wage_all", "offence_rate")
 
 
 def share_by_unemployment_quartile(vote_lines: DataFrame, jobless_lines: DataFrame,

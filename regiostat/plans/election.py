@@ -34,7 +34,7 @@ def _vote(k: int) -> Column:
     return F.coalesce(F.get(F.col("votes"), k - 1), F.lit(0))
 
 
-def _vote_sums() -> list[Column]:
+def vote_sums() -> list[Column]:
     return ([F.sum(_vote(k)).cast("long").alias(f"v{k}") for k in PANELS]
             + [F.sum(F.coalesce("expressed", F.lit(0))).cast("long").alias("expressed")])
 
@@ -45,7 +45,7 @@ def _long_votes(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def official_share_by_department(vote_lines: DataFrame) -> DataFrame:
     """Vote-weighted share of each candidate per department code."""
-    sums = stations(vote_lines).groupBy("dept_code").agg(*_vote_sums())
+    sums = stations(vote_lines).groupBy("dept_code").agg(*vote_sums())
     long = _long_votes(sums, ["dept_code"])
     return long.select("dept_code", "panel", "votes", "expressed",
                        ratio_half_up("votes", "expressed", 2, 100.0).alias("share"))
@@ -59,7 +59,7 @@ def national_vote_share(vote_lines: DataFrame) -> DataFrame:
                .groupBy("panel")
                .agg(F.min(F.struct(F.negative("count").alias("c"), "surname")).alias("m"))
                .select("panel", F.col("m.surname").alias("surname")))
-    totals = _long_votes(st.agg(*_vote_sums()), [])
+    totals = _long_votes(st.agg(*vote_sums()), [])
     ranked = totals.select("panel", "votes",
                            ratio_half_up("votes", "expressed", 2, 100.0).alias("share"),
                            skip_rank([], [F.desc("votes")]).alias("rank"))
@@ -156,7 +156,7 @@ def station_votes_long(vote_lines: DataFrame) -> DataFrame:
 
 def commune_results(vote_lines: DataFrame) -> DataFrame:
     """Weighted share and rank of each candidate per five-character commune."""
-    sums = stations(vote_lines).groupBy(_full_commune().alias("commune_code")).agg(*_vote_sums())
+    sums = stations(vote_lines).groupBy(_full_commune().alias("commune_code")).agg(*vote_sums())
     long = _long_votes(sums, ["commune_code"])
     return long.select("commune_code", "panel", "votes", "expressed",
                        ratio_half_up("votes", "expressed", 2, 100.0).alias("share"),
@@ -311,7 +311,7 @@ def station_share_outliers(vote_lines: DataFrame, threshold: float = 4.0,
 def unweighted_share_bias(vote_lines: DataFrame) -> DataFrame:
     """Unweighted station-mean share minus vote-weighted share, per department."""
     sums = stations(vote_lines).groupBy("dept_code").agg(
-        *_vote_sums(),
+        *vote_sums(),
         *[F.avg(F.get(F.col("share_exp"), k - 1)).alias(f"m{k}") for k in PANELS])
     long = panel_rows(sums, ["dept_code", "expressed"], {
         "votes": lambda k: F.col(f"v{k}"), "mean_share": lambda k: F.col(f"m{k}")}, PANELS)

@@ -42,13 +42,18 @@ def _counted(offence_lines: DataFrame) -> DataFrame:
 
 
 def offences_by_department_year(offence_lines: DataFrame) -> DataFrame:
-    """Offences, lines and distinct communes per department and year."""
+    """Offences, lines and distinct communes per department and year.
+
+    Two grouped aggregations, per commune and then per department, give the
+    distinct commune count exactly without expanding every row.
+    """
     rows = _counted(offence_lines)
-    return rows.groupBy(department().alias("dept_code"),
-                        (F.col("year") + 2000).cast("int").alias("year")).agg(
-        F.sum("count").cast("long").alias("offences"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(commune()).alias("communes"))
+    per_commune = rows.groupBy(department().alias("dept_code"), "year", commune().alias("c")).agg(
+        F.sum("count").alias("offences"), F.count(F.lit(1)).alias("lines"))
+    return per_commune.groupBy("dept_code", (F.col("year") + 2000).cast("int").alias("year")).agg(
+        F.sum("offences").cast("long").alias("offences"),
+        F.sum("lines").cast("long").alias("lines"),
+        F.count(F.lit(1)).alias("communes"))
 
 
 def _commune_year_21(offence_lines: DataFrame) -> DataFrame:
@@ -72,9 +77,11 @@ def offence_rate_by_commune(offence_lines: DataFrame) -> DataFrame:
 def offences_by_class_year(offence_lines: DataFrame) -> DataFrame:
     """National offences per class and year, with the class's share of the year."""
     rows = _counted(offence_lines)
-    g = rows.groupBy("offence_class", (F.col("year") + 2000).cast("int").alias("year")).agg(
-        F.sum("count").cast("long").alias("offences"),
-        F.count_distinct(F.when(F.col("count") > 0, commune())).alias("communes"))
+    per_commune = rows.groupBy("offence_class", "year", commune().alias("c")).agg(
+        F.sum("count").alias("offences"), F.max(F.col("count") > 0).alias("positive"))
+    g = per_commune.groupBy("offence_class", (F.col("year") + 2000).cast("int").alias("year")).agg(
+        F.sum("offences").cast("long").alias("offences"),
+        F.count(F.when(F.col("positive"), F.lit(1))).alias("communes"))
     year_total = F.sum("offences").over(Window.partitionBy("year"))
     return g.select("offence_class", "year", "offences", "communes",
                     ratio_half_up(F.col("offences"), year_total, 2, 100.0).alias("share"))
@@ -131,10 +138,10 @@ def burglary_rate_by_department(offence_lines: DataFrame) -> DataFrame:
 def offences_by_service_type(offence_lines: DataFrame) -> DataFrame:
     """Offences per year by kind of reporting service (first two characters)."""
     rows = _counted(offence_lines)
-    g = rows.groupBy(F.substring("service", 1, 2).alias("service_type"),
-                     (F.col("year") + 2000).cast("int").alias("year")).agg(
-        F.count_distinct("service").alias("services"),
-        F.sum("count").cast("long").alias("offences"))
+    per_service = rows.groupBy(F.substring("service", 1, 2).alias("service_type"), "year",
+                               "service").agg(F.sum("count").alias("offences"))
+    g = per_service.groupBy("service_type", (F.col("year") + 2000).cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("services"), F.sum("offences").cast("long").alias("offences"))
     year_total = F.sum("offences").over(Window.partitionBy("year"))
     return g.select("service_type", "year", "services", "offences",
                     ratio_half_up(F.col("offences"), year_total, 2, 100.0).alias("share"))

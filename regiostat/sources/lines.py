@@ -38,8 +38,18 @@ LINE_COLUMNS = ("source_file", "line_no", "line")
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a line table stored as Parquet (source_file, line_no, line)."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    """Read a line table stored as Parquet (source_file, line_no, line).
+
+    A delivery small enough to fit in fewer scan splits than the cluster has
+    cores (typically one file with one row group) is spread round-robin over
+    the cores, since parsing 100+ fields per line is the costly step.  Large
+    inputs already have many splits and are read as they are.
+    """
+    df = spark.read.parquet(path).select(*LINE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def header_of(lines: DataFrame) -> Column:
