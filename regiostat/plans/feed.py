@@ -19,6 +19,11 @@ def _hour():
     return F.expr("INTERVAL 1 HOUR")
 
 
+def _utc_hour(ts: str):
+    """Start of the whole UTC hour holding `ts`, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * 3600)
+
+
 def messages(feed: DataFrame) -> DataFrame:
     """One row per message."""
     return feed.dropDuplicates(["report_id"])
@@ -27,19 +32,21 @@ def messages(feed: DataFrame) -> DataFrame:
 def national_leader_by_hour(feed: DataFrame) -> DataFrame:
     """For each whole hour h, the national totals over current messages received before h.
 
-    A station's current message only changes when one of its messages
-    arrives, so each change is turned into a delta (new current minus the
-    previous one) dated to the first hour that sees it; a running sum over
-    hours then gives every hour's totals without re-reading the feed per
-    hour.  The running maximum per station is a window over that station's
-    messages only.
+    Messages are first reduced to the best one per station and arrival hour
+    (a grouped aggregation, combined map-side, so a station that sends many
+    messages costs no more than one row per hour).  A running maximum over
+    those hourly rows gives each station's current message after each hour;
+    each change becomes a delta (new current minus the previous one) dated
+    to the first hour that sees it, and a running sum over hours gives every
+    hour's totals without re-reading the feed per hour.
     """
     valid = messages(feed).where(rules.is_valid())
-    order = Window.partitionBy(*rules.STATION).orderBy("received_at", "report_id")
-    running = Window.partitionBy(*rules.STATION).orderBy("received_at", "report_id") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cur = valid.select(*rules.STATION, "received_at", "report_id",
-                       F.max(rules.current_struct()).over(running).alias("cur"))
+    hourly = (valid.groupBy(*rules.STATION,
+                            (_utc_hour("received_at") + _hour()).alias("hour"))
+              .agg(F.max(rules.current_struct()).alias("best")))
+    order = Window.partitionBy(*rules.STATION).orderBy("hour")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cur = hourly.select(*rules.STATION, "hour", F.max("best").over(running).alias("cur"))
     steps = cur.select("*", F.lag("cur").over(order).alias("prev"))
     changes = steps.where(F.col("prev").isNull() | (F.col("cur") != F.col("prev")))
 
@@ -47,14 +54,14 @@ def national_leader_by_hour(feed: DataFrame) -> DataFrame:
         return F.coalesce(F.get(F.col(f"{side}.votes"), k), F.lit(0)).cast("long")
 
     deltas = changes.select(
-        (F.date_trunc("hour", "received_at") + _hour()).alias("hour"),
+        "hour",
         F.when(F.col("prev").isNull(), 1).otherwise(0).alias("new_station"),
         *[(vote("cur", k) - F.when(F.col("prev").isNull(), 0).otherwise(vote("prev", k)))
           .alias(f"d{k}") for k in range(12)])
     per_hour = deltas.groupBy("hour").agg(F.sum("new_station").alias("ds"),
                                           *[F.sum(f"d{k}").alias(f"d{k}") for k in range(12)])
-    bounds = messages(feed).agg(F.date_trunc("hour", F.min("received_at")).alias("lo"),
-                                (F.date_trunc("hour", F.max("received_at")) + _hour()).alias("hi"))
+    span = messages(feed).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    bounds = span.select(_utc_hour("first").alias("lo"), (_utc_hour("last") + _hour()).alias("hi"))
     hours = bounds.select(F.explode(F.sequence("lo", "hi", _hour())).alias("hour"))
     upto = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = hours.join(per_hour, "hour", "left").select(
