@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiostat.operators.quantiles import exact_median
 from regiostat.plans.election import stations
 from regiostat.streaming import rules
 from regiostat.streaming.feed import current_by_station
@@ -78,18 +79,20 @@ def national_leader_by_hour(feed: DataFrame) -> DataFrame:
 def reporting_latency_by_department(feed: DataFrame) -> DataFrame:
     """Seconds from count to arrival of final reports, per department.
 
-    The exact median keeps one entry per distinct latency of the group;
-    latencies are whole seconds over a bounded night, so that buffer stays
-    small however many messages a department sends.
+    The median is exact and computed without holding a department's
+    latencies in one task (`operators.quantiles.exact_median`).
     """
     final = (messages(feed).where((F.col("status") == "final") & F.col("counted_at").isNotNull())
              .withColumn("latency", (F.unix_micros("received_at") - F.unix_micros("counted_at"))
                          / F.lit(1_000_000.0)))
-    return final.groupBy("dept_code").agg(
+    totals = final.groupBy("dept_code").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.median("latency").alias("median_seconds"),
         F.max("latency").alias("max_seconds"),
         F.count(F.when(F.col("latency") > rules.LATE_AFTER_SECONDS, F.lit(1))).alias("late_messages"))
+    medians = exact_median(final, ["dept_code"], "latency")
+    return totals.join(medians.select("dept_code", F.col("median").alias("median_seconds")),
+                       "dept_code", "left").select(
+        "dept_code", "messages", "median_seconds", "max_seconds", "late_messages")
 
 
 def feed_vs_file_reconciliation(feed: DataFrame, vote_lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import ratio_half_up, round_half_up
+from regiostat.operators.quantiles import exact_median
 from regiostat.operators.ranking import skip_rank
 from regiostat.sources.parsed import load_hourly_wages, load_jobless_quarters, lookup_codes
 
@@ -89,17 +90,15 @@ def unemployment_peak_quarter(jobless_lines: DataFrame) -> DataFrame:
 
 
 def national_unemployment_median(jobless_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
-    """Exact median and range of departmental rates for every quarter.
-
-    Each (year, quarter) group holds one rate per lookup department, so the
-    exact median's per-group buffer is bounded by the number of departments.
-    """
+    """Exact median and range of departmental rates for every quarter."""
     q = (quarters(jobless_lines).where(F.col("rate").isNotNull())
          .join(lookup_codes(dept_lines), "code", "left_semi"))
-    return q.groupBy("year", "quarter").agg(
-        F.count(F.lit(1)).alias("departments"),
-        F.median("rate").alias("median_rate"),
-        F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"))
+    ranges = q.groupBy("year", "quarter").agg(F.min("rate").alias("min_rate"),
+                                              F.max("rate").alias("max_rate"))
+    medians = exact_median(q, ["year", "quarter"], "rate")
+    return medians.join(ranges, ["year", "quarter"]).select(
+        "year", "quarter", F.col("n").alias("departments"), F.col("median").alias("median_rate"),
+        "min_rate", "max_rate")
 
 
 def unemployment_forecast_2022(jobless_lines: DataFrame) -> DataFrame:
