@@ -326,3 +326,11 @@ def sql_over_tables(spark: SparkSession, data_dir: str, query: str = publish.EXA
     """Run SQL over the line tables and the typed tables derived from them."""
     tables = _line_tables(spark, data_dir)
     return publish.sql_over_tables(spark, query, {**tables, **publish.parsed_tables(tables)})
+
+
+def constituency_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return election.constituency_results(lines(spark, data_dir, "vote_lines"))
+
+
+def offence_rate_by_department_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offences.offence_rate_by_department_year(lines(spark, data_dir, "offence_lines"))

@@ -163,6 +163,19 @@ def commune_results(vote_lines: DataFrame) -> DataFrame:
                        skip_rank(["commune_code"], [F.desc("votes")]).alias("rank"))
 
 
+def constituency_results(vote_lines: DataFrame) -> DataFrame:
+    """Weighted share and rank of each candidate per legislative constituency.
+
+    A constituency is the department code with field 2 of the station line.
+    """
+    st = stations(vote_lines).withColumn("constituency", fld(L.VOTE_CONSTITUENCY))
+    sums = st.groupBy("dept_code", "constituency").agg(*vote_sums())
+    long = _long_votes(sums, ["dept_code", "constituency"])
+    return long.select("dept_code", "constituency", "panel", "votes", "expressed",
+                       ratio_half_up("votes", "expressed", 2, 100.0).alias("share"),
+                       skip_rank(["dept_code", "constituency"], [F.desc("votes")]).alias("rank"))
+
+
 def results_rollup(vote_lines: DataFrame) -> DataFrame:
     """Totals per commune, constituency, department and nation, in one pass.
 

@@ -56,6 +56,23 @@ def offences_by_department_year(offence_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("communes"))
 
 
+def offence_rate_by_department_year(offence_lines: DataFrame) -> DataFrame:
+    """Offences per thousand inhabitants per department and year, 2016-2022.
+
+    Offences are the counts of the year; the population of a commune and
+    year is its largest stated population among that year's rows, counted
+    once per commune.  Both come from one aggregation per commune and year.
+    """
+    rows = load_offence_counts(offence_lines).where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
+    per_commune = rows.groupBy(department().alias("dept_code"), "year", commune().alias("c")).agg(
+        F.sum("count").alias("offences"), F.max("population").alias("population"))
+    g = per_commune.groupBy("dept_code", (F.col("year") + 2000).cast("int").alias("year")).agg(
+        F.coalesce(F.sum("offences"), F.lit(0)).cast("long").alias("offences"),
+        F.coalesce(F.sum("population"), F.lit(0)).cast("long").alias("population"))
+    return g.select("dept_code", "year", "offences", "population",
+                    ratio_half_up("offences", "population", 2, 1000.0).alias("rate_per_1000"))
+
+
 def _commune_year_21(offence_lines: DataFrame) -> DataFrame:
     """Per commune with a year-21 row: offences, population and dwellings."""
     rows = load_offence_counts(offence_lines).where(F.col("year") == 21)
