@@ -1,7 +1,7 @@
 """Election analyses over polling-station lines.
 
 "Station rows" are the distinct full-width lines of the result files (see
-`parsed.station_lines`).  Weighted shares come from vote counts; unweighted
+`parsed.typed_station_lines`).  Weighted shares come from vote counts; unweighted
 ones from the published percentages.  Aggregations keep the 12 candidates
 as 12 wide aggregate columns, so each group is combined map-side in one
 pass, and only the small aggregated result is unpivoted to one row per
@@ -19,15 +19,19 @@ from regiostat.functions.numbers import ratio_half_up, to_integer, to_number
 from regiostat.operators.ranking import skip_rank
 from regiostat.operators.reshape import panel_rows
 from regiostat.sources import layouts as L
-from regiostat.sources.lines import WIDTHS, data_lines, fld
-from regiostat.sources.parsed import station_columns, station_lines
+from regiostat.sources.lines import WIDTHS, data_lines, fld, split_fields
+from regiostat.sources.parsed import typed_station_lines
 
 PANELS = list(range(1, L.CANDIDATES + 1))
 
 
 def stations(vote_lines: DataFrame) -> DataFrame:
-    """Typed station rows plus the raw `fields` array, for extra fields."""
-    return station_lines(vote_lines).select(*station_columns(), "fields")
+    """Typed station rows plus the raw `fields` array, for extra fields.
+
+    `fields` is split again from the deduplicated line only where a caller
+    uses it; Spark prunes it otherwise.
+    """
+    return typed_station_lines(vote_lines).withColumn("fields", split_fields("line")).drop("line")
 
 
 def _vote(k: int) -> Column:

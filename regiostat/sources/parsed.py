@@ -16,19 +16,19 @@ from regiostat.sources import layouts as L
 from regiostat.sources.lines import WIDTHS, data_lines, fld, prefix_key, split_fields
 
 
-def station_lines(vote_lines: DataFrame) -> DataFrame:
-    """Distinct full-width station lines, with their `fields`.
+def typed_station_lines(vote_lines: DataFrame) -> DataFrame:
+    """Distinct station lines with their typed columns, parsed once.
 
-    Two lines are the same when their first 105 fields are equal; anything
-    after field 104 (such as a trailing empty field) is ignored.  The
-    distinct runs as a map-side partial aggregation, so heavily repeated
-    lines collapse before the shuffle.
+    Each line is split and typed before the deduplication on its first 105
+    fields; the typed columns travel through the shuffle with the line, so
+    filters on them are evaluated after it rather than re-splitting lines
+    below it.  `line` is kept for callers that need other raw fields.
     """
     width = WIDTHS["vote_lines"]
     rows = data_lines(vote_lines, width)
-    return (rows.select(prefix_key(width).alias("line"))
-            .distinct()
-            .withColumn("fields", split_fields("line")))
+    keyed = rows.select(prefix_key(width).alias("line"), "fields")
+    return (keyed.select("line", *station_columns())
+            .dropDuplicates(["line"]))
 
 
 def _int_array(positions: list[int]) -> Column:
@@ -56,20 +56,17 @@ def station_columns() -> list[Column]:
     ]
 
 
-def load_station_results(vote_lines: DataFrame) -> DataFrame:
-    """Typed station table: one row per distinct full-width station line."""
-    return station_lines(vote_lines).select(*station_columns())
+STATION_COLUMNS = ["dept_code", "dept_name", "commune_code", "station_code", "registered", "voters",
+                   "blank", "invalid", "expressed", "votes", "share_exp"]
 
 
-def offence_rows(offence_lines: DataFrame) -> DataFrame:
-    """Distinct full-width offence lines, with their `fields`."""
-    rows = data_lines(offence_lines, WIDTHS["offence_lines"])
-    return rows.select("line").distinct().withColumn("fields", split_fields("line"))
+def load_station_results(vote_lines: DataFrame) -> DataFrame:
+    """Typed station table: one row per distinct full-width station line."""
+    return typed_station_lines(vote_lines).select(*STATION_COLUMNS)
 
 
-def load_offence_counts(offence_lines: DataFrame) -> DataFrame:
-    """Typed offence counts per commune, year, class, month and service."""
-    return offence_rows(offence_lines).select(
+def offence_columns() -> list[Column]:
+    return [
         fld(L.OFFENCE_COMMUNE).alias("commune_code"),
         truncated(fld(L.OFFENCE_YEAR)).cast("int").alias("year"),
         fld(L.OFFENCE_CLASS).alias("offence_class"),
@@ -80,7 +77,24 @@ def load_offence_counts(offence_lines: DataFrame) -> DataFrame:
         to_integer(fld(L.OFFENCE_DWELLINGS)).alias("dwellings"),
         to_integer(fld(L.OFFENCE_MONTH)).alias("month"),
         fld(L.OFFENCE_SERVICE).alias("service"),
-    )
+    ]
+
+
+OFFENCE_COLUMNS = ["commune_code", "year", "offence_class", "unit", "published", "count",
+                   "population", "dwellings", "month", "service"]
+
+
+def load_offence_counts(offence_lines: DataFrame) -> DataFrame:
+    """Typed offence counts per commune, year, class, month and service.
+
+    One row per distinct full-width line.  Each line is split and typed once,
+    before the deduplication on the line text.  The typed columns travel
+    with the line through the deduplicating shuffle, so filters that callers
+    put on typed columns stay above it and read the typed values, instead of
+    being pushed below it where they would split every line a second time.
+    """
+    rows = data_lines(offence_lines, WIDTHS["offence_lines"])
+    return rows.select("line", *offence_columns()).dropDuplicates(["line"]).select(*OFFENCE_COLUMNS)
 
 
 def load_jobless_quarters(jobless_lines: DataFrame) -> DataFrame:
