@@ -227,29 +227,21 @@ def reporting_progress_by_window(spark: SparkSession, feed_path: str, work_dir:
                                              ("kept", "windows", "horizon"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         _overwrite(_window_rows(batch), f"{kept_path}/batch={batch_id}")
-        seen = batch.agg(F.max("received_at").alias("horizon"))
-        _overwrite(seen, f"{horizon_path}/batch={batch_id}")
-        horizon = spark.read.parquet(horizon_path).where(F.col("batch") <= batch_id) \
-            .agg(F.max("horizon")).scalar()
-        kept = spark.read.parquet(kept_path).where(F.col("batch") <= batch_id)
-        closed = kept.where(F.col("window_end") + F.expr("INTERVAL 6 HOURS") < horizon)
-        done = (spark.read.parquet(windows_path).where(F.col("batch") < batch_id)
-                .select("window_start") if _exists(spark, windows_path) else None)
-        counts = window_counts(closed)
-        if done is not None:
-            counts = counts.join(done, "window_start", "left_anti")
-        _overwrite(counts, f"{windows_path}/batch={batch_id}")
+        _overwrite(batch.agg(F.max("received_at").alias("horizon")), f"{horizon_path}/batch={batch_id}")
+        horizons = session.read.parquet(horizon_path)
+        now = horizons.where(F.col("batch") <= batch_id).agg(F.max("horizon")).scalar()
+        before = horizons.where(F.col("batch") < batch_id).agg(F.max("horizon")).scalar()
+        # Windows that close with this batch: their end plus six hours has
+        # just been passed by the feed.  Earlier batches published the rest.
+        closes = F.col("window_end") + F.expr("INTERVAL 6 HOURS")
+        closing = (closes < now) & (before.isNull() | (closes >= before))
+        kept = session.read.parquet(kept_path).where((F.col("batch") <= batch_id) & closing)
+        _overwrite(window_counts(kept), f"{windows_path}/batch={batch_id}")
 
     run_feed_job(read_feed(spark, feed_path).dropDuplicates(["report_id"])
                  .writeStream.outputMode("append").foreachBatch(publish),
                  f"{work_dir}/checkpoint-windows")
     return window_counts(spark.read.parquet(kept_path)).select(
         "window_start", "messages", "final_messages", "stations")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
