@@ -288,6 +288,11 @@ def feed_vs_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
                                             lines(spark, data_dir, "vote_lines"))
 
 
+def feed_progress_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_progress_by_department(reports_feed(spark, data_dir),
+                                            lines(spark, data_dir, "vote_lines"))
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run, under the session's shared checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

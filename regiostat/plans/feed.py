@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiostat.functions.numbers import ratio_half_up
 from regiostat.operators.quantiles import exact_median
 from regiostat.plans.election import stations
 from regiostat.streaming import rules
@@ -76,6 +77,46 @@ def national_leader_by_hour(feed: DataFrame) -> DataFrame:
         F.when(top > 0, top).alias("leader_votes"))
 
 
+def feed_progress_by_department(feed: DataFrame, vote_lines: DataFrame) -> DataFrame:
+    """Hour by hour, the share of each department's stations with a final report.
+
+    Stations are those of the result files (department code, full commune
+    code, station code).  For each whole UTC hour h from the first arrival
+    to the hour after the last, `final_stations` counts the department's
+    stations whose current valid message received before h is `final` or
+    `correction`; `share` is 100 * final_stations / stations, rounded half
+    away from zero to 2 decimals.  Status changes are turned into +1/-1
+    deltas dated to the first hour that sees them and summed per department
+    over the hours, so each station costs at most one row per hour.
+    """
+    file_stations = (stations(vote_lines)
+                     .select("dept_code", F.concat("dept_code", "commune_code").alias("commune_code"),
+                             "station_code").distinct())
+    per_dept = file_stations.groupBy("dept_code").agg(F.count(F.lit(1)).alias("stations"))
+    valid = (messages(feed).where(rules.is_valid())
+             .join(file_stations, rules.STATION, "left_semi"))
+    hourly = (valid.groupBy(*rules.STATION, (_utc_hour("received_at") + _hour()).alias("hour"))
+              .agg(F.max(rules.current_struct()).alias("best")))
+    order = Window.partitionBy(*rules.STATION).orderBy("hour")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    final = F.col("cur.status").isin("final", "correction").cast("int")
+    steps = (hourly.select(*rules.STATION, "hour", F.max("best").over(running).alias("cur"))
+             .select(*rules.STATION, "hour", final.alias("f"))
+             .select("*", F.coalesce(F.lag("f").over(order), F.lit(0)).alias("before")))
+    deltas = (steps.where(F.col("f") != F.col("before"))
+              .groupBy("dept_code", "hour").agg(F.sum(F.col("f") - F.col("before")).alias("d")))
+    span = messages(feed).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    lo = span.select(_utc_hour("first")).scalar()
+    hi = span.select(_utc_hour("last") + _hour()).scalar()
+    grid = per_dept.select("dept_code", "stations", F.explode(F.sequence(lo, hi, _hour())).alias("hour"))
+    upto = Window.partitionBy("dept_code").orderBy("hour").rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    out = grid.join(deltas, ["dept_code", "hour"], "left").select(
+        "dept_code", "hour", "stations",
+        F.coalesce(F.sum("d").over(upto), F.lit(0)).cast("long").alias("final_stations"))
+    return out.withColumn("share", ratio_half_up("final_stations", "stations", 2, 100.0))
+
+
 def reporting_latency_by_department(feed: DataFrame) -> DataFrame:
     """Seconds from count to arrival of final reports, per department.
 
