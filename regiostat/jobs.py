@@ -2,7 +2,7 @@
 
 `data_dir` is a folder holding the delivered tables as `<table>.parquet`
 (see `regiostat.sources.catalog`).  Every job returns a lazy DataFrame;
-nothing is collected to the driver.
+nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

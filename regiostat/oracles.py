@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each `plans/sql/<query>.sql` file computes the named query over the
 delivered tables registered as views under their own names.  The test-suite
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every reference SQL file in the package."""
+    """Query name -> SQL text, for every expected-result SQL file in the package."""
     folder = resources.files("regiostat.plans") / "sql"
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows in Spark and DuckDB."""
+"""Every query with expected-result SQL gives the same rows in Spark and DuckDB."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ NAMES = sorted(oracle_queries())
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+def test_query_matches_expected_sql(spark, data_root, name, folder):
     job = getattr(jobs, name, None)
     if job is None:
         pytest.skip("reads stand-in delivered files; checked with the entry-point tests")
