@@ -34,9 +34,11 @@ from regiostat.streaming import rules
 
 
 def read_feed(spark: SparkSession, feed_path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream; `feed_path` is a folder or a glob of Parquet files."""
-    schema = spark.read.parquet(feed_path).schema
-    reader = spark.readStream.schema(schema)
+    """The feed as a stream; `feed_path` is a folder or a glob of Parquet files.
+
+    The schema is declared, so a job can start before the first file lands.
+    """
+    reader = spark.readStream.schema(rules.FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(_stream_path(feed_path))

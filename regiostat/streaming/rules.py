@@ -13,6 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STATION = ["dept_code", "commune_code", "station_code"]
+
+# Columns of a feed message, as delivered.
+FEED_SCHEMA = (
+    "report_id bigint, received_at timestamp, counted_at timestamp, dept_code string, "
+    "commune_code string, station_code string, seq int, status string, registered int, "
+    "voters int, blank int, invalid int, expressed int, votes array<int>, comment string"
+)
 LATE_AFTER_SECONDS = 6 * 3600
 PAYLOAD = ["status", "registered", "voters", "blank", "invalid", "expressed", "votes"]
 

@@ -97,3 +97,14 @@ def test_stations_reporting_in_waves(spark, waves):
     expected = source.groupBy("dept_code").agg(
         F.count_distinct("dept_code", "commune_code", "station_code").cast("double").alias("n"))
     assert same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_jobs_start_on_an_empty_landing_folder(spark, waves, tmp_path):
+    source, paths, root = waves
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    os.makedirs(landing)
+    stations_path, totals_path = feed.station_state_job(spark, landing, work)
+    assert not os.path.exists(stations_path) or spark.read.parquet(stations_path).count() == 0
+    _land(paths, landing, 4)
+    stations_path, _ = feed.station_state_job(spark, landing, work)
+    assert spark.read.parquet(stations_path).count() == feed.current_by_station(source).count()
