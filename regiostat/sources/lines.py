@@ -46,10 +46,13 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     inputs already have many splits and are read as they are.
     """
     df = spark.read.parquet(path).select(*LINE_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def header_of(lines: DataFrame) -> Column:
