@@ -301,24 +301,49 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/regiostat-runs/{name}-{uuid.uuid4().hex}"
 
 
-def _feed_job(run, name):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return run(spark, table_path(data_dir, "station_reports"), work_folder(spark, name))
-    job.__name__ = name
-    job.__doc__ = run.__doc__
-    return job
-
-
-live_department_totals = _feed_job(feed_jobs.live_department_totals, "live_department_totals")
-station_upsert = _feed_job(feed_jobs.station_upsert, "station_upsert")
-late_report_quarantine = _feed_job(feed_jobs.late_report_quarantine, "late_report_quarantine")
-malformed_report_quarantine = _feed_job(feed_jobs.malformed_report_quarantine,
-                                        "malformed_report_quarantine")
-feed_message_dedup = _feed_job(feed_jobs.feed_message_dedup, "feed_message_dedup")
-approx_stations_reporting = _feed_job(feed_jobs.approx_stations_reporting,
-                                      "approx_stations_reporting")
-reporting_progress_by_window = _feed_job(feed_jobs.reporting_progress_by_window,
-                                         "reporting_progress_by_window")
+def _feed_path(data_dir: str) -> str:
+    return table_path(data_dir, "station_reports")
+
+
+def live_department_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-department totals over each station's current message, from a fresh stream run."""
+    return feed_jobs.live_department_totals(spark, _feed_path(data_dir),
+                                            work_folder(spark, "live_department_totals"))
+
+
+def station_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station table holding each station's latest valid report, from a fresh stream run."""
+    return feed_jobs.station_upsert(spark, _feed_path(data_dir), work_folder(spark, "station_upsert"))
+
+
+def late_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late or undated messages, from a fresh stream run."""
+    return feed_jobs.late_report_quarantine(spark, _feed_path(data_dir),
+                                            work_folder(spark, "late_report_quarantine"))
+
+
+def malformed_report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages breaking the content rules, from a fresh stream run."""
+    return feed_jobs.malformed_report_quarantine(spark, _feed_path(data_dir),
+                                                 work_folder(spark, "malformed_report_quarantine"))
+
+
+def feed_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without repeated deliveries, from a fresh stream run."""
+    return feed_jobs.feed_message_dedup(spark, _feed_path(data_dir),
+                                        work_folder(spark, "feed_message_dedup"))
+
+
+def approx_stations_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations with at least one message per department, from a fresh stream run."""
+    return feed_jobs.approx_stations_reporting(spark, _feed_path(data_dir),
+                                               work_folder(spark, "approx_stations_reporting"))
+
+
+def reporting_progress_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per 15-minute window of count time, from a fresh stream run."""
+    return feed_jobs.reporting_progress_by_window(spark, _feed_path(data_dir),
+                                                  work_folder(spark, "reporting_progress_by_window"))
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
