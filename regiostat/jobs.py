@@ -358,6 +358,11 @@ def sql_over_tables(spark: SparkSession, data_dir: str, query: str = publish.EXA
     return publish.sql_over_tables(spark, query, {**tables, **publish.parsed_tables(tables)})
 
 
+def turnout_vs_unemployment_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combined.turnout_vs_unemployment_by_commune(*(lines(spark, data_dir, t) for t in (
+        "vote_lines", "jobless_lines", "dept_lines")))
+
+
 def constituency_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return election.constituency_results(lines(spark, data_dir, "vote_lines"))
 

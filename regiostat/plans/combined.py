@@ -122,3 +122,29 @@ def commune_offences_vs_votes(vote_lines: DataFrame, offence_lines: DataFrame) -
     return (rates.join(leader, "commune_code").join(turnout, "commune_code", "left")
             .select("commune_code", "offences", "population", "rate_per_1000", "turnout",
                     "leader_panel"))
+
+
+def turnout_vs_unemployment_by_commune(vote_lines: DataFrame, jobless_lines: DataFrame,
+                                       dept_lines: DataFrame) -> DataFrame:
+    """Each commune's turnout beside its department's turnout and 2021 unemployment.
+
+    Separates local from departmental effects: `turnout_gap` is the commune's
+    turnout minus its department's, both as in the turnout reports, rounded
+    half away from zero to 2 decimals; `unemployment_2021` is the
+    department's rounded 2021 rate (NULL when the lookup has no rate).
+    Communes are keyed by their five-character code within a department.
+    """
+    st = election.stations(vote_lines)
+    communes = st.groupBy("dept_code", F.concat("dept_code", "commune_code").alias("commune_code")).agg(
+        F.sum(F.coalesce("registered", F.lit(0))).alias("registered"),
+        F.sum(F.coalesce("voters", F.lit(0))).alias("voters"))
+    depts = election.turnout_by_department(vote_lines).select(
+        "dept_code", F.col("turnout").alias("dept_turnout"))
+    rates = labour.unemployment_rank_2021(jobless_lines, dept_lines).select(
+        F.col("code").alias("dept_code"), F.col("rate_2021").alias("unemployment_2021"))
+    turnout = ratio_half_up("voters", "registered", 2, 100.0)
+    return (communes.select("dept_code", "commune_code", turnout.alias("turnout"))
+            .join(depts, "dept_code").join(rates, "dept_code", "left")
+            .select("commune_code", "dept_code", "turnout", "dept_turnout",
+                    F.round(F.col("turnout") - F.col("dept_turnout"), 2).alias("turnout_gap"),
+                    "unemployment_2021"))
