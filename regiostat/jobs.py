@@ -1,8 +1,10 @@
 """Runnable jobs: each query as a function of (spark, data_dir).
 
 `data_dir` is a folder holding the delivered tables as `<table>.parquet`
-(see `regiostat.sources.catalog`).  Every job returns a lazy DataFrame;
-nothing is collected to the Spark driver.
+(see `regiostat.sources.catalog`).  Batch jobs return lazy DataFrames; the
+streaming wrappers and `publish_reports` first run their job (in a fresh
+folder under the session's `spark.checkpoint.dir`) and return the table it
+wrote.  Nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations

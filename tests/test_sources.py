@@ -87,3 +87,11 @@ def test_sql_over_tables_binds_named_frames(spark, sf001):
         spark, "SELECT dept_code, count(*) AS n FROM {stations} GROUP BY dept_code", named)
     direct = named["stations"].groupBy("dept_code").agg(F.count(F.lit(1)).alias("n"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_command_line_runs_a_job(spark, tmp_path, data_root):
+    from regiostat.__main__ import available, main
+    assert "vote_share_by_department" in available()
+    main(["run", "annual_unemployment", f"{data_root}/sf0.001", str(tmp_path / "out"), "--format", "text"])
+    head = spark.read.text(str(tmp_path / "out")).first().value
+    assert head == "dept_name;q1;q2;q3;q4;unemployment_rate"
