@@ -1,8 +1,9 @@
 """Command line: run one job over a data folder and write its result.
 
-    spark-submit --py-files regiostat.zip -m regiostat list
-    spark-submit ... -m regiostat run vote_share_by_department hdfs:///deliveries/2022 hdfs:///out/vsd
+    python -m regiostat list
     python -m regiostat run top_offence_communes /data/2022 /out/top --format text
+    spark-submit --py-files regiostat.zip regiostat/__main__.py run vote_share_by_department \
+        hdfs:///deliveries/2022 hdfs:///out/vote_share
 
 `run` writes Parquet by default, or `;`-delimited text with a header.
 """
