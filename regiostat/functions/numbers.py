@@ -64,7 +64,7 @@ def truncated(c: Column | str) -> Column:
 
     `21`, `021` and `21.9` give 21; `-0.5` gives 0; `2A` gives NULL.
     """
-    return to_decimal(c, "decimal(38,6)").cast("long")
+    return to_decimal(c, "decimal(38,6)").try_cast("long")
 
 
 def round_half_up(c: Column | str, digits: int = 2) -> Column:

@@ -95,3 +95,11 @@ def test_command_line_runs_a_job(spark, tmp_path, data_root):
     main(["run", "annual_unemployment", f"{data_root}/sf0.001", str(tmp_path / "out"), "--format", "text"])
     head = spark.read.text(str(tmp_path / "out")).first().value
     assert head == "dept_name;q1;q2;q3;q4;unemployment_rate"
+
+
+def test_reading_never_raises_under_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    df = spark.createDataFrame([("99999999999999999999",), ("-1e400",), ("12345678901234567890.5",)], "t string")
+    rows = df.select(truncated("t").alias("y"), to_integer("t").alias("i"), to_number("t").alias("n")).collect()
+    assert [r.y for r in rows] == [None, None, None]
+    assert [r.i for r in rows] == [None, None, None]
