@@ -214,10 +214,11 @@ def _full_width_lines(vote_lines: DataFrame) -> DataFrame:
 def station_count_consistency(vote_lines: DataFrame) -> DataFrame:
     """Station lines whose counts contradict each other, with the failed rules."""
     rows = _full_width_lines(vote_lines)
-    reg, abst, vot = (to_integer(fld(p)) for p in (L.VOTE_REGISTERED, L.VOTE_ABSTENTIONS,
-                                                   L.VOTE_VOTERS))
-    blank, inv, exp = (to_integer(fld(p)) for p in (L.VOTE_BLANK, L.VOTE_INVALID,
-                                                    L.VOTE_EXPRESSED))
+    # Counts are read as longs so that adding them cannot overflow.
+    reg, abst, vot = (to_integer(fld(p), "long") for p in (L.VOTE_REGISTERED, L.VOTE_ABSTENTIONS,
+                                                           L.VOTE_VOTERS))
+    blank, inv, exp = (to_integer(fld(p), "long") for p in (L.VOTE_BLANK, L.VOTE_INVALID,
+                                                            L.VOTE_EXPRESSED))
     total = None
     for k in PANELS:
         v = to_integer(fld(L.candidate_votes(k)), "long")

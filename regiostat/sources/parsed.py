@@ -68,7 +68,7 @@ def load_station_results(vote_lines: DataFrame) -> DataFrame:
 def offence_columns() -> list[Column]:
     return [
         fld(L.OFFENCE_COMMUNE).alias("commune_code"),
-        truncated(fld(L.OFFENCE_YEAR)).cast("int").alias("year"),
+        truncated(fld(L.OFFENCE_YEAR)).try_cast("int").alias("year"),
         fld(L.OFFENCE_CLASS).alias("offence_class"),
         fld(L.OFFENCE_UNIT).alias("unit"),
         fld(L.OFFENCE_PUBLISHED).alias("published"),
