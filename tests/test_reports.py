@@ -102,3 +102,18 @@ def test_duplicate_lookup_code_multiplies_rows(spark):
     depts = fx.department_lines(spark, [("59", "Nord"), ("59", "Nord (ancien)")])
     rows = reports.wages_by_department(fx.salary_lines(spark), depts).collect()
     assert [r.dept_name for r in rows] == ["Nord", "Nord (ancien)"]
+
+
+def test_quotes_are_plain_text_when_splitting(spark):
+    from regiostat.sources.lines import split_fields
+    row = spark.createDataFrame([('a;"b;c";',)], "line string").select(split_fields("line").alias("f")).first()
+    assert row.f == ["a", '"b', 'c"', ""]
+
+
+def test_header_only_and_short_header_deliveries(spark):
+    empty = fx.line_table(spark, {"election.txt": [fx.header(105)]})
+    df = reports.vote_share_by_department(empty)
+    assert df.count() == 0
+    assert df.columns == ["dept_name"] + [f"cand_{k}" for k in range(1, 13)]
+    short_header = fx.line_table(spark, {"crimes.txt": ["code;year", fx.line_of(6, {0: "1", 1: "21", 5: "3"})]})
+    assert [tuple(r) for r in reports.top_offence_communes(short_header).collect()] == [("1", "21", 3.0)]
