@@ -52,7 +52,10 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) read the input as it is.
         return df
-    return df.repartition(cores) if splits < cores else df
+    # Hashing the unique (file, line) key spreads lines evenly and, unlike a
+    # round-robin split, gives the same partitions when a task is retried
+    # without Spark having to sort the input first.
+    return df.repartition(cores, "source_file", "line_no") if splits < cores else df
 
 
 def header_of(lines: DataFrame) -> Column:
