@@ -36,7 +36,8 @@ def main(argv=None) -> None:
     names = available()
     if args.command == "list":
         for name in sorted(names):
-            print(name)
+            doc = (names[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:40s} {doc}")
         return
     if args.job not in names:
         parser.error(f"unknown job {args.job!r}; see `list`")
