@@ -117,3 +117,22 @@ def test_header_only_and_short_header_deliveries(spark):
     assert df.columns == ["dept_name"] + [f"cand_{k}" for k in range(1, 13)]
     short_header = fx.line_table(spark, {"crimes.txt": ["code;year", fx.line_of(6, {0: "1", 1: "21", 5: "3"})]})
     assert [tuple(r) for r in reports.top_offence_communes(short_header).collect()] == [("1", "21", 3.0)]
+
+
+def test_department_name_variants_fold_case_spaces_and_composition(spark):
+    import unicodedata
+
+    from regiostat.plans import election
+    # Made-up names: case, surrounding spaces, decomposed accents and a German sharp s.
+    decomposed = unicodedata.normalize("NFD", "Ardèche")
+    votes = fx.election_lines(spark, [("07", "ARDÈCHE ", "1"), ("07", decomposed, "2"), ("07", "Ardèche", "3"),
+                                      ("08", "Straße", "1"), ("08", "STRASSE", "1"), ("09", "Nord", "1")])
+    depts = fx.department_lines(spark, [("07", "Ardèche"), ("08", "Strasse"), ("09", "Nord")])
+    got = {(r.dept_code, r.dept_name): (r.vote_lines, r.in_lookup, r.loose_match)
+           for r in election.department_name_variants(votes, depts).collect()}
+    assert got == {
+        ("07", "ARDÈCHE "): (1, False, True), ("07", decomposed): (1, False, True),
+        ("07", "Ardèche"): (1, True, True),
+        ("08", "Straße"): (1, False, True), ("08", "STRASSE"): (1, False, True),
+        ("08", "Strasse"): (0, True, True),
+    }
