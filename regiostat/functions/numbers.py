@@ -7,7 +7,10 @@ commas, exponents and Java-only spellings such as `1f` or `Infinity` are not
 numbers and read as NULL.  An *integer* is the same without a point.
 
 All helpers build JVM-side Column expressions, so they stay inside Spark's
-generated code instead of calling Python per row.
+generated code instead of calling Python per row.  Given a string, a helper
+treats it as a SQL expression (a column name is one) and builds the whole
+expression from one SQL text: a plan that parses a hundred fields is then
+assembled with one call per column instead of one per function.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal text with `.` as the separator, after trimming spaces.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 # Plain integer text, after trimming spaces.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Digits, one comma and digits: a number written with a decimal comma.
@@ -31,6 +34,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def number_sql(x: str, dtype: str = "double") -> str:
+    """SQL text reading expression `x` as a number of type `dtype`, NULL when not a number."""
+    t = f"trim({x})"
+    return f"CASE WHEN {t} RLIKE '{NUMBER_PATTERN}' THEN try_cast({t} AS {dtype}) END"
+
+
+def integer_sql(x: str, dtype: str = "int") -> str:
+    """SQL text reading expression `x` as an integer, NULL when not an integer."""
+    t = f"trim({x})"
+    return f"CASE WHEN {t} RLIKE '{INTEGER_PATTERN}' THEN try_cast({t} AS {dtype}) END"
+
+
+def truncated_sql(x: str) -> str:
+    """SQL text reading expression `x` as a number truncated toward zero, as a bigint."""
+    return f"try_cast({number_sql(x, 'decimal(38,6)')} AS bigint)"
+
+
 def is_number_text(c: Column | str) -> Column:
     """True when the text is a number by the reading rules, false otherwise."""
     return F.coalesce(F.trim(_col(c)).rlike(NUMBER_PATTERN), F.lit(False))
@@ -43,18 +63,24 @@ def is_integer_text(c: Column | str) -> Column:
 
 def to_number(c: Column | str) -> Column:
     """The text read as a double, NULL when it is not a number."""
+    if isinstance(c, str):
+        return F.expr(number_sql(c))
     t = F.trim(_col(c))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def to_decimal(c: Column | str, dtype: str = EXACT) -> Column:
     """The text read as an exact decimal, NULL when it is not a number."""
+    if isinstance(c, str):
+        return F.expr(number_sql(c, dtype))
     t = F.trim(_col(c))
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(dtype))
 
 
 def to_integer(c: Column | str, dtype: str = "int") -> Column:
     """The text read as an integer, NULL when it is not an integer or overflows."""
+    if isinstance(c, str):
+        return F.expr(integer_sql(c, dtype))
     t = F.trim(_col(c))
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(dtype))
 
@@ -64,6 +90,8 @@ def truncated(c: Column | str) -> Column:
 
     `21`, `021` and `21.9` give 21; `-0.5` gives 0; `2A` gives NULL.
     """
+    if isinstance(c, str):
+        return F.expr(truncated_sql(c))
     return to_decimal(c, "decimal(38,6)").try_cast("long")
 
 

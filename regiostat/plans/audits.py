@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import COMMA_DECIMAL_PATTERN, is_number_text
-from regiostat.sources.lines import WIDTHS, classify, data_lines, fld, short_lines
+from regiostat.sources.lines import WIDTHS, classify, data_lines, fld, fld_sql, short_lines
 from regiostat.sources.parsed import padded_code
 
 NUMERIC_FIELDS = {
@@ -66,8 +66,8 @@ def numeric_field_audit(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, positions in NUMERIC_FIELDS.items():
         rows = data_lines(tables[name], WIDTHS[name])
-        pairs = rows.select(F.inline(F.array(*[
-            F.struct(F.lit(p).alias("field"), fld(p).alias("text")) for p in positions])))
+        pairs = rows.select(F.expr("inline(array(" + ", ".join(
+            f"named_struct('field', {p}, 'text', {fld_sql(p)})" for p in positions) + "))"))
         text = F.col("text")
         frames.append(pairs.groupBy("field").agg(
             F.count(F.lit(1)).alias("values"),

@@ -22,14 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import (
+    EXACT,
     mean_half_up,
+    number_sql,
     round_half_up,
     to_decimal,
     to_number,
     truncated,
 )
 from regiostat.sources import layouts as L
-from regiostat.sources.lines import WIDTHS, data_lines, fld
+from regiostat.sources.lines import WIDTHS, data_lines, fld, fld_sql
 
 CAND_COLUMNS = [f"cand_{k}" for k in range(1, L.CANDIDATES + 1)]
 FACTOR_PANELS = (3, 5, 6, 7, 9, 10)
@@ -46,8 +48,8 @@ def _share_sums(panels) -> list[Column]:
     """Exact sum and count of candidate shares for each panel."""
     out = []
     for k in panels:
-        v = to_decimal(fld(L.candidate_share_exp(k)))
-        out += [F.sum(v).alias(f"s{k}"), F.count(v).alias(f"n{k}")]
+        v = number_sql(fld_sql(L.candidate_share_exp(k)), EXACT)
+        out += [F.expr(f"sum({v})").alias(f"s{k}"), F.expr(f"count({v})").alias(f"n{k}")]
     return out
 
 
@@ -101,7 +103,7 @@ def top_offence_communes(offence_lines: DataFrame, year: int = 21, k: int = 100)
 
 
 def _wage_columns() -> list[Column]:
-    return [round_half_up(to_number(fld(p)), 2).alias(name) for name, p in REPORT_WAGES]
+    return [F.expr(f"round({number_sql(fld_sql(p))}, 2)").alias(name) for name, p in REPORT_WAGES]
 
 
 def wages_by_department(wage_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:

@@ -123,6 +123,11 @@ def fld(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
+def fld_sql(i: int) -> str:
+    """SQL text of field `i` (from 0) of the `fields` array; NULL past the end."""
+    return f"get(fields, {i})"
+
+
 def prefix_key(width: int) -> Column:
     """The text of the first `width` fields, used to find identical lines."""
     return F.substring_index(F.col("line"), SEPARATOR, width)

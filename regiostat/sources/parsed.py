@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiostat.functions.numbers import to_integer, to_number, truncated
+from regiostat.functions.numbers import (integer_sql, number_sql, to_integer, to_number,
+                                         truncated)
 from regiostat.sources import layouts as L
-from regiostat.sources.lines import WIDTHS, data_lines, fld, prefix_key, split_fields
+from regiostat.sources.lines import WIDTHS, data_lines, fld, fld_sql, prefix_key, split_fields
 
 
 def typed_station_lines(vote_lines: DataFrame) -> DataFrame:
@@ -32,11 +33,11 @@ def typed_station_lines(vote_lines: DataFrame) -> DataFrame:
 
 
 def _int_array(positions: list[int]) -> Column:
-    return F.array(*[to_integer(fld(p)) for p in positions])
+    return F.expr("array(" + ", ".join(integer_sql(fld_sql(p)) for p in positions) + ")")
 
 
 def _num_array(positions: list[int]) -> Column:
-    return F.array(*[to_number(fld(p)) for p in positions])
+    return F.expr("array(" + ", ".join(number_sql(fld_sql(p)) for p in positions) + ")")
 
 
 def station_columns() -> list[Column]:
@@ -46,11 +47,11 @@ def station_columns() -> list[Column]:
         fld(L.VOTE_DEPT_NAME).alias("dept_name"),
         fld(L.VOTE_COMMUNE_CODE).alias("commune_code"),
         fld(L.VOTE_STATION_CODE).alias("station_code"),
-        to_integer(fld(L.VOTE_REGISTERED)).alias("registered"),
-        to_integer(fld(L.VOTE_VOTERS)).alias("voters"),
-        to_integer(fld(L.VOTE_BLANK)).alias("blank"),
-        to_integer(fld(L.VOTE_INVALID)).alias("invalid"),
-        to_integer(fld(L.VOTE_EXPRESSED)).alias("expressed"),
+        to_integer(fld_sql(L.VOTE_REGISTERED)).alias("registered"),
+        to_integer(fld_sql(L.VOTE_VOTERS)).alias("voters"),
+        to_integer(fld_sql(L.VOTE_BLANK)).alias("blank"),
+        to_integer(fld_sql(L.VOTE_INVALID)).alias("invalid"),
+        to_integer(fld_sql(L.VOTE_EXPRESSED)).alias("expressed"),
         _int_array([L.candidate_votes(k) for k in ks]).alias("votes"),
         _num_array([L.candidate_share_exp(k) for k in ks]).alias("share_exp"),
     ]
@@ -68,14 +69,14 @@ def load_station_results(vote_lines: DataFrame) -> DataFrame:
 def offence_columns() -> list[Column]:
     return [
         fld(L.OFFENCE_COMMUNE).alias("commune_code"),
-        truncated(fld(L.OFFENCE_YEAR)).try_cast("int").alias("year"),
+        truncated(fld_sql(L.OFFENCE_YEAR)).try_cast("int").alias("year"),
         fld(L.OFFENCE_CLASS).alias("offence_class"),
         fld(L.OFFENCE_UNIT).alias("unit"),
         fld(L.OFFENCE_PUBLISHED).alias("published"),
-        to_integer(fld(L.OFFENCE_COUNT)).alias("count"),
-        to_integer(fld(L.OFFENCE_POPULATION)).alias("population"),
-        to_integer(fld(L.OFFENCE_DWELLINGS)).alias("dwellings"),
-        to_integer(fld(L.OFFENCE_MONTH)).alias("month"),
+        to_integer(fld_sql(L.OFFENCE_COUNT)).alias("count"),
+        to_integer(fld_sql(L.OFFENCE_POPULATION)).alias("population"),
+        to_integer(fld_sql(L.OFFENCE_DWELLINGS)).alias("dwellings"),
+        to_integer(fld_sql(L.OFFENCE_MONTH)).alias("month"),
         fld(L.OFFENCE_SERVICE).alias("service"),
     ]
 
@@ -127,7 +128,7 @@ def load_hourly_wages(wage_lines: DataFrame) -> DataFrame:
     return distinct.select(
         code.alias("code"),
         padded_code(code).alias("dept_code"),
-        *[to_number(fld(i + 1)).alias(name) for i, name in enumerate(L.WAGE_COLUMNS)],
+        *[to_number(fld_sql(i + 1)).alias(name) for i, name in enumerate(L.WAGE_COLUMNS)],
     )
 
 
