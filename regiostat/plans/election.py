@@ -19,7 +19,7 @@ from regiostat.functions.numbers import ratio_half_up, to_integer, to_number
 from regiostat.operators.ranking import skip_rank
 from regiostat.operators.reshape import panel_rows
 from regiostat.sources import layouts as L
-from regiostat.sources.lines import WIDTHS, data_lines, fld, split_fields
+from regiostat.sources.lines import WIDTHS, data_lines, fld, fld_sql, split_fields
 from regiostat.sources.parsed import typed_station_lines
 
 PANELS = list(range(1, L.CANDIDATES + 1))
@@ -153,8 +153,8 @@ def station_votes_long(vote_lines: DataFrame) -> DataFrame:
     st = stations(vote_lines)
     return panel_rows(st, STATION_KEY, {
         "surname": lambda k: fld(L.candidate_surname(k)),
-        "votes": lambda k: to_integer(fld(L.candidate_votes(k))),
-        "pct_exp": lambda k: to_number(fld(L.candidate_share_exp(k))),
+        "votes": lambda k: to_integer(fld_sql(L.candidate_votes(k))),
+        "pct_exp": lambda k: to_number(fld_sql(L.candidate_share_exp(k))),
     }, PANELS)
 
 
@@ -215,13 +215,13 @@ def station_count_consistency(vote_lines: DataFrame) -> DataFrame:
     """Station lines whose counts contradict each other, with the failed rules."""
     rows = _full_width_lines(vote_lines)
     # Counts are read as longs so that adding them cannot overflow.
-    reg, abst, vot = (to_integer(fld(p), "long") for p in (L.VOTE_REGISTERED, L.VOTE_ABSTENTIONS,
+    reg, abst, vot = (to_integer(fld_sql(p), "long") for p in (L.VOTE_REGISTERED, L.VOTE_ABSTENTIONS,
                                                            L.VOTE_VOTERS))
-    blank, inv, exp = (to_integer(fld(p), "long") for p in (L.VOTE_BLANK, L.VOTE_INVALID,
+    blank, inv, exp = (to_integer(fld_sql(p), "long") for p in (L.VOTE_BLANK, L.VOTE_INVALID,
                                                             L.VOTE_EXPRESSED))
     total = None
     for k in PANELS:
-        v = to_integer(fld(L.candidate_votes(k)), "long")
+        v = to_integer(fld_sql(L.candidate_votes(k)), "long")
         total = v if total is None else total + v
     rules = [
         ("abstentions", reg == abst + vot),
@@ -242,11 +242,11 @@ def station_count_consistency(vote_lines: DataFrame) -> DataFrame:
 def share_recompute_mismatch(vote_lines: DataFrame) -> DataFrame:
     """Published percentages that disagree with 100 * votes / expressed."""
     rows = _full_width_lines(vote_lines)
-    exp = to_integer(fld(L.VOTE_EXPRESSED))
+    exp = to_integer(fld_sql(L.VOTE_EXPRESSED))
     rows = rows.where(exp > 0).withColumn("exp", exp)
     long = panel_rows(rows, ["source_file", "line_no", "exp"], {
-        "published": lambda k: to_number(fld(L.candidate_share_exp(k))),
-        "v": lambda k: to_integer(fld(L.candidate_votes(k))),
+        "published": lambda k: to_number(fld_sql(L.candidate_share_exp(k))),
+        "v": lambda k: to_integer(fld_sql(L.candidate_votes(k))),
     }, PANELS)
     out = long.select("source_file", "line_no", "panel", "published",
                       ratio_half_up("v", "exp", 2, 100.0).alias("recomputed"))
