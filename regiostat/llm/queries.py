@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm import byte_bpe, labels, packing, page_text, quality_model, quality_rules, sharding
+from regiostat.llm import byte_bpe, jaccard_join, labels, packing, page_text, quality_model, quality_rules, sharding
 from regiostat.sources.catalog import table_path
 
 SHARDS = 40
@@ -73,3 +73,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = page_text.extract(read(spark, data_dir, "pages"))
     return texts.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document's set of five-word runs, and its near-duplicate component."""
+    return jaccard_join.join_similar(read(spark, data_dir, "documents"))
