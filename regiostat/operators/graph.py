@@ -1,11 +1,13 @@
-"""Connected components by iterative minimum-label propagation.
-
-Each vertex starts with its own id as label; every round, a vertex takes
-the smallest label among itself and its neighbours.  Rounds are plain
-join + groupBy steps; after each round the labels are checkpointed to the
-session's checkpoint folder so lineage stays short and a lost executor only
-recomputes one round.  The loop stops when no label changes, which takes at
-most the graph's diameter + 1 rounds.
+"""Connected components by alternating star contractions.
+
+Each round makes every vertex point its larger neighbours, then its smaller
+ones, at the smallest vertex it knows (the large-star and small-star steps of
+Kiveris et al., 2014).  Paths shrink to a fraction of their length in each
+round, so a chain of any length needs a number of rounds that grows with its
+logarithm.  Rounds are joins and groupBy steps over edges; the edges are
+checkpointed to the session's checkpoint folder after each, so lineage stays
+short and a lost executor only recomputes one round.  The loop ends when the
+edges no longer change; nothing else stops it.
 """
 
 from __future__ import annotations
@@ -14,24 +16,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _stars(edges: DataFrame) -> DataFrame:
+    """One round over edges (src, dst) with src > dst."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("least"))
+    large = (both.where(F.col("dst") > F.col("src")).join(least, "src")
+             .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
+    least = large.groupBy("src").agg(F.min("dst").alias("least"))
+    small = (large.join(least, "src").where(F.col("dst") != F.col("least"))
+             .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+    return small.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     `vertices` has a column `id`; `edges` has columns `src` and `dst`
     (undirected; either direction suffices).  Returns (`id`, `component`).
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                   .select(F.col("dst").alias("id"), "component"))
-        updated = (labels.unionByName(offered).groupBy("id")
-                   .agg(F.min("component").alias("component")).checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("component", "old"), "id")
-                   .where(F.col("component") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels
+        before = state
+        links = _stars(links).checkpoint()
+    return (vertices.select("id").distinct()
+            .join(links.select(F.col("src").alias("id"), F.col("dst").alias("least")), "id", "left")
+            .select("id", F.coalesce("least", "id").alias("component")))
