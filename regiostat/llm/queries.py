@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm import byte_bpe, jaccard_join, labels, packing, page_text, quality_model, quality_rules, sharding
+from regiostat.llm import byte_bpe, jaccard_join, labels, line_dedup, packing, page_text, quality_model, quality_rules, sharding
 from regiostat.sources.catalog import table_path
 
 SHARDS = 40
@@ -78,3 +78,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every document's set of five-word runs, and its near-duplicate component."""
     return jaccard_join.join_similar(read(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, exactly or nearly."""
+    clean = line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
+    return clean.select("row.doc_id", F.size(F.split("row.text", "\n")).alias("n_lines"), "n_removed", "text")
