@@ -1,10 +1,10 @@
 """Removing lines that recur across a corpus, also where they were slightly changed.
 
 Equal lines are one class. For each class a MinHash signature is made of its character
-shingles: runs of 8 characters that start at a word, or anywhere in writing without
+shingles: runs of 12 characters that start at a word, or anywhere in writing without
 spaces. The signature holds the smallest hashes, and each two neighbours in it form a band.
 Classes that share a band are compared by the exact Jaccard similarity of all their
-8-character runs, each with the first of its band, and joined into components. Of every
+12-character runs, each with the first of its band, and joined into components. Of every
 component only the first line stays: that of the smallest key, and there the earliest.
 
 Everything is done by SQL functions. Lines with fewer than MIN_CHARS characters are left
@@ -18,10 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiostat.llm.id_filter import possible_rows
 from regiostat.operators.graph import connected_components
 
 MIN_CHARS = 16
-SHINGLE = 8
+SHINGLE = 12
 
 #: Hashes in a signature. With 12, two lines of similarity 3/4 share a band in 99.8 % of cases.
 SIGNATURE = 12
@@ -36,11 +37,10 @@ TO_END = 1 << 30
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that takes part: key, at (from 0), line, and id, a hash of 96 bits."""
+    """Every line that takes part: key, at (from 0), line, and id, its hash."""
     lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
         "key", "at", F.btrim("line", F.lit(" \t\r")).alias("line"))
-    number = F.xxhash64("line").cast("decimal(38,0)") * F.lit(1 << 32) + F.hash("line")
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("id", number.cast("decimal(38,0)"))
+    return lines.where(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line"))
 
 
 def _runs(line: Column) -> Column:
@@ -51,7 +51,8 @@ def _runs(line: Column) -> Column:
 def _bands(line: str) -> Column:
     """Hashes of neighbours in a line's signature."""
     at_words = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f" (?=(.{{{SHINGLE}}}))"), F.lit(1))
-    runs = F.when(F.length(line) > LONG_WORDS * F.size(at_words), _runs(F.col(line))).otherwise(at_words)
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    runs = F.when(F.length(line) > LONG_WORDS * (spaces + 1), _runs(F.col(line))).otherwise(at_words)
     smallest = F.slice(F.sort_array(F.array_distinct(F.transform(runs, lambda r: F.xxhash64(r)))), 1, SIGNATURE)
 
     def neighbours(hashes: Column) -> Column:
@@ -68,10 +69,12 @@ def _similar(classes: DataFrame, lines: DataFrame) -> DataFrame:
     pairs = (banded.withColumn("first", first).where(F.col("id") != F.col("first"))
              .select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct().checkpoint())
     named = pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id"))).distinct()
-    texts = lines.select("id", "line").join(named, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line"))
-    runs = texts.select("id", F.array_distinct(F.transform(_runs(F.col("line")), lambda r: F.xxhash64(r))).alias("runs"))
-    both = (pairs.join(runs.select(F.col("id").alias("src"), F.col("runs").alias("src_runs")), "src")
-            .join(runs.select(F.col("id").alias("dst"), F.col("runs").alias("dst_runs")), "dst"))
+    texts = (possible_rows(lines.select("id", "line"), named, "id").join(named, "id", "left_semi")
+             .groupBy("id").agg(F.min("line").alias("line")))
+    both = (pairs.join(texts.select(F.col("id").alias("src"), F.col("line").alias("src_line")), "src")
+            .join(texts.select(F.col("id").alias("dst"), F.col("line").alias("dst_line")), "dst")
+            .select("src", "dst", F.array_distinct(_runs(F.col("src_line"))).alias("src_runs"),
+                    F.array_distinct(_runs(F.col("dst_line"))).alias("dst_runs")))
     shared = F.size(F.array_intersect("src_runs", "dst_runs"))
     total = F.size("src_runs") + F.size("dst_runs")
     return both.select("src", "dst", shared.alias("shared"), total.alias("total")).where(
