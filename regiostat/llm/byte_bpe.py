@@ -29,8 +29,9 @@ from pyspark.sql.functions import arrow_udf
 #: How texts are split for this family of rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that each table keeps before it starts anew.
-TABLE_SIZE = 1 << 17
+#: Entries that the tables of pieces and neighbours, and that of states, keep before they start anew.
+TABLE_SIZE = 1 << 19
+STATES = 1 << 18
 
 #: Characters of a text, and ids of a document, that are handled at once.
 CHARS_AT_ONCE = 1 << 20
@@ -43,6 +44,12 @@ def pack(ids: list[int] | tuple[int, ...]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file's content, each with its id."""
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 class Merges:
     """Which tokens can stand next to each other, by the ranks of a vocabulary."""
 
@@ -51,6 +58,8 @@ class Merges:
         self.begun = {token[:size] for token in ranks for size in range(1, len(token))}
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._apart: dict[tuple[bytes, bytes], bool] = {}
+        self._edges: tuple[dict, dict] = {}, {}
+        self.packed = {token: pack([rank]) for token, rank in ranks.items()}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge yields this one; None if merging never yields it."""
@@ -69,12 +78,15 @@ class Merges:
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The tokens that once stood at this side of a token, with the rank that ended each."""
-        found, end = [], NEVER
-        while True:
-            found.append((token, end))
-            if len(token) == 1:
-                return found
-            end, token = self.ranks[token], self.halves(token)[side]
+        known = self._edges[side].get(token)
+        if known is None:
+            known, end, part = [], NEVER, token
+            while len(part) > 1:
+                known.append((part, end))
+                end, part = self.ranks[part], self.halves(part)[side]
+            known.append((part, end))
+            self._edges[side][token] = known
+        return known
 
     def apart(self, left: bytes, right: bytes) -> bool:
         """Whether the two stay two tokens when their bytes are merged together."""
@@ -82,10 +94,12 @@ class Merges:
         if known is None:
             if len(self._apart) >= TABLE_SIZE:
                 self._apart.clear()
-            known = not any(
-                rank < left_end and rank <= right_end
-                for a, left_end in self._edge(left, 1) for b, right_end in self._edge(right, 0)
-                if (rank := self.ranks.get(a + b, NEVER)) != NEVER)
+            known, ranks, starts = True, self.ranks, self._edge(right, 0)
+            for a, left_end in self._edge(left, 1):
+                for b, right_end in starts:
+                    rank = ranks.get(a + b)
+                    if rank is not None and rank < left_end and rank <= right_end:
+                        known = False
             self._apart[left, right] = known
         return known
 
@@ -93,11 +107,12 @@ class Merges:
 class Transducer:
     """Bytes in, packed token ids out. States are made when a text first reaches them.
 
-    A state is the last emitted token and the ways to read what followed it: for each, the
-    tokens not yet emitted and the bytes of a begun one.
+    A state lists the ways to read the bytes so far, each as its last token and the bytes of a
+    begun one. A step says for each way after it which way it continues and which token, if any,
+    it ends. Tokens are emitted as soon as one way is left.
     """
 
-    START = (None, (((), b""),))
+    START = ((None, b""),)
 
     def __init__(self, merges: Merges) -> None:
         self.merges = merges
@@ -106,43 +121,51 @@ class Transducer:
     def _reset(self) -> None:
         self.numbers = {self.START: 0}
         self.states = [self.START]
-        self.steps: list[dict[int, tuple[int, bytes]]] = [{}]
-
-    def _step(self, number: int, byte: int) -> tuple[int, bytes]:
-        emitted, ways = self.states[number]
-        after = []
-        for tokens, begun in ways:
-            begun += bytes([byte])
-            last = tokens[-1] if tokens else emitted
-            if begun in self.merges.ranks and self.merges.reachable(begun) and (
-                    last is None or self.merges.apart(last, begun)):
-                after.append(((*tokens, begun), b""))
-            if begun in self.merges.begun:
-                after.append((tokens, begun))
-        common = 0
-        shortest = min(len(tokens) for tokens, _ in after)
-        while common < shortest and len({tokens[common] for tokens, _ in after}) == 1:
-            common += 1
-        out = after[0][0][:common]
-        state = (out[-1] if out else emitted, tuple((tokens[common:], begun) for tokens, begun in after))
-        if state not in self.numbers:
-            self.numbers[state] = len(self.states)
+        self.steps: list[dict[int, tuple[int, list[tuple[int, bytes | None]]]]] = [{}]
+
+    def _step(self, number: int, byte: int) -> tuple[int, list[tuple[int, bytes | None]]]:
+        merges, after, moves, whole, one = self.merges, [], [], False, bytes([byte])
+        for way, (last, begun) in enumerate(self.states[number]):
+            begun += one
+            # exactly one way ends a token here
+            if not whole and begun in merges.ranks and merges.reachable(begun) and (
+                    last is None or merges.apart(last, begun)):
+                after.append((begun, b""))
+                moves.append((way, merges.packed[begun]))
+                whole = True
+            if begun in merges.begun:
+                after.append((last, begun))
+                moves.append((way, None))
+        state = tuple(after)
+        following = self.numbers.get(state)
+        if following is None:
+            following = self.numbers[state] = len(self.states)
             self.states.append(state)
             self.steps.append({})
-        step = self.numbers[state], pack([self.merges.ranks[t] for t in out])
-        self.steps[number][byte] = step
-        return step
+        self.steps[number][byte] = following, moves
+        return following, moves
 
     def encode(self, piece: bytes) -> bytes:
-        if len(self.states) >= TABLE_SIZE:
+        if len(self.states) >= STATES:
             self._reset()
-        out, state, steps = [], 0, self.steps
+        out: list[bytes] = []
+        state, steps, ways = 0, self.steps, [()]  # a way's tokens: the last one, and those before it
         for byte in piece:
-            state, ids = steps[state].get(byte) or self._step(state, byte)
-            if ids:
-                out.append(ids)
-        rest = next(tokens for tokens, begun in self.states[state][1] if not begun)
-        return b"".join([*out, pack([self.merges.ranks[t] for t in rest])])
+            state, moves = steps[state].get(byte) or self._step(state, byte)
+            ways = [ways[way] if token is None else (token, ways[way]) for way, token in moves]
+            if len(ways) == 1:
+                self._emit(ways[0], out)
+                ways = [()]
+        self._emit(next(way for way, (_, begun) in zip(ways, self.states[state]) if not begun), out)
+        return b"".join(out)
+
+    @staticmethod
+    def _emit(way: tuple, out: list[bytes]) -> None:
+        at = len(out)
+        while way:
+            token, way = way
+            out.append(token)
+        out[at:] = out[at:][::-1]
 
 
 class Encoder(dict):
@@ -150,8 +173,7 @@ class Encoder(dict):
 
     def __init__(self, rank_file: bytes) -> None:
         super().__init__()
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = read_ranks(rank_file)
         self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
@@ -204,13 +226,13 @@ def encoder(rank_file: bytes) -> Encoder:
     return Encoder(rank_file)
 
 
-def load_vocabulary(spark: SparkSession, path: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> Broadcast:
+def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The content of a vocabulary file on the driver's machine, for all executors.
 
-    Without a path it is the named file in the folder TOKENIZER_DIR. Such files have a
+    Without a path it is byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR. Such files have a
     fixed size of about a megabyte.
     """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 
 

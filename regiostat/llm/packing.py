@@ -12,18 +12,20 @@ empty table gives no sequences. Repeated rows are packed one after the other.
 
 from __future__ import annotations
 
-import os
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from tokenizers import Tokenizer
+from pyspark.sql.types import BinaryType
+
+from regiostat.llm.byte_bpe import PATTERN, read_ranks
 
 SEQUENCE = 2048
 
@@ -39,34 +41,32 @@ LONGEST_STRETCH = 128
 #: Tokens that are packed at once.
 BLOCK = 1 << 19
 
-#: Texts that are given to the tokenizer at once.
-TEXTS_AT_ONCE = 64
+END_OF_TEXT = "<|endoftext|>"
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(file: bytes) -> tuple[Tokenizer, np.ndarray]:
+def _tokenizer(rank_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     """A tokenizer, and for each id whether its token ends a sentence or a line."""
-    own = Tokenizer.from_buffer(file)
-    ends = np.zeros(own.get_vocab_size(), dtype=bool)
-    for token, number in own.get_vocab().items():
-        ends[number] = token.endswith((".", "!", "?", "Ċ"))  # U+010A stands for the line feed
-    return own, ends
+    ranks = read_ranks(rank_file)
+    ends = np.zeros(len(ranks) + 1, dtype=bool)
+    for token, number in ranks.items():
+        ends[number] = token.endswith((b".", b"!", b"?", b"\n"))
+    special = {END_OF_TEXT: len(ranks)}
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special), ends
 
 
 def tokenize(text: Column, vocabulary: Broadcast, end_id: int) -> Column:
-    """Token ids of a text by a tokenizer file, then end_id, as packed 32-bit integers."""
+    """Token ids of a text by a rank file, then end_id, as packed 32-bit integers.
+
+    Where a text has the string END_OF_TEXT, it gets that token's id.
+    """
 
-    @arrow_udf("binary")
+    @arrow_udf(BinaryType())
     def tokenized(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor's cores have tasks of their own
         own, _ = _tokenizer(vocabulary.value)
         for batch in batches:
-            out = []
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = [t or "" for t in batch.slice(start, TEXTS_AT_ONCE).to_pylist()]
-                out += [np.array([*e.ids, end_id], dtype="<u4").tobytes()
-                        for e in own.encode_batch_fast(texts, add_special_tokens=False)]
-            yield pa.array(out, pa.binary())
+            yield pa.array((np.array([*own.encode(t.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+                            .tobytes() for t in batch), pa.binary())
 
     return tokenized(text)
 
