@@ -46,7 +46,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' tokens in training sequences."""
-    return packing.pack_documents(docs, byte_bpe.load_vocabulary(spark, name="byte_bpe_50k.json"))
+    return packing.pack_documents(docs, byte_bpe.load_vocabulary(spark))
 
 
 STAGES = [
