@@ -1,19 +1,8 @@
-"""Exact grouped medians without holding a whole group in one task.
+"""Exact grouped medians from counted values.
 
-An exact median needs the middle-ranked values of each group.  Sorting a
-whole group in one task (a window) or keeping every distinct value (Spark's
-`median`) both put a large group in one task's memory.  Instead:
-
-1. a quantile sketch (`percentile_approx`, merged map-side) gives per group
-   two values `lo` and `hi` whose ranks bracket the middle ranks, since the
-   sketch's rank error is at most n / ACCURACY;
-2. exact counts of values below `lo` and up to `hi` confirm the bracket (a
-   group where the bound did not hold falls back to its full range);
-3. only the values inside the bracket, about 6n / ACCURACY of them, are
-   ranked with a window, and the middle one or two are averaged.
-
-All three steps are grouped aggregations or joins with the per-group
-statistics, which have one row per group.
+Equal values of a group are counted before the shuffle and ranked as one row,
+so a group costs as many rows as it has different values, however many rows
+share them.  The middle ranks are found in the cumulated counts.
 """
 
 from __future__ import annotations
@@ -23,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
-
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group of `keys`: `n` (non-null values) and the exact `median` (a double).
@@ -33,28 +20,11 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Groups without a non-null value are left out.
     """
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    margin = 3.0 / ACCURACY
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], ACCURACY).alias("q"),
-        F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-    stats = stats.select(*keys, "n", "vmin", "vmax",
-                         F.get("q", 0).alias("lo"), F.get("q", 1).alias("hi"),
-                         F.floor((F.col("n") + 1) / 2).cast("long").alias("k1"),
-                         (F.floor(F.col("n") / 2) + 1).cast("long").alias("k2"))
-    checked = vals.join(stats, keys).groupBy(*keys, "n", "vmin", "vmax", "lo", "hi", "k1", "k2").agg(
-        F.count(F.when(F.col("v") < F.col("lo"), F.lit(1))).alias("below"),
-        F.count(F.when(F.col("v") <= F.col("hi"), F.lit(1))).alias("upto"))
-    ok = (F.col("below") < F.col("k1")) & (F.col("upto") >= F.col("k2"))
-    bracket = checked.select(
-        *keys, "n", "k1", "k2",
-        F.when(ok, F.col("lo")).otherwise(F.col("vmin")).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.col("vmax")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"))
-    inside = (vals.join(bracket, keys)
-              .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("v")) + F.col("below")
-    middle = (inside.select(*keys, "n", "k1", "k2", "v", rank.alias("r"))
-              .where((F.col("r") == F.col("k1")) | (F.col("r") == F.col("k2"))))
+    counts = (df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+              .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("rows")))
+    group = Window.partitionBy(*keys)
+    ranked = counts.select(*keys, "v", "rows", F.sum("rows").over(group).alias("n"),
+                           F.sum("rows").over(group.orderBy("v")).alias("upto"))
+    # rows of rank floor((n + 1) / 2) and floor(n / 2) + 1
+    middle = ranked.where((2 * F.col("upto") >= F.col("n")) & (2 * (F.col("upto") - F.col("rows")) <= F.col("n")))
     return middle.groupBy(*keys, "n").agg(F.avg("v").alias("median"))

@@ -87,7 +87,7 @@ def _department_regressors(vote_lines: DataFrame, jobless_lines: DataFrame,
               .select("dept_code", "panel",
                       (F.lit(100.0) * F.col("votes") / F.col("expressed")).alias("y")))
     x1 = labour.department_rates_2021(jobless_lines, dept_lines).select(
-        F.col("code").alias("dept_code"), F.col("r21").alias("x1"))
+        F.col("code").alias("dept_code"), F.col("r21").cast("double").alias("x1"))
     x2 = (load_hourly_wages(wage_lines).where(F.col("wage_all").isNotNull())
           .groupBy("dept_code").agg(F.max("wage_all").alias("x2")))
     return shares.join(x1, "dept_code").join(x2, "dept_code")

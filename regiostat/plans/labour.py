@@ -8,6 +8,8 @@ the plans still use only grouped aggregations and bounded windows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ def _quarter(year: int, q: int) -> Column:
 
 
 def _year_mean(year: int) -> Column:
-    """(q1 + q2 + q3 + q4) / 4 in double arithmetic, left to right; NULL if any is NULL."""
-    q = [_quarter(year, i) for i in range(1, 5)]
-    return (q[0] + q[1] + q[2] + q[3]) / F.lit(4.0)
+    """(q1 + q2 + q3 + q4) / 4 as an exact decimal, so that equal means are equal; NULL if any is NULL."""
+    q = [_quarter(year, i).cast("decimal(18,6)") for i in range(1, 5)]
+    return (q[0] + q[1] + q[2] + q[3]) * F.lit(Decimal("0.25"))
 
 
 def unemployment_by_year(jobless_lines: DataFrame) -> DataFrame:
@@ -53,14 +55,14 @@ def unemployment_change_2020_2021(jobless_lines: DataFrame) -> DataFrame:
     """Change in annual unemployment from 2020 to 2021, ranked from the largest rise."""
     r = _rates_2020_2021(jobless_lines).where(F.col("r20").isNotNull() & F.col("r21").isNotNull())
     change = F.col("r21") - F.col("r20")
-    return r.select(*AREA, round_half_up("r20", 2).alias("rate_2020"),
-                    round_half_up("r21", 2).alias("rate_2021"),
-                    round_half_up(change, 2).alias("change"),
+    return r.select(*AREA, round_half_up("r20", 2).cast("double").alias("rate_2020"),
+                    round_half_up("r21", 2).cast("double").alias("rate_2021"),
+                    round_half_up(change, 2).cast("double").alias("change"),
                     skip_rank([], [change.desc()]).alias("rank"))
 
 
 def department_rates_2021(jobless_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
-    """Unrounded 2021 rate per lookup department code (highest line if several)."""
+    """Exact 2021 rate, a decimal, per lookup department code (highest line if several)."""
     q = quarters(jobless_lines).where(F.col("year") == 2021)
     per_line = q.groupBy(*AREA).agg(_year_mean(2021).alias("r21"))
     codes = lookup_codes(dept_lines)
@@ -71,7 +73,7 @@ def department_rates_2021(jobless_lines: DataFrame, dept_lines: DataFrame) -> Da
 def unemployment_rank_2021(jobless_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
     """Lookup departments ranked by their 2021 annual unemployment rate."""
     r = department_rates_2021(jobless_lines, dept_lines)
-    return r.select("code", round_half_up("r21", 2).alias("rate_2021"),
+    return r.select("code", round_half_up("r21", 2).cast("double").alias("rate_2021"),
                     skip_rank([], [F.desc("r21")]).alias("rank"))
 
 

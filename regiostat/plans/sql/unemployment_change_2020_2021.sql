@@ -6,11 +6,11 @@ jd AS (
 ),
 jr AS (
   SELECT f[1] AS code, f[2] AS label, CAST(1982 + (i - 1) // 4 AS INTEGER) AS year,
-         CAST((i - 1) % 4 + 1 AS INTEGER) AS quarter, CASE WHEN regexp_full_match(trim(f[2 + i]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(trim(f[2 + i]) AS DOUBLE) END AS rate
+         CAST((i - 1) % 4 + 1 AS INTEGER) AS quarter, CASE WHEN regexp_full_match(trim(f[2 + i]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(trim(f[2 + i]) AS DECIMAL(18, 6)) END AS rate
   FROM jd, range(1, 161) t(i)
 ),
 jq AS (SELECT DISTINCT * FROM jr),
-g AS (SELECT code, label, (max(rate) FILTER (WHERE year = 2020 AND quarter = 1) + max(rate) FILTER (WHERE year = 2020 AND quarter = 2) + max(rate) FILTER (WHERE year = 2020 AND quarter = 3) + max(rate) FILTER (WHERE year = 2020 AND quarter = 4)) / 4 AS r20, (max(rate) FILTER (WHERE year = 2021 AND quarter = 1) + max(rate) FILTER (WHERE year = 2021 AND quarter = 2) + max(rate) FILTER (WHERE year = 2021 AND quarter = 3) + max(rate) FILTER (WHERE year = 2021 AND quarter = 4)) / 4 AS r21 FROM jq GROUP BY 1, 2)
+g AS (SELECT code, label, (max(rate) FILTER (WHERE year = 2020 AND quarter = 1) + max(rate) FILTER (WHERE year = 2020 AND quarter = 2) + max(rate) FILTER (WHERE year = 2020 AND quarter = 3) + max(rate) FILTER (WHERE year = 2020 AND quarter = 4)) * 0.25 AS r20, (max(rate) FILTER (WHERE year = 2021 AND quarter = 1) + max(rate) FILTER (WHERE year = 2021 AND quarter = 2) + max(rate) FILTER (WHERE year = 2021 AND quarter = 3) + max(rate) FILTER (WHERE year = 2021 AND quarter = 4)) * 0.25 AS r21 FROM jq GROUP BY 1, 2)
 SELECT code, label, CAST(round(CAST(CAST((r20) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS rate_2020, CAST(round(CAST(CAST((r21) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS rate_2021, CAST(round(CAST(CAST((r21 - r20) AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE) AS change,
        CAST(rank() OVER (ORDER BY r21 - r20 DESC) AS INTEGER) AS rank
 FROM g WHERE r20 IS NOT NULL AND r21 IS NOT NULL

@@ -26,11 +26,16 @@ def test_exact_median_matches_brute_force(spark):
         assert got[g] == (len(xs), statistics.median(xs))
 
 
-def test_exact_median_survives_a_wrong_bracket(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "ACCURACY", 2)   # a sketch this coarse brackets nothing useful
-    df = spark.createDataFrame([("g", float(i % 17)) for i in range(1001)], "g string, x double")
+def test_exact_median_of_mostly_equal_values(spark):
+    df = spark.createDataFrame([("a", 5.0)] * 400 + [("a", 1.0)] * 30 + [("a", 9.0)], "g string, x double")
     got = quantiles.exact_median(df, ["g"], "x").first()
-    assert got.median == statistics.median([float(i % 17) for i in range(1001)])
+    assert (got.n, got.median) == (431, 5.0)
+
+
+def test_connected_components_follow_a_chain_of_any_length(spark):
+    links = spark.range(1, 1500).selectExpr("id as src", "id - 1 as dst")
+    labels = connected_components(spark.range(1501), links)
+    assert {r.component: r["count"] for r in labels.groupBy("component").count().collect()} == {0: 1500, 1500: 1}
 
 
 def test_connected_components_matches_union_find(spark):
