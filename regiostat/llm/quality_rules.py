@@ -143,3 +143,10 @@ def apply_rules(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", te
     known = F.broadcast(trusted_ids.select(F.col(key).alias("key"), F.lit(True).alias("trusted")))
     weights = log_ratio_weights(texts.select("key", "text").join(known, "key", "left"))
     return measure(texts.drop("key"), weights)
+
+
+def keep_passing(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The rows of docs, with its columns, that the rules keep."""
+    judged = apply_rules(docs, trusted_ids)
+    # Not a filter: that would be moved below the measures and compute each of them many times.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
