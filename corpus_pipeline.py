@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are repetitive or unlike trusted text."""
-    return quality_rules.apply_rules(docs, trusted_documents(spark, data_dir)).where("kept").select("row.*")
+    return quality_rules.keep_passing(docs, trusted_documents(spark, data_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
