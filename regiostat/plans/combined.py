@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from regiostat.functions.numbers import ratio_half_up
 from regiostat.operators.stats import ols_two_regressors, pearson
 from regiostat.plans import election, labour, offences
-from regiostat.sources.parsed import load_departments, load_hourly_wages, load_offence_counts
+from regiostat.sources.parsed import (load_departments, load_hourly_wages, load_offence_counts,
+                                      station_rows)
 
 
 def department_profile(vote_lines: DataFrame, jobless_lines: DataFrame, wage_lines: DataFrame,
@@ -26,7 +27,8 @@ def department_profile(vote_lines: DataFrame, jobless_lines: DataFrame, wage_lin
     """
     depts = (load_departments(dept_lines).groupBy("dept_code")
              .agg(F.min("dept_name").alias("dept_name")))
-    sums = election.stations(vote_lines).groupBy("dept_code").agg(
+    rows = station_rows(vote_lines, "dept_code", "registered", "voters", "expressed", "votes")
+    sums = rows.groupBy("dept_code").agg(
         *election.vote_sums(),
         F.sum(F.coalesce("registered", F.lit(0))).alias("registered"),
         F.sum(F.coalesce("voters", F.lit(0))).alias("voters"))
@@ -42,7 +44,7 @@ def department_profile(vote_lines: DataFrame, jobless_lines: DataFrame, wage_lin
         F.col("code").alias("dept_code"), F.col("rate_2021").alias("unemployment_2021"))
     wage = (load_hourly_wages(wage_lines).groupBy("dept_code")
             .agg(F.max("wage_all").alias("wage_all")))
-    rows21 = load_offence_counts(offence_lines).where(F.col("year") == 21)
+    rows21 = load_offence_counts(offence_lines, "commune_code", "year", "count", "population").where(F.col("year") == 21)
     communes = rows21.groupBy(offences.department().alias("dept_code"), offences.commune().alias("c")).agg(
         F.sum("count").alias("offences"), F.count("count").alias("counted"),
         F.max("population").alias("population"))
@@ -114,12 +116,16 @@ def vote_unemployment_correlation(vote_lines: DataFrame, jobless_lines: DataFram
 def commune_offences_vs_votes(vote_lines: DataFrame, offence_lines: DataFrame) -> DataFrame:
     """Communes' 2021 offence rates beside their turnout and leading candidate."""
     rates = offences.offence_rate_by_commune(offence_lines)
-    turnout = election.turnout_by_commune(vote_lines).select("commune_code", "turnout")
-    results = election.commune_results(vote_lines)
-    leader = (results.groupBy("commune_code").agg(
-        F.min(F.when((F.col("rank") == 1) & (F.col("expressed") > 0), F.col("panel")))
-        .alias("leader_panel")))
-    return (rates.join(leader, "commune_code").join(turnout, "commune_code", "left")
+    rows = station_rows(vote_lines, "dept_code", "commune_code", "registered", "voters", "expressed", "votes")
+    sums = rows.groupBy(F.concat("dept_code", "commune_code").alias("commune_code")).agg(
+        *election.vote_sums(), F.sum("registered").alias("registered"), F.sum("voters").alias("voters"))
+    votes = F.array(*[F.col(f"v{k}") for k in election.PANELS])
+    leader = F.when(F.col("expressed") > 0, F.array_position(votes, F.array_max(votes))).cast("int")
+    communes = sums.select(
+        "commune_code", leader.alias("leader_panel"),
+        ratio_half_up(F.coalesce("voters", F.lit(0)), F.coalesce("registered", F.lit(0)), 2, 100.0)
+        .alias("turnout"))
+    return (rates.join(communes, "commune_code")
             .select("commune_code", "offences", "population", "rate_per_1000", "turnout",
                     "leader_panel"))
 
@@ -134,17 +140,18 @@ def turnout_vs_unemployment_by_commune(vote_lines: DataFrame, jobless_lines: Dat
     department's rounded 2021 rate (NULL when the lookup has no rate).
     Communes are keyed by their five-character code within a department.
     """
-    st = election.stations(vote_lines)
-    communes = st.groupBy("dept_code", F.concat("dept_code", "commune_code").alias("commune_code")).agg(
+    rows = station_rows(vote_lines, "dept_code", "commune_code", "registered", "voters")
+    communes = rows.groupBy("dept_code", F.concat("dept_code", "commune_code").alias("commune_code")).agg(
         F.sum(F.coalesce("registered", F.lit(0))).alias("registered"),
         F.sum(F.coalesce("voters", F.lit(0))).alias("voters"))
-    depts = election.turnout_by_department(vote_lines).select(
-        "dept_code", F.col("turnout").alias("dept_turnout"))
     rates = labour.unemployment_rank_2021(jobless_lines, dept_lines).select(
         F.col("code").alias("dept_code"), F.col("rate_2021").alias("unemployment_2021"))
-    turnout = ratio_half_up("voters", "registered", 2, 100.0)
-    return (communes.select("dept_code", "commune_code", turnout.alias("turnout"))
-            .join(depts, "dept_code").join(rates, "dept_code", "left")
+    department = Window.partitionBy("dept_code")
+    voters, registered = (F.sum(c).over(department) for c in ("voters", "registered"))
+    return (communes.select("dept_code", "commune_code",
+                            ratio_half_up("voters", "registered", 2, 100.0).alias("turnout"),
+                            ratio_half_up(voters, registered, 2, 100.0).alias("dept_turnout"))
+            .join(rates, "dept_code", "left")
             .select("commune_code", "dept_code", "turnout", "dept_turnout",
                     F.round(F.col("turnout") - F.col("dept_turnout"), 2).alias("turnout_gap"),
                     "unemployment_2021"))

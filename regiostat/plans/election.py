@@ -1,7 +1,7 @@
 """Election analyses over polling-station lines.
 
 "Station rows" are the distinct full-width lines of the result files (see
-`parsed.typed_station_lines`).  Weighted shares come from vote counts; unweighted
+`parsed.station_rows`).  Weighted shares come from vote counts; unweighted
 ones from the published percentages.  Aggregations keep the 12 candidates
 as 12 wide aggregate columns, so each group is combined map-side in one
 pass, and only the small aggregated result is unpivoted to one row per
@@ -19,21 +19,12 @@ from regiostat.functions.numbers import ratio_half_up, to_integer, to_number
 from regiostat.operators.ranking import skip_rank
 from regiostat.operators.reshape import panel_rows
 from regiostat.sources import layouts as L
-from regiostat.sources.lines import WIDTHS, data_lines, fld, fld_sql, split_fields
-from regiostat.sources.parsed import typed_station_lines
+from regiostat.sources.lines import WIDTHS, data_lines, fld, fld_sql, parsed
+from regiostat.sources.parsed import station_rows
 
 PANELS = list(range(1, L.CANDIDATES + 1))
 
 
-def stations(vote_lines: DataFrame) -> DataFrame:
-    """Typed station rows plus the raw `fields` array, for extra fields.
-
-    `fields` is split again from the deduplicated line only where a caller
-    uses it; Spark prunes it otherwise.
-    """
-    return typed_station_lines(vote_lines).withColumn("fields", split_fields("line")).drop("line")
-
-
 def _vote(k: int) -> Column:
     return F.coalesce(F.get(F.col("votes"), k - 1), F.lit(0))
 
@@ -49,34 +40,39 @@ def _long_votes(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def official_share_by_department(vote_lines: DataFrame) -> DataFrame:
     """Vote-weighted share of each candidate per department code."""
-    sums = stations(vote_lines).groupBy("dept_code").agg(*vote_sums())
+    rows = station_rows(vote_lines, "dept_code", "expressed", "votes")
+    sums = rows.groupBy("dept_code").agg(*vote_sums())
     long = _long_votes(sums, ["dept_code"])
     return long.select("dept_code", "panel", "votes", "expressed",
                        ratio_half_up("votes", "expressed", 2, 100.0).alias("share"))
 
 
 def national_vote_share(vote_lines: DataFrame) -> DataFrame:
-    """National totals, weighted shares and ranking of the 12 candidates."""
-    st = stations(vote_lines)
-    names = panel_rows(st, [], {"surname": lambda k: fld(L.candidate_surname(k))}, PANELS)
-    surname = (names.groupBy("panel", "surname").count()
-               .groupBy("panel")
-               .agg(F.min(F.struct(F.negative("count").alias("c"), "surname")).alias("m"))
-               .select("panel", F.col("m.surname").alias("surname")))
-    totals = _long_votes(st.agg(*vote_sums()), [])
-    ranked = totals.select("panel", "votes",
-                           ratio_half_up("votes", "expressed", 2, 100.0).alias("share"),
-                           skip_rank([], [F.desc("votes")]).alias("rank"))
-    return (ranked.join(surname, "panel", "left")
-            .select("panel", "surname", "votes", "share", "rank"))
+    """National totals, weighted shares and ranking of the 12 candidates.
+
+    Rows are summed per list of surnames as written, so that one pass gives
+    both the totals and each candidate's most frequent surname.
+    """
+    lists = (station_rows(vote_lines, "surnames", "expressed", "votes").groupBy("surnames")
+             .agg(*vote_sums(), F.count(F.lit(1)).alias("rows")))
+    spelled = (panel_rows(lists, ["expressed", "rows"], {
+        "surname": lambda k: F.get("surnames", k - 1), "votes": lambda k: F.col(f"v{k}")}, PANELS)
+        .groupBy("panel", "surname")
+        .agg(*[F.sum(c).alias(c) for c in ("votes", "expressed", "rows")]))
+    totals = spelled.groupBy("panel").agg(
+        F.sum("votes").alias("votes"), F.sum("expressed").alias("expressed"),
+        F.min(F.struct(F.negative("rows").alias("rows"), "surname")).alias("most"))
+    return totals.select("panel", F.col("most.surname").alias("surname"), "votes",
+                         ratio_half_up("votes", "expressed", 2, 100.0).alias("share"),
+                         skip_rank([], [F.desc("votes")]).alias("rank"))
 
 
 def turnout_by_department(vote_lines: DataFrame) -> DataFrame:
     """Registered voters, turnout, blank and invalid ballots per department."""
-    sums = stations(vote_lines).groupBy("dept_code").agg(
+    counts = ("registered", "voters", "blank", "invalid", "expressed")
+    sums = station_rows(vote_lines, "dept_code", *counts).groupBy("dept_code").agg(
         F.count(F.lit(1)).alias("stations"),
-        *[F.sum(F.coalesce(c, F.lit(0))).cast("long").alias(c)
-          for c in ("registered", "voters", "blank", "invalid", "expressed")])
+        *[F.sum(F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in counts])
     return sums.select(
         "dept_code", "stations", "registered", "voters", "blank", "invalid", "expressed",
         ratio_half_up("voters", "registered", 2, 100.0).alias("turnout"),
@@ -90,8 +86,9 @@ def _full_commune() -> Column:
 
 def turnout_by_commune(vote_lines: DataFrame) -> DataFrame:
     """Registered voters, voters and turnout per five-character commune code."""
-    sums = stations(vote_lines).groupBy(_full_commune().alias("commune_code")).agg(
-        F.min(fld(L.VOTE_COMMUNE_NAME)).alias("commune_name"),
+    rows = station_rows(vote_lines, "dept_code", "commune_code", "commune_name", "registered", "voters")
+    sums = rows.groupBy(_full_commune().alias("commune_code")).agg(
+        F.min("commune_name").alias("commune_name"),
         F.count(F.lit(1)).alias("stations"),
         F.sum(F.coalesce("registered", F.lit(0))).cast("long").alias("registered"),
         F.sum(F.coalesce("voters", F.lit(0))).cast("long").alias("voters"))
@@ -107,7 +104,7 @@ def station_winner(vote_lines: DataFrame) -> DataFrame:
 
     Missing counts read as 0; the lowest panel wins a tie.
     """
-    once = (stations(vote_lines).groupBy(*STATION_KEY)
+    once = (station_rows(vote_lines, *STATION_KEY, "votes").groupBy(*STATION_KEY)
             .agg(F.count(F.lit(1)).alias("rows"), F.any_value("votes").alias("votes"))
             .where(F.col("rows") == 1))
     votes = F.transform("votes", lambda x: F.coalesce(x, F.lit(0)))
@@ -150,17 +147,18 @@ def candidate_rank_by_department(vote_lines: DataFrame) -> DataFrame:
 
 def station_votes_long(vote_lines: DataFrame) -> DataFrame:
     """One row per station row and candidate: surname, votes and percent of expressed."""
-    st = stations(vote_lines)
-    return panel_rows(st, STATION_KEY, {
-        "surname": lambda k: fld(L.candidate_surname(k)),
-        "votes": lambda k: to_integer(fld_sql(L.candidate_votes(k))),
-        "pct_exp": lambda k: to_number(fld_sql(L.candidate_share_exp(k))),
+    rows = station_rows(vote_lines, *STATION_KEY, "surnames", "votes", "share_exp")
+    return panel_rows(rows, STATION_KEY, {
+        "surname": lambda k: F.get("surnames", k - 1),
+        "votes": lambda k: F.get("votes", k - 1),
+        "pct_exp": lambda k: F.get("share_exp", k - 1),
     }, PANELS)
 
 
 def commune_results(vote_lines: DataFrame) -> DataFrame:
     """Weighted share and rank of each candidate per five-character commune."""
-    sums = stations(vote_lines).groupBy(_full_commune().alias("commune_code")).agg(*vote_sums())
+    rows = station_rows(vote_lines, "dept_code", "commune_code", "expressed", "votes")
+    sums = rows.groupBy(_full_commune().alias("commune_code")).agg(*vote_sums())
     long = _long_votes(sums, ["commune_code"])
     return long.select("commune_code", "panel", "votes", "expressed",
                        ratio_half_up("votes", "expressed", 2, 100.0).alias("share"),
@@ -172,8 +170,8 @@ def constituency_results(vote_lines: DataFrame) -> DataFrame:
 
     A constituency is the department code with field 2 of the station line.
     """
-    st = stations(vote_lines).withColumn("constituency", fld(L.VOTE_CONSTITUENCY))
-    sums = st.groupBy("dept_code", "constituency").agg(*vote_sums())
+    rows = station_rows(vote_lines, "dept_code", "constituency", "expressed", "votes")
+    sums = rows.groupBy("dept_code", "constituency").agg(*vote_sums())
     long = _long_votes(sums, ["dept_code", "constituency"])
     return long.select("dept_code", "constituency", "panel", "votes", "expressed",
                        ratio_half_up("votes", "expressed", 2, 100.0).alias("share"),
@@ -183,21 +181,21 @@ def constituency_results(vote_lines: DataFrame) -> DataFrame:
 def results_rollup(vote_lines: DataFrame) -> DataFrame:
     """Totals per commune, constituency, department and nation, in one pass.
 
-    A single grouping-sets aggregation (one Expand, one shuffle) computes all
-    four levels; each level's totals add up to the national row.
+    Station rows are summed by commune and constituency first, so that only
+    those sums are copied for each level.  Each level's totals add up to the
+    national row.
     """
-    st = stations(vote_lines).select(
-        "dept_code", fld(L.VOTE_CONSTITUENCY).alias("constituency"),
-        F.col("commune_code").alias("commune_local"),
-        "registered", "voters", "expressed", "votes")
-    sums = st.groupingSets(
+    counts = ("registered", "voters")
+    rows = station_rows(vote_lines, "dept_code", "constituency", "commune_code", *counts, "expressed",
+                        "votes")
+    lowest = rows.groupBy("dept_code", "constituency", F.col("commune_code").alias("commune_local")).agg(
+        *[F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in counts], *vote_sums())
+    sums = lowest.groupingSets(
         [[], ["dept_code"], ["dept_code", "constituency"], ["dept_code", "commune_local"]],
         "dept_code", "constituency", "commune_local",
     ).agg(
         F.grouping_id().alias("gid"),
-        *[F.sum(F.coalesce(c, F.lit(0))).cast("long").alias(c)
-          for c in ("registered", "voters", "expressed")],
-        *[F.sum(_vote(k)).cast("long").alias(f"v{k}") for k in PANELS])
+        *[F.sum(c).alias(c) for c in (*counts, "expressed", *[f"v{k}" for k in PANELS])])
     level = (F.when(F.col("gid") == 7, "national").when(F.col("gid") == 3, "department")
              .when(F.col("gid") == 1, "constituency").otherwise("commune"))
     area = (F.when(F.col("gid") == 1, F.col("constituency"))
@@ -232,10 +230,10 @@ def station_count_consistency(vote_lines: DataFrame) -> DataFrame:
     failed = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
                                        for name, ok in rules]))
     return (rows.select("source_file", "line_no",
-                        fld(L.VOTE_DEPT_CODE).alias("dept_code"),
-                        fld(L.VOTE_COMMUNE_CODE).alias("commune_code"),
-                        fld(L.VOTE_STATION_CODE).alias("station_code"),
-                        failed.alias("failed"))
+                        parsed(fld(L.VOTE_DEPT_CODE).alias("dept_code"),
+                               fld(L.VOTE_COMMUNE_CODE).alias("commune_code"),
+                               fld(L.VOTE_STATION_CODE).alias("station_code"),
+                               failed.alias("failed")))
             .where(F.size("failed") > 0))
 
 
@@ -303,8 +301,8 @@ def department_name_variants(vote_lines: DataFrame, dept_lines: DataFrame) -> Da
 
 
 def _long_shares(vote_lines: DataFrame) -> DataFrame:
-    st = stations(vote_lines)
-    return panel_rows(st, STATION_KEY, {"share": lambda k: F.get(F.col("share_exp"), k - 1)},
+    rows = station_rows(vote_lines, *STATION_KEY, "share_exp")
+    return panel_rows(rows, STATION_KEY, {"share": lambda k: F.get(F.col("share_exp"), k - 1)},
                       PANELS).where(F.col("share").isNotNull())
 
 
@@ -328,7 +326,8 @@ def station_share_outliers(vote_lines: DataFrame, threshold: float = 4.0,
 
 def unweighted_share_bias(vote_lines: DataFrame) -> DataFrame:
     """Unweighted station-mean share minus vote-weighted share, per department."""
-    sums = stations(vote_lines).groupBy("dept_code").agg(
+    rows = station_rows(vote_lines, "dept_code", "expressed", "votes", "share_exp")
+    sums = rows.groupBy("dept_code").agg(
         *vote_sums(),
         *[F.avg(F.get(F.col("share_exp"), k - 1)).alias(f"m{k}") for k in PANELS])
     long = panel_rows(sums, ["dept_code", "expressed"], {

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import ratio_half_up
 from regiostat.operators.quantiles import exact_median
-from regiostat.plans.election import stations
+from regiostat.sources.parsed import station_rows
 from regiostat.streaming import rules
 from regiostat.streaming.feed import current_by_station
 
 
-
 def _hour():
     return F.expr("INTERVAL 1 HOUR")
 
@@ -40,9 +39,10 @@ def national_leader_by_hour(feed: DataFrame) -> DataFrame:
     those hourly rows gives each station's current message after each hour;
     each change becomes a delta (new current minus the previous one) dated
     to the first hour that sees it, and a running sum over hours gives every
-    hour's totals without re-reading the feed per hour.
+    hour's totals without re-reading the feed per hour.  Repeated messages
+    change neither a maximum nor the span of hours, so they are not removed.
     """
-    valid = messages(feed).where(rules.is_valid())
+    valid = feed.where(rules.is_valid())
     hourly = (valid.groupBy(*rules.STATION,
                             (_utc_hour("received_at") + _hour()).alias("hour"))
               .agg(F.max(rules.current_struct()).alias("best")))
@@ -62,7 +62,7 @@ def national_leader_by_hour(feed: DataFrame) -> DataFrame:
           .alias(f"d{k}") for k in range(12)])
     per_hour = deltas.groupBy("hour").agg(F.sum("new_station").alias("ds"),
                                           *[F.sum(f"d{k}").alias(f"d{k}") for k in range(12)])
-    span = messages(feed).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    span = feed.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     bounds = span.select(_utc_hour("first").alias("lo"), (_utc_hour("last") + _hour()).alias("hi"))
     hours = bounds.select(F.explode(F.sequence("lo", "hi", _hour())).alias("hour"))
     upto = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -89,11 +89,11 @@ def feed_progress_by_department(feed: DataFrame, vote_lines: DataFrame) -> DataF
     deltas dated to the first hour that sees them and summed per department
     over the hours, so each station costs at most one row per hour.
     """
-    file_stations = (stations(vote_lines)
+    file_stations = (station_rows(vote_lines, "dept_code", "commune_code", "station_code")
                      .select("dept_code", F.concat("dept_code", "commune_code").alias("commune_code"),
                              "station_code").distinct())
     per_dept = file_stations.groupBy("dept_code").agg(F.count(F.lit(1)).alias("stations"))
-    valid = (messages(feed).where(rules.is_valid())
+    valid = (feed.where(rules.is_valid())
              .join(file_stations, rules.STATION, "left_semi"))
     hourly = (valid.groupBy(*rules.STATION, (_utc_hour("received_at") + _hour()).alias("hour"))
               .agg(F.max(rules.current_struct()).alias("best")))
@@ -105,7 +105,7 @@ def feed_progress_by_department(feed: DataFrame, vote_lines: DataFrame) -> DataF
              .select("*", F.coalesce(F.lag("f").over(order), F.lit(0)).alias("before")))
     deltas = (steps.where(F.col("f") != F.col("before"))
               .groupBy("dept_code", "hour").agg(F.sum(F.col("f") - F.col("before")).alias("d")))
-    span = messages(feed).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    span = feed.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     lo = span.select(_utc_hour("first")).scalar()
     hi = span.select(_utc_hour("last") + _hour()).scalar()
     grid = per_dept.select("dept_code", "stations", F.explode(F.sequence(lo, hi, _hour())).alias("hour"))
@@ -142,7 +142,9 @@ def feed_vs_file_reconciliation(feed: DataFrame, vote_lines: DataFrame) -> DataF
     fed = (current_by_station(feed).where(F.col("status").isin("final", "correction"))
            .select(*key, F.col("registered").alias("f_reg"), F.col("expressed").alias("f_exp"),
                    F.col("votes").alias("f_votes"), F.lit(True).alias("in_feed")))
-    st = stations(vote_lines).select(
+    rows = station_rows(vote_lines, "dept_code", "commune_code", "station_code", "registered",
+                        "expressed", "votes")
+    st = rows.select(
         "dept_code", F.concat("dept_code", "commune_code").alias("commune_code"), "station_code",
         "registered", "expressed", "votes")
     once = (st.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import ratio_half_up, to_integer
 from regiostat.operators.ranking import first_n_per_group
-from regiostat.sources.lines import WIDTHS, data_lines, fld
+from regiostat.sources.lines import WIDTHS, data_lines, fld, parsed
 from regiostat.sources import layouts as L
 from regiostat.sources.parsed import load_offence_counts
 
@@ -35,9 +35,9 @@ def department() -> Column:
     return F.when(c.startswith("97"), F.substring(c, 1, 3)).otherwise(F.substring(c, 1, 2))
 
 
-def _counted(offence_lines: DataFrame) -> DataFrame:
-    """Rows of years 16-22 with a count."""
-    rows = load_offence_counts(offence_lines)
+def _counted(offence_lines: DataFrame, *names: str) -> DataFrame:
+    """Year, count and the named columns of the rows of years 16-22 with a count."""
+    rows = load_offence_counts(offence_lines, "year", "count", *names)
     return rows.where(F.col("year").between(FIRST_YEAR, LAST_YEAR) & F.col("count").isNotNull())
 
 
@@ -47,7 +47,7 @@ def offences_by_department_year(offence_lines: DataFrame) -> DataFrame:
     Two grouped aggregations, per commune and then per department, give the
     distinct commune count exactly without expanding every row.
     """
-    rows = _counted(offence_lines)
+    rows = _counted(offence_lines, "commune_code")
     per_commune = rows.groupBy(department().alias("dept_code"), "year", commune().alias("c")).agg(
         F.sum("count").alias("offences"), F.count(F.lit(1)).alias("lines"))
     return per_commune.groupBy("dept_code", (F.col("year") + 2000).cast("int").alias("year")).agg(
@@ -63,7 +63,8 @@ def offence_rate_by_department_year(offence_lines: DataFrame) -> DataFrame:
     year is its largest stated population among that year's rows, counted
     once per commune.  Both come from one aggregation per commune and year.
     """
-    rows = load_offence_counts(offence_lines).where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
+    rows = (load_offence_counts(offence_lines, "commune_code", "year", "count", "population")
+            .where(F.col("year").between(FIRST_YEAR, LAST_YEAR)))
     per_commune = rows.groupBy(department().alias("dept_code"), "year", commune().alias("c")).agg(
         F.sum("count").alias("offences"), F.max("population").alias("population"))
     g = per_commune.groupBy("dept_code", (F.col("year") + 2000).cast("int").alias("year")).agg(
@@ -75,7 +76,8 @@ def offence_rate_by_department_year(offence_lines: DataFrame) -> DataFrame:
 
 def _commune_year_21(offence_lines: DataFrame) -> DataFrame:
     """Per commune with a year-21 row: offences, population and dwellings."""
-    rows = load_offence_counts(offence_lines).where(F.col("year") == 21)
+    rows = load_offence_counts(offence_lines, "commune_code", "year", "offence_class", "count",
+                               "population", "dwellings").where(F.col("year") == 21)
     return rows.groupBy(commune().alias("commune_code")).agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("offences"),
         F.max("population").cast("long").alias("population"),
@@ -93,7 +95,7 @@ def offence_rate_by_commune(offence_lines: DataFrame) -> DataFrame:
 
 def offences_by_class_year(offence_lines: DataFrame) -> DataFrame:
     """National offences per class and year, with the class's share of the year."""
-    rows = _counted(offence_lines)
+    rows = _counted(offence_lines, "commune_code", "offence_class")
     per_commune = rows.groupBy("offence_class", "year", commune().alias("c")).agg(
         F.sum("count").alias("offences"), F.max(F.col("count") > 0).alias("positive"))
     g = per_commune.groupBy("offence_class", (F.col("year") + 2000).cast("int").alias("year")).agg(
@@ -106,7 +108,7 @@ def offences_by_class_year(offence_lines: DataFrame) -> DataFrame:
 
 def offence_change_by_commune(offence_lines: DataFrame) -> DataFrame:
     """Change in offences per commune from year 20 to year 21."""
-    rows = (load_offence_counts(offence_lines)
+    rows = (load_offence_counts(offence_lines, "commune_code", "year", "count")
             .where(F.col("year").isin(20, 21) & F.col("count").isNotNull()))
     g = rows.groupBy(commune().alias("commune_code")).agg(
         F.coalesce(F.sum(F.when(F.col("year") == 20, F.col("count"))), F.lit(0))
@@ -125,7 +127,7 @@ def top_communes_per_class(offence_lines: DataFrame, n: int = 10) -> DataFrame:
     The window runs over (class, commune) sums; Spark limits each window
     partition to the first n rows before the shuffle (window group limit).
     """
-    rows = (load_offence_counts(offence_lines)
+    rows = (load_offence_counts(offence_lines, "commune_code", "year", "offence_class", "count")
             .where((F.col("year") == 21) & F.col("count").isNotNull()))
     g = rows.groupBy("offence_class", commune().alias("commune_code")).agg(
         F.sum("count").cast("long").alias("offences"))
@@ -135,7 +137,7 @@ def top_communes_per_class(offence_lines: DataFrame, n: int = 10) -> DataFrame:
 
 def monthly_offence_profile(offence_lines: DataFrame) -> DataFrame:
     """Offences per class and calendar month, as a share of the class total."""
-    rows = _counted(offence_lines).where(F.col("month").between(1, 12))
+    rows = _counted(offence_lines, "offence_class", "month").where(F.col("month").between(1, 12))
     g = rows.groupBy("offence_class", "month").agg(F.sum("count").cast("long").alias("offences"))
     total = F.sum("offences").over(Window.partitionBy("offence_class"))
     return g.select("offence_class", "month", "offences",
@@ -154,7 +156,7 @@ def burglary_rate_by_department(offence_lines: DataFrame) -> DataFrame:
 
 def offences_by_service_type(offence_lines: DataFrame) -> DataFrame:
     """Offences per year by kind of reporting service (first two characters)."""
-    rows = _counted(offence_lines)
+    rows = _counted(offence_lines, "service")
     per_service = rows.groupBy(F.substring("service", 1, 2).alias("service_type"), "year",
                                "service").agg(F.sum("count").alias("offences"))
     g = per_service.groupBy("service_type", (F.col("year") + 2000).cast("int").alias("year")).agg(
@@ -166,7 +168,7 @@ def offences_by_service_type(offence_lines: DataFrame) -> DataFrame:
 
 def offence_unpublished_share(offence_lines: DataFrame) -> DataFrame:
     """Share of lines withheld from publication per department and year."""
-    rows = load_offence_counts(offence_lines)
+    rows = load_offence_counts(offence_lines, "commune_code", "year", "published", "count")
     unpublished = (F.col("published") == "ndiff") | F.col("count").isNull()
     g = rows.groupBy(department().alias("dept_code"), "year").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -188,7 +190,7 @@ def offence_suspect_lines(offence_lines: DataFrame) -> DataFrame:
     ]
     arr = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name))
                                     for name, c in reasons]))
-    return (rows.select("source_file", "line_no", arr.alias("reasons"))
+    return (rows.select("source_file", "line_no", parsed(arr.alias("reasons")))
             .where(F.size("reasons") > 0))
 
 
@@ -198,7 +200,7 @@ def offence_trend_by_commune(offence_lines: DataFrame, min_total: int = 50) -> D
     With t centred on 2019 the slope is sum((t - 2019) * y_t) / 28, so one
     pass of sums per commune gives the fit; years without rows count as 0.
     """
-    rows = _counted(offence_lines)
+    rows = _counted(offence_lines, "commune_code")
     t = F.col("year") + 2000 - 2019
     g = rows.groupBy(commune().alias("commune_code")).agg(
         F.sum("count").cast("long").alias("total"),
@@ -215,7 +217,7 @@ def heavy_offence_communes(offence_lines: DataFrame, min_share: float = 1.0) ->
     The per-commune sums are exact (map-side combined); the grand total is a
     scalar subquery over them, so no row of the result is estimated.
     """
-    rows = load_offence_counts(offence_lines).where(F.col("count") > 0)
+    rows = load_offence_counts(offence_lines, "commune_code", "count").where(F.col("count") > 0)
     per = rows.groupBy(commune().alias("commune_code")).agg(F.sum("count").alias("n"))
     total = per.select(F.sum("n")).scalar()
     share = F.lit(100.0) * F.col("n") / total
@@ -232,7 +234,7 @@ def approx_communes_with_offences(offence_lines: DataFrame) -> DataFrame:
     registers collide on small groups and cannot promise a fixed relative
     error on every row.
     """
-    rows = _counted(offence_lines).where(F.col("count") > 0)
+    rows = _counted(offence_lines, "commune_code").where(F.col("count") > 0)
     return rows.groupBy(department().alias("dept_code"),
                         (F.col("year") + 2000).cast("int").alias("year")).agg(
         F.count_distinct(commune()).cast("double").alias("communes_est"))

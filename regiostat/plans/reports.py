@@ -31,7 +31,7 @@ from regiostat.functions.numbers import (
     truncated,
 )
 from regiostat.sources import layouts as L
-from regiostat.sources.lines import WIDTHS, data_lines, fld, fld_sql
+from regiostat.sources.lines import WIDTHS, data_lines, fld, fld_sql, parsed
 
 CAND_COLUMNS = [f"cand_{k}" for k in range(1, L.CANDIDATES + 1)]
 FACTOR_PANELS = (3, 5, 6, 7, 9, 10)
@@ -91,12 +91,12 @@ def top_offence_communes(offence_lines: DataFrame, year: int = 21, k: int = 100)
     Ties are broken by commune code, then year.  Sort and limit compile to
     a per-partition top-k followed by a merge of k rows per partition.
     """
-    rows = data_lines(offence_lines, 6)
-    kept = rows.where((truncated(fld(L.OFFENCE_YEAR)) == year)
-                      & (truncated(fld(L.OFFENCE_COUNT)) > 0))
-    sums = kept.groupBy(fld(L.OFFENCE_COMMUNE).alias("commune_code"),
-                        fld(L.OFFENCE_YEAR).alias("year")).agg(
-        F.sum(to_decimal(fld(L.OFFENCE_COUNT), "decimal(28,6)")).alias("total"))
+    rows = data_lines(offence_lines, 6).select(parsed(
+        fld(L.OFFENCE_COMMUNE).alias("commune_code"), fld(L.OFFENCE_YEAR).alias("year"),
+        fld(L.OFFENCE_COUNT).alias("count")))
+    kept = rows.where((truncated(F.col("year")) == year) & (truncated(F.col("count")) > 0))
+    sums = kept.groupBy("commune_code", "year").agg(
+        F.sum(to_decimal(F.col("count"), "decimal(28,6)")).alias("total"))
     return (sums.select("commune_code", "year", F.col("total").cast("double").alias("offences"))
             .orderBy(F.desc("offences"), "commune_code", "year")
             .limit(k))

@@ -107,6 +107,15 @@ def fld(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
+def parsed(*columns: Column) -> Column:
+    """Columns that are computed once per line, to be selected together.
+
+    A filter on a plain parsed column is pushed below the projection, where
+    its expressions split the line again.  Filters stay above a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def fld_sql(i: int) -> str:
     """SQL text of field `i` (from 0) of the `fields` array; NULL past the end."""
     return f"get(fields, {i})"

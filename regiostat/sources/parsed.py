@@ -14,22 +14,30 @@ from pyspark.sql import functions as F
 from regiostat.functions.numbers import (integer_sql, number_sql, to_integer, to_number,
                                          truncated)
 from regiostat.sources import layouts as L
-from regiostat.sources.lines import WIDTHS, data_lines, fld, fld_sql, prefix_key, split_fields
+from regiostat.sources.lines import (WIDTHS, data_lines, fld, fld_sql, parsed, prefix_key,
+                                     split_fields)
 
 
-def typed_station_lines(vote_lines: DataFrame) -> DataFrame:
-    """Distinct station lines with their typed columns, parsed once.
+def _distinct_lines(rows: DataFrame, text: Column, columns: list[Column]) -> DataFrame:
+    """The given columns of each distinct text, parsed once.
 
-    Each line is split and typed before the deduplication on its first 105
-    fields; the typed columns travel through the shuffle with the line, so
-    filters on them are evaluated after it rather than re-splitting lines
-    below it.  `line` is kept for callers that need other raw fields.
+    Two 64-bit hashes stand for the text, so that repeated lines are found by
+    hash aggregation and only the columns asked for are shuffled.  Filters on
+    the columns are applied before the shuffle.
+    """
+    digest = [F.xxhash64(text).alias("digest"), F.xxhash64(F.lit(1), text).alias("digest2")]
+    return rows.select(parsed(*digest, *columns)).distinct().drop("digest", "digest2")
+
+
+def station_rows(vote_lines: DataFrame, *names: str) -> DataFrame:
+    """The named columns of `station_columns`, one row per distinct station line.
+
+    Lines are the same when their first 105 fields are.
     """
     width = WIDTHS["vote_lines"]
-    rows = data_lines(vote_lines, width)
-    keyed = rows.select(prefix_key(width).alias("line"), "fields")
-    return (keyed.select("line", *station_columns())
-            .dropDuplicates(["line"]))
+    columns = station_columns()
+    return _distinct_lines(data_lines(vote_lines, width), prefix_key(width),
+                           [columns[name].alias(name) for name in names])
 
 
 def _int_array(positions: list[int]) -> Column:
@@ -40,21 +48,25 @@ def _num_array(positions: list[int]) -> Column:
     return F.expr("array(" + ", ".join(number_sql(fld_sql(p)) for p in positions) + ")")
 
 
-def station_columns() -> list[Column]:
+def station_columns() -> dict[str, Column]:
+    """Every column that can be read from the fields of a station line."""
     ks = range(1, L.CANDIDATES + 1)
-    return [
-        fld(L.VOTE_DEPT_CODE).alias("dept_code"),
-        fld(L.VOTE_DEPT_NAME).alias("dept_name"),
-        fld(L.VOTE_COMMUNE_CODE).alias("commune_code"),
-        fld(L.VOTE_STATION_CODE).alias("station_code"),
-        to_integer(fld_sql(L.VOTE_REGISTERED)).alias("registered"),
-        to_integer(fld_sql(L.VOTE_VOTERS)).alias("voters"),
-        to_integer(fld_sql(L.VOTE_BLANK)).alias("blank"),
-        to_integer(fld_sql(L.VOTE_INVALID)).alias("invalid"),
-        to_integer(fld_sql(L.VOTE_EXPRESSED)).alias("expressed"),
-        _int_array([L.candidate_votes(k) for k in ks]).alias("votes"),
-        _num_array([L.candidate_share_exp(k) for k in ks]).alias("share_exp"),
-    ]
+    return {
+        "dept_code": fld(L.VOTE_DEPT_CODE),
+        "dept_name": fld(L.VOTE_DEPT_NAME),
+        "constituency": fld(L.VOTE_CONSTITUENCY),
+        "commune_code": fld(L.VOTE_COMMUNE_CODE),
+        "commune_name": fld(L.VOTE_COMMUNE_NAME),
+        "station_code": fld(L.VOTE_STATION_CODE),
+        "registered": to_integer(fld_sql(L.VOTE_REGISTERED)),
+        "voters": to_integer(fld_sql(L.VOTE_VOTERS)),
+        "blank": to_integer(fld_sql(L.VOTE_BLANK)),
+        "invalid": to_integer(fld_sql(L.VOTE_INVALID)),
+        "expressed": to_integer(fld_sql(L.VOTE_EXPRESSED)),
+        "votes": _int_array([L.candidate_votes(k) for k in ks]),
+        "share_exp": _num_array([L.candidate_share_exp(k) for k in ks]),
+        "surnames": F.array(*[fld(L.candidate_surname(k)) for k in ks]),
+    }
 
 
 STATION_COLUMNS = ["dept_code", "dept_name", "commune_code", "station_code", "registered", "voters",
@@ -63,39 +75,36 @@ STATION_COLUMNS = ["dept_code", "dept_name", "commune_code", "station_code", "re
 
 def load_station_results(vote_lines: DataFrame) -> DataFrame:
     """Typed station table: one row per distinct full-width station line."""
-    return typed_station_lines(vote_lines).select(*STATION_COLUMNS)
+    return station_rows(vote_lines, *STATION_COLUMNS)
 
 
-def offence_columns() -> list[Column]:
-    return [
-        fld(L.OFFENCE_COMMUNE).alias("commune_code"),
-        truncated(fld_sql(L.OFFENCE_YEAR)).try_cast("int").alias("year"),
-        fld(L.OFFENCE_CLASS).alias("offence_class"),
-        fld(L.OFFENCE_UNIT).alias("unit"),
-        fld(L.OFFENCE_PUBLISHED).alias("published"),
-        to_integer(fld_sql(L.OFFENCE_COUNT)).alias("count"),
-        to_integer(fld_sql(L.OFFENCE_POPULATION)).alias("population"),
-        to_integer(fld_sql(L.OFFENCE_DWELLINGS)).alias("dwellings"),
-        to_integer(fld_sql(L.OFFENCE_MONTH)).alias("month"),
-        fld(L.OFFENCE_SERVICE).alias("service"),
-    ]
+def offence_columns() -> dict[str, Column]:
+    return {
+        "commune_code": fld(L.OFFENCE_COMMUNE),
+        "year": truncated(fld_sql(L.OFFENCE_YEAR)).try_cast("int"),
+        "offence_class": fld(L.OFFENCE_CLASS),
+        "unit": fld(L.OFFENCE_UNIT),
+        "published": fld(L.OFFENCE_PUBLISHED),
+        "count": to_integer(fld_sql(L.OFFENCE_COUNT)),
+        "population": to_integer(fld_sql(L.OFFENCE_POPULATION)),
+        "dwellings": to_integer(fld_sql(L.OFFENCE_DWELLINGS)),
+        "month": to_integer(fld_sql(L.OFFENCE_MONTH)),
+        "service": fld(L.OFFENCE_SERVICE),
+    }
 
 
 OFFENCE_COLUMNS = ["commune_code", "year", "offence_class", "unit", "published", "count",
                    "population", "dwellings", "month", "service"]
 
 
-def load_offence_counts(offence_lines: DataFrame) -> DataFrame:
+def load_offence_counts(offence_lines: DataFrame, *names: str) -> DataFrame:
     """Typed offence counts per commune, year, class, month and service.
 
-    One row per distinct full-width line.  Each line is split and typed once,
-    before the deduplication on the line text.  The typed columns travel
-    with the line through the deduplicating shuffle, so filters that callers
-    put on typed columns stay above it and read the typed values, instead of
-    being pushed below it where they would split every line a second time.
+    One row per distinct full-width line, with the named columns or all.
     """
-    rows = data_lines(offence_lines, WIDTHS["offence_lines"])
-    return rows.select("line", *offence_columns()).dropDuplicates(["line"]).select(*OFFENCE_COLUMNS)
+    columns = offence_columns()
+    return _distinct_lines(data_lines(offence_lines, WIDTHS["offence_lines"]), F.col("line"),
+                           [columns[name].alias(name) for name in names or OFFENCE_COLUMNS])
 
 
 def load_jobless_quarters(jobless_lines: DataFrame) -> DataFrame:

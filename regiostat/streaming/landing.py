@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from regiostat.sources.files import qualified_path
 from regiostat.sources.lines import WIDTHS, field_count, prefix_key, split_fields
-from regiostat.sources.parsed import station_columns
+from regiostat.sources.parsed import STATION_COLUMNS, station_columns
 from regiostat.streaming.feed import run_feed_job
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -66,12 +66,13 @@ def incremental_station_load(spark: SparkSession, landing_dir: str, work_dir: st
     lines = landed_lines(spark, landing_dir, "*", files_per_trigger)
     not_header = F.col("line") != F.col("header")
     n = field_count("line")
+    columns = station_columns()
 
     stations = (lines.where(not_header & (n >= width))
                 .select(prefix_key(width).alias("key"))
                 .dropDuplicates(["key"])
                 .select(split_fields("key").alias("fields"))
-                .select(*station_columns()))
+                .select(*[columns[name].alias(name) for name in STATION_COLUMNS]))
     run_feed_job(stations.writeStream.outputMode("append").format("parquet")
                  .option("path", stations_path), f"{work_dir}/checkpoint-stations")
 

@@ -10,9 +10,9 @@ from tests.helpers import duck_rows, first_difference, same_rows, spark_rows
 
 # Queries whose values are unrounded doubles are compared to 6 decimals.
 UNROUNDED = {
-    "unweighted_share_bias", "station_share_outliers", "offence_trend_by_commune", "unemployment_forecast_2022", "vote_unemployment_correlation", "vote_share_regression",
-    "unemployment_forecast_2022", "vote_unemployment_correlation", "vote_share_regression", "vote_share_regression", "vote_unemployment_correlation", "vote_share_regression",
-    "reporting_latency_by_department", "load_station_results", "offence_trend_by_commune", "unemployment_forecast_2022", "vote_unemployment_correlation", "vote_share_regression",
+    "load_station_results", "offence_trend_by_commune", "reporting_latency_by_department",
+    "station_share_outliers", "unemployment_forecast_2022", "unweighted_share_bias",
+    "vote_share_regression", "vote_unemployment_correlation",
 }
 
 NAMES = sorted(oracle_queries())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -51,3 +52,11 @@ def test_line_scans_read_only_line_columns(spark, sf001):
     plan = plan_of(jobs.election_factors(spark, sf001))
     assert "ReadSchema: struct<source_file:string,line_no:bigint,line:string>" in plan
     assert "EqualTo(line_no,1)" in plan
+
+
+@pytest.mark.parametrize("name", ["offence_rate_by_commune", "station_count_consistency", "offence_suspect_lines",
+                                  "official_share_by_department", "top_offence_communes"])
+def test_lines_are_split_once_and_never_sorted(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") == 1
+    assert not re.search(r"SortAggregate\(key=\[[^]]", plan)
