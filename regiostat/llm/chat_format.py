@@ -58,9 +58,10 @@ def _paths(messages: DataFrame) -> DataFrame:
     paths = links.join(answered, "id", "left_anti").select(
         F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"))
     for k in reversed(range(len(steps))):
-        further = (paths.join(steps[k], "id")
-                   .select("leaf", F.col("above").alias("id"), (F.col("up") + (1 << k)).alias("up")))
-        paths = paths.unionByName(further)
+        # One row becomes two here; a union with the join would read paths twice in each step.
+        both = F.array(F.struct("id", "up"), F.struct(F.col("above").alias("id"), (F.col("up") + (1 << k)).alias("up")))
+        paths = (paths.join(steps[k], "id", "left")
+                 .select("leaf", F.inline(F.filter(both, lambda message: message["id"].isNotNull()))))
     return paths
 
 
