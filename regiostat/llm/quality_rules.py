@@ -135,12 +135,11 @@ def measure(texts: DataFrame, weights: DataFrame) -> DataFrame:
 def apply_rules(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Measure every row of docs: its columns in the struct `row`, and those of `measure`.
 
-    trusted_ids holds the keys, each once, of texts known to be good. It is broadcast, so
-    its size must be bounded (see labels.label_sample).
+    trusted_ids holds the keys, each once, of texts known to be good. It may be of any size.
     """
     texts = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"),
                         F.coalesce(text, F.lit("")).alias("text"))
-    known = F.broadcast(trusted_ids.select(F.col(key).alias("key"), F.lit(True).alias("trusted")))
+    known = trusted_ids.select(F.col(key).alias("key"), F.lit(True).alias("trusted"))
     weights = log_ratio_weights(texts.select("key", "text").join(known, "key", "left"))
     return measure(texts.drop("key"), weights)
 

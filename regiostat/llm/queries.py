@@ -50,8 +50,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys of the labelled documents that are good, from a sample of bounded size."""
-    return labels.label_sample(read(spark, data_dir, "labels"), "quality").where("label = 1").select("doc_id")
+    """Keys of all labelled documents that are good, without the held-out fold."""
+    return labels.known_labels(read(spark, data_dir, "labels"), "quality").where("label = 1").select("doc_id")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

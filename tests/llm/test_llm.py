@@ -12,8 +12,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from regiostat.llm import (byte_bpe, chat_format, fingerprints, jaccard_join, line_dedup, packing, page_text,
-                           quality_model, quality_rules, sharding)
+from regiostat.llm import (byte_bpe, chat_format, fingerprints, jaccard_join, labels, line_dedup, packing, page_text,
+                           quality_model, quality_rules, queries, sharding)
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id long, text string, id string, size int, row string"
@@ -150,6 +150,13 @@ def test_quality_rules_measure_exactly(docs):
         assert row.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
 
 
+def test_every_good_label_outside_the_held_out_fold_is_trusted(spark, tmp_path):
+    made_up = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    made_up.write.parquet(str(tmp_path / "labels.parquet"))
+    good = made_up.where((F.col("quality") == 1) & ~labels.held_out(F.col("doc_id")))
+    assert queries.trusted_documents(spark, str(tmp_path)).count() == good.count() > labels.SAMPLE_ROWS
+
+
 def test_repeated_lines_stay_once(spark):
     words = prose(1, 40)
     line, edited = " ".join(words), " ".join([*words[:20], "edited", *words[21:]])
