@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regiostat.llm import byte_bpe, jaccard_join, line_dedup, packing, quality_model, quality_rules
 from regiostat.llm.queries import read, trusted_documents
+from regiostat.llm.row_numbers import numbered, shared_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,11 +38,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    # Numbers of rows, as doc_id may recur. They are the same whenever these files are read.
-    numbered = docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("number"))
-    grouped = jaccard_join.join_similar(numbered, key="number")
+    rows = numbered(docs)  # as doc_id may recur
+    grouped = jaccard_join.join_similar(rows.select("number", "row.text"), key="number")
     first = grouped.where("number = component_id").select("number")
-    return numbered.join(first, "number", "left_semi").select("row.*")
+    return rows.join(first, "number", "left_semi").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,10 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the table documents of a data folder."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = f"{shared.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"

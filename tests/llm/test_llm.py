@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from regiostat.llm import (byte_bpe, chat_format, fingerprints, jaccard_join, labels, line_dedup, packing, page_text,
                            quality_model, quality_rules, queries, sharding)
 
@@ -63,6 +64,19 @@ def test_similarity_join_finds_every_component(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(k, len(s), root(k)) for k, s in rows}
 
 
+def test_the_same_documents_stay_however_their_files_are_split(spark, tmp_path):
+    texts = [" ".join(prose(k // 2, 60)) for k in range(64)]  # every text twice
+    made_up = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    made_up.repartition(16, "doc_id").write.parquet(str(tmp_path / "documents"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(str(tmp_path / "documents")), "")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")  # as if there were more machines by now
+    try:
+        assert sorted(r.text for r in kept.collect()) == sorted(set(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_encoding_equals_the_library_and_decodes_back(spark, docs):
     vocabulary = byte_bpe.load_vocabulary(spark)
     known = tiktoken.Encoding("t", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(vocabulary.value),
