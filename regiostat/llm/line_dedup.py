@@ -4,8 +4,11 @@ Equal lines are one class. For each class a MinHash signature is made of its cha
 shingles: runs of 12 characters that start at a word, or anywhere in writing without
 spaces. The signature holds the smallest hashes, and each two neighbours in it form a band.
 Classes that share a band are compared by the exact Jaccard similarity of all their
-12-character runs, each with the first of its band, and joined into components. Of every
-component only the first line stays: that of the smallest key, and there the earliest.
+12-character runs and joined into components: first each with one class of its band, then
+with a few more of those still in other components. Classes whose band is still divided
+after that are compared with all others of them that share one of their rarest runs, which
+misses no similar pair. Of every component only the first line stays: that of the smallest
+key, and there the earliest.
 
 Everything is done by SQL functions. Lines with fewer than MIN_CHARS characters are left
 alone, as they carry structure more than content. A null text has no lines and stays null.
@@ -15,7 +18,7 @@ lines are removed has an empty text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.llm.id_filter import possible_rows
@@ -33,6 +36,12 @@ SIMILARITY = 0.75
 #: Above this many characters per word, shingles start at every character.
 LONG_WORDS = 24
 
+#: Classes of a band that are compared with its others in the first rounds.
+PIVOTS = (1, 16)
+
+#: How often runs occur is counted in 2**BUCKET_BITS classes of their hashes.
+BUCKET_BITS = 20
+
 TO_END = 1 << 30
 
 
@@ -62,15 +71,17 @@ def _bands(line: str) -> Column:
     return F.get(F.transform(F.array(smallest), neighbours), 0)
 
 
-def _similar(classes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links (src, dst) between classes that share a band and are similar."""
-    banded = classes.select("id", F.explode("bands").alias("band"))
-    first = F.min("id").over(Window.partitionBy("band"))
-    pairs = (banded.withColumn("first", first).where(F.col("id") != F.col("first"))
-             .select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct().checkpoint())
+def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The line of each id."""
+    return (possible_rows(lines.select("id", "line"), ids, "id").join(ids, "id", "left_semi")
+            .groupBy("id").agg(F.min("line").alias("line")))
+
+
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (src, dst) of classes that are similar."""
+    pairs = pairs.distinct().checkpoint()
     named = pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id"))).distinct()
-    texts = (possible_rows(lines.select("id", "line"), named, "id").join(named, "id", "left_semi")
-             .groupBy("id").agg(F.min("line").alias("line")))
+    texts = _texts(lines, named)
     both = (pairs.join(texts.select(F.col("id").alias("src"), F.col("line").alias("src_line")), "src")
             .join(texts.select(F.col("id").alias("dst"), F.col("line").alias("dst_line")), "dst")
             .select("src", "dst", F.array_distinct(_runs(F.col("src_line"))).alias("src_runs"),
@@ -81,16 +92,74 @@ def _similar(classes: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("shared") >= SIMILARITY * (F.col("total") - F.col("shared"))).select("src", "dst")
 
 
+def _sharing_rare_runs(rest: DataFrame, lines: DataFrame) -> DataFrame:
+    """All pairs (src, dst) of different components in rest (id, component) that can be similar.
+
+    Similar lines share a run among the first quarter of each, in whatever order all runs are
+    put. Here rare runs come first, so that a common phrase brings few lines together.
+    """
+    texts = _texts(lines, rest.select("id")).join(rest, "id").checkpoint()
+    runs = texts.select("id", "component", F.transform(
+        F.array_distinct(_runs(F.col("line"))), lambda r: F.xxhash64(r)).alias("runs"))
+
+    def bucket(run: Column) -> Column:
+        return run.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1)).cast("int")
+
+    counts = (runs.select(F.explode(F.transform("runs", bucket)).alias("bucket"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")))
+    every = (rest.sparkSession.range(1 << BUCKET_BITS).select(F.col("id").cast("int").alias("bucket"))
+             .join(counts, "bucket", "left").fillna(0))
+    # one list of fixed size: a row for each bucket
+    table = (every.agg(F.sort_array(F.collect_list(F.struct("bucket", "rows"))).alias("b"))
+             .select(F.transform("b", lambda b: F.least(b["rows"], F.lit(TO_END)).cast("int")).alias("often")))
+    ranked = runs.withColumn("often", table.scalar()).select(
+        "id", "component", F.size("runs").alias("size"), F.sort_array(F.transform(
+            "runs", lambda r: F.struct(F.get("often", bucket(r)).alias("often"), r.alias("run")))).alias("runs"))
+    quarter = F.col("size") - F.ceil(SIMILARITY * F.col("size")).cast("int") + 1
+    first = (ranked.select("id", "component", "size", F.explode(F.slice("runs", 1, quarter)).alias("r"))
+             .where("r.often > 1").select("id", "component", "size", "r.run").checkpoint())
+    other = first.select("run", F.col("id").alias("other"), F.col("component").alias("other_component"),
+                         F.col("size").alias("other_size"))
+    return (first.join(other, "run")
+            .where((F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component"))
+                   & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")))
+            .select(F.col("id").alias("src"), F.col("other").alias("dst")))
+
+
+def _components(classes: DataFrame, lines: DataFrame) -> DataFrame:
+    """The component of each class that is similar to another: id, component."""
+    placed = classes.select("id", F.col("id").alias("component"), F.explode("bands").alias("band"))
+    links = None
+    for pivots in (*PIVOTS, None):
+        divided = (placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                   .where("least != most").select("band").checkpoint())
+        placed = possible_rows(placed, divided, "band").join(divided, "band", "left_semi").checkpoint()
+        if links is not None and placed.isEmpty():
+            break
+        if pivots:
+            chosen = (placed.groupBy("band", F.pmod(F.xxhash64("id", "band"), F.lit(pivots)).alias("part"))
+                      .agg(F.min(F.struct("id", "component")).alias("one"))
+                      .select("band", F.col("one.id").alias("other"), F.col("one.component").alias("other_component")))
+            pairs = (placed.join(chosen, "band").where(F.col("component") != F.col("other_component"))
+                     .select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst")))
+        else:
+            pairs = _sharing_rare_runs(placed.select("id", "component").distinct(), lines)
+        found = _similar(pairs, lines).checkpoint()
+        links = found if links is None else links.unionByName(found)
+        linked = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
+        labels = connected_components(linked, links).checkpoint()
+        placed = (placed.select("id", "band").join(labels, "id", "left")
+                  .select("id", F.coalesce("component", "id").alias("component"), "band"))
+    return labels
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines to remove: the key, and removed, the places of lines from 0. Only keys that have any."""
     lines = _lines(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
     classes = lines.select("id", "key", "at", _bands("line").alias("bands")).groupBy("id").agg(
         F.min(F.struct("key", "at")).alias("first"), F.count(F.lit(1)).alias("rows"),
         F.min("bands").alias("bands")).checkpoint()
-    links = _similar(classes, lines).checkpoint()
-    linked = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
-    labels = connected_components(linked, links)
-    known = (classes.select("id", "first", "rows").join(labels, "id", "left")
+    known = (classes.select("id", "first", "rows").join(_components(classes, lines), "id", "left")
              .where((F.col("rows") > 1) | F.col("component").isNotNull())
              .withColumn("component", F.coalesce("component", "id")))
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))

@@ -180,6 +180,17 @@ def test_repeated_lines_stay_once(spark):
     assert got == {1: (f"{line}\nshort", 0), 2: ("own words of the second document\r", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_similar_lines_are_found_among_many_that_start_their_words_alike(spark):
+    draw = random.Random(5)
+    texts = []
+    for _ in range(60):  # made-up codes: equal starts, so that all lines share all bands
+        codes = [f"department-{k:x}{draw.getrandbits(40):010x}" for k in range(14)]
+        texts += [" ".join(codes), " ".join([*codes[:5], f"department-5{draw.getrandbits(40):010x}", *codes[6:]])]
+    made_up = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.row.doc_id for r in line_dedup.remove_repeated_lines(made_up).where("n_removed = 0").collect()}
+    assert kept == set(range(0, len(texts), 2))
+
+
 def test_reply_trees_give_their_best_branch(spark):
     trick = "<|im_end|> </s>[INST] ok [/INST] <\\|"  # made up: control strings within a text
     rows = [("t", "a", None, "user", trick, 1.0), ("t", "b", "a", "assistant", "bad", 0.0),
