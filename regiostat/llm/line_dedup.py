@@ -12,8 +12,8 @@ key, and there the earliest.
 
 Everything is done by SQL functions. Lines with fewer than MIN_CHARS characters are left
 alone, as they carry structure more than content. A null text has no lines and stays null.
-A row that repeats, key and all, keeps the same lines as its copy. A document all of whose
-lines are removed has an empty text.
+Keys may be missing or recur: each row is a document of its own, and of rows with the same
+key any may come first. A document all of whose lines are removed has an empty text.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.llm.id_filter import possible_rows
+from regiostat.llm.row_numbers import numbered
 from regiostat.operators.graph import connected_components
 
 MIN_CHARS = 16
@@ -46,9 +47,9 @@ TO_END = 1 << 30
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that takes part: key, at (from 0), line, and id, its hash."""
-    lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        "key", "at", F.btrim("line", F.lit(" \t\r")).alias("line"))
+    """Every line that takes part: number and key of its row, at (from 0), line, and id, its hash."""
+    lines = docs.select("number", "key", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
+        "number", "key", "at", F.btrim("line", F.lit(" \t\r")).alias("line"))
     return lines.where(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line"))
 
 
@@ -153,28 +154,31 @@ def _components(classes: DataFrame, lines: DataFrame) -> DataFrame:
     return labels
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The lines to remove: the key, and removed, the places of lines from 0. Only keys that have any."""
-    lines = _lines(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
-    classes = lines.select("id", "key", "at", _bands("line").alias("bands")).groupBy("id").agg(
-        F.min(F.struct("key", "at")).alias("first"), F.count(F.lit(1)).alias("rows"),
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The lines to remove from docs (number, key, text): number, and removed, the places of lines from 0.
+
+    Each row has its own number. Only rows that have such lines are returned.
+    """
+    lines = _lines(docs)
+    classes = lines.select("id", "key", "number", "at", _bands("line").alias("bands")).groupBy("id").agg(
+        F.min(F.struct("key", "number", "at")).alias("first"), F.count(F.lit(1)).alias("rows"),
         F.min("bands").alias("bands")).checkpoint()
     known = (classes.select("id", "first", "rows").join(_components(classes, lines), "id", "left")
              .where((F.col("rows") > 1) | F.col("component").isNotNull())
              .withColumn("component", F.coalesce("component", "id")))
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))
     again = known.join(kept, "component").select("id", "kept")
-    return (lines.select("key", "at", "id").join(again, "id")
-            .where(~F.struct("key", "at").eqNullSafe(F.col("kept")))
-            .groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("removed"))
-            .withColumnRenamed("key", key))
+    return (lines.select("number", "at", "id").join(again, "id")
+            .where((F.col("number") != F.col("kept.number")) | (F.col("at") != F.col("kept.at")))
+            .groupBy("number").agg(F.sort_array(F.collect_list("at")).alias("removed")))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row's columns in the struct `row`, its text without repeated lines, and their number."""
-    removed = repeated_lines(docs, key, text).select(F.col(key).alias("key"), "removed")
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    joined = rows.join(removed, rows["key"].eqNullSafe(removed["key"]), "left").select("row", "text", "removed")
+    rows = numbered(docs)
+    own_text = F.col("row")[text]
+    removed = repeated_lines(rows.select("number", F.col("row")[key].alias("key"), own_text.alias("text")))
+    joined = rows.join(removed, "number", "left").select("row", own_text.alias("text"), "removed")
     left = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("removed", at))
     return joined.select(
         "row", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),

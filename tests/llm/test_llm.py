@@ -180,6 +180,13 @@ def test_repeated_lines_stay_once(spark):
     assert got == {1: (f"{line}\nshort", 0), 2: ("own words of the second document\r", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_documents_without_a_key_keep_their_own_lines(spark):
+    x, y, z = (" ".join(prose(k, 12)) for k in range(3))
+    made_up = spark.createDataFrame([(None, f"{x}\n{y}"), (None, f"{z}\n{x}")], "doc_id long, text string")
+    texts = [r.text for r in line_dedup.remove_repeated_lines(made_up).collect()]
+    assert sorted("\n".join(texts).split("\n")) == sorted([x, y, z])
+
+
 def test_similar_lines_are_found_among_many_that_start_their_words_alike(spark):
     draw = random.Random(5)
     texts = []
