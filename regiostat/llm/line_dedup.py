@@ -10,8 +10,9 @@ after that are compared with all others of them that share one of their rarest r
 misses no similar pair. Of every component only the first line stays: that of the smallest
 key, and there the earliest.
 
-Everything is done by SQL functions. Lines with fewer than MIN_CHARS characters are left
-alone, as they carry structure more than content. A null text has no lines and stays null.
+Everything is done by SQL functions. Lines with fewer than MIN_CHARS characters only count as
+repeats of equal ones, and are left alone if they have no letter, as they carry structure more
+than content. A null text has no lines and stays null.
 Keys may be missing or recur: each row is a document of its own, and of rows with the same
 key any may come first. A document all of whose lines are removed has an empty text.
 """
@@ -25,6 +26,7 @@ from regiostat.llm.id_filter import possible_rows
 from regiostat.llm.row_numbers import numbered
 from regiostat.operators.graph import connected_components
 
+#: Shorter lines are not compared with similar ones.
 MIN_CHARS = 16
 SHINGLE = 12
 
@@ -50,7 +52,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every line that takes part: number and key of its row, at (from 0), line, and id, its hash."""
     lines = docs.select("number", "key", F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
         "number", "key", "at", F.btrim("line", F.lit(" \t\r")).alias("line"))
-    return lines.where(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line"))
+    return lines.where((F.length("line") >= MIN_CHARS) | F.regexp("line", F.lit(r"\p{L}"))).withColumn("id", F.xxhash64("line"))
 
 
 def _runs(line: Column) -> Column:
@@ -160,7 +162,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Each row has its own number. Only rows that have such lines are returned.
     """
     lines = _lines(docs)
-    classes = lines.select("id", "key", "number", "at", _bands("line").alias("bands")).groupBy("id").agg(
+    bands = F.when(F.length("line") >= MIN_CHARS, _bands("line"))
+    classes = lines.select("id", "key", "number", "at", bands.alias("bands")).groupBy("id").agg(
         F.min(F.struct("key", "number", "at")).alias("first"), F.count(F.lit(1)).alias("rows"),
         F.min("bands").alias("bands")).checkpoint()
     known = (classes.select("id", "first", "rows").join(_components(classes, lines), "id", "left")

@@ -187,6 +187,13 @@ def test_documents_without_a_key_keep_their_own_lines(spark):
     assert sorted("\n".join(texts).split("\n")) == sorted([x, y, z])
 
 
+def test_short_lines_stay_once_if_they_have_words(spark):
+    made_up = spark.createDataFrame([(1, "Read more\n---\n\n今天天气很好。"), (2, "今天天气很好。\n---\n\nRead more\nRead on")],
+                                    "doc_id long, text string")
+    got = {r.row.doc_id: r.text for r in line_dedup.remove_repeated_lines(made_up).collect()}
+    assert got == {1: "Read more\n---\n\n今天天气很好。", 2: "---\n\nRead on"}
+
+
 def test_similar_lines_are_found_among_many_that_start_their_words_alike(spark):
     draw = random.Random(5)
     texts = []
