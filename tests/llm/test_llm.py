@@ -231,6 +231,14 @@ def test_page_text_drops_the_template(spark):
     assert got == {k: f"Text {k} & bold second {k}" for k in range(30)} | {90: "", 91: "alone"}
 
 
+@pytest.mark.parametrize("tag", ["<div>", "<font>"])
+def test_pages_may_be_nested_deeply(tag):
+    pages = [f"<body><p>same</p>{tag * 3000}text {k}" for k in range(4)]
+    constant = page_text.template(pages)
+    assert constant == ["p.\nsame"]
+    assert [page_text.main_text(page, set(constant)) for page in pages] == [f"text {k}" for k in range(4)]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, docs):
     placed = sharding.assign_shards(docs, 4).collect()
     assert len(placed) == docs.count()
