@@ -134,7 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Broadca
     texts = docs.select("doc_id", "text").join(sample, "doc_id")
     order = texts.select("text", "label", F.xxhash64("doc_id", "text").alias("place"))
     learned = order.repartition(1).sortWithinPartitions("place", "text").mapInArrow(_train, "weights binary")
-    return docs.sparkSession.sparkContext.broadcast(bytes(learned.first()["weights"]))
+    row = learned.first()
+    weights = bytes(row["weights"]) if row else np.zeros((1 << FEATURE_BITS) + 1, np.float32).tobytes()
+    return docs.sparkSession.sparkContext.broadcast(weights)
 
 
 def score(text: Column, model: Broadcast) -> Column:

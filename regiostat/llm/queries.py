@@ -1,16 +1,19 @@
 """The operations of this package applied to the tables of a data folder.
 
 Every function takes (spark, data_dir). The folder holds documents (doc_id, text, lang,
-source, n_chars), labels (doc_id, quality, toxic) and pages (page_id, url, html), each a
-Parquet dataset named after its table.
+source, n_chars), labels (doc_id, quality, toxic), pages (page_id, url, html) and embeddings
+(vec_id, embedding, label), each a Parquet dataset named after its table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm import byte_bpe, jaccard_join, labels, line_dedup, packing, page_text, quality_model, quality_rules, sharding
+from regiostat.llm import (byte_bpe, jaccard_join, labels, line_dedup, packing, page_text, personal_data, quality_model,
+                           quality_rules, sharding, vector_codes)
 from regiostat.sources.catalog import table_path
 
 SHARDS = 40
@@ -84,3 +87,27 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the lines that an earlier one has, exactly or nearly."""
     clean = line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
     return clean.select("row.doc_id", F.size(F.split("row.text", "\n")).alias("n_lines"), "n_removed", "text")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every vector in four bytes; how far each is from its code, and a digest of the codebooks."""
+    coded = vector_codes.learn_codes(read(spark, data_dir, "embeddings"))
+    books = hashlib.sha256(",".join(map(str, coded.entries.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(coded.rows).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(books).alias("codebooks_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much its fixed forms find of each kind."""
+    docs = read(spark, data_dir, "documents")
+    found = docs.select("doc_id", personal_data.find(F.col("text"), personal_data.train(docs)).alias("found"))
+    base = F.filter("found", lambda s: s["base"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *(F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+                    for kind in personal_data.KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -146,6 +146,12 @@ def test_quality_model_learns_writing_habits(spark):
     assert all(0 <= r.s <= 1 for r in scored)
 
 
+def test_without_labels_every_score_is_one_half(docs):
+    for labelled in (docs.selectExpr("doc_id", "1 as quality").limit(0), docs.selectExpr("doc_id + 900 as doc_id", "1 as quality")):
+        model = quality_model.train(docs, labelled)
+        assert {r.s for r in docs.select(quality_model.score(F.col("text"), model).alias("s")).collect()} == {0.5}
+
+
 def test_quality_rules_measure_exactly(docs):
     repeated = docs.sparkSession.createDataFrame([(500, " ".join(prose(1, 9) * 5), "", 1, "")], DOCS)
     lines = docs.sparkSession.createDataFrame([(501, "a b\n\na b\nc # |", "", 1, "")], DOCS)
