@@ -8,7 +8,7 @@ labelled spans, and adds spans to those of the fixed forms.
 All four kinds hold a digit or an @. The network reads every such place of a text with
 MARGIN characters on both sides, in overlapping windows. A character's tag comes from the
 window in whose middle it lies most, and spans are read from the tags of the whole text. A
-span is only added if it passes the check of its kind and overlaps no span of the fixed forms.
+span is only added if it passes the check of its kind and cuts into no span of the fixed forms.
 
 Texts of any length take time in proportion to it. Null and empty texts have no spans, and
 repeated rows the same ones. Positions count code points.
@@ -133,6 +133,9 @@ CAUTION = 1.0
 SIGNS = 4 + 128
 FORBIDDEN = -1e4
 
+#: Characters that no span begins or ends with.
+AROUND = " \t\r\n.,;:!?'\"<>[]{}"
+
 
 def signs(text: str) -> np.ndarray:
     """The number by which the network knows each character."""
@@ -440,19 +443,35 @@ def found_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
     return out
 
 
+def _merged(spans: list[Span]) -> list[list[int]]:
+    """The stretches that spans cover, in order."""
+    found: list[list[int]] = []
+    for _, start, end in spans:
+        if found and start < found[-1][1]:
+            found[-1][1] = max(found[-1][1], end)
+        else:
+            found.append([start, end])
+    return found
+
+
 def all_spans(texts: list[str], model: Tagger) -> Iterator[list[tuple[str, int, int, bool]]]:
-    """The spans of each text by start, then kind, and whether each comes from the fixed forms."""
+    """The spans of each text by start, then kind, and whether each comes from the fixed forms.
+
+    A span of the network may reach beyond one of the fixed forms, but not cut into it.
+    """
     for text, found in zip(texts, found_spans(texts, model)):
-        base = base_spans(text)
-        taken, more = sorted((start, end) for _, start, end in base), []
-        k = reach = 0
+        base, more = base_spans(text), []
+        taken, k = _merged(base), 0
         for kind, start, end in found:
-            word = text[start:end]
-            start, end = start + len(word) - len(word.lstrip()), end - len(word) + len(word.rstrip())
-            while k < len(taken) and taken[k][0] < end:
-                reach = max(reach, taken[k][1])
+            start += len(text[start:end]) - len(text[start:end].lstrip(AROUND))
+            end -= len(text[start:end]) - len(text[start:end].rstrip(AROUND))
+            while k < len(taken) and taken[k][1] <= start:
                 k += 1
-            if reach <= start and passes_check(kind, text[start:end]):
+            cut, at = False, k
+            while at < len(taken) and taken[at][0] < end:
+                cut = cut or taken[at][0] < start or taken[at][1] > end or taken[at] == [start, end]
+                at += 1
+            if not cut and passes_check(kind, text[start:end]):
                 more.append((kind, start, end, False))
         yield sorted([*((*span, True) for span in base), *more], key=lambda s: (s[1], KINDS.index(s[0])))
 
