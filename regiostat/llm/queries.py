@@ -107,7 +107,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *(F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in personal_data.KINDS),
+        "doc_id", *map(counted, personal_data.KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
