@@ -4,73 +4,88 @@
 (see `regiostat.sources.catalog`).  Batch jobs return lazy DataFrames; the
 streaming wrappers and `publish_reports` first run their job (in a fresh
 folder under the session's `spark.checkpoint.dir`) and return the table it
-wrote.  Nothing is collected to the Spark driver.
+wrote.
+
+The loads and the five reports first record the lines that are too short for
+them, each with its file and line number: the newest version of
+`quarantine_folder(spark, table)` holds those of a line table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.plans import (audits, combined, election, estimates, feed, labour, offences,
+from regiostat.plans import (audits, combined, election, estimates, feed, labour, loads, offences,
                              publish, reports)
 from regiostat.sources import parsed
 from regiostat.sources.catalog import LINE_TABLES, lines, reports_feed, table_path
+from regiostat.sources.storage import shared_folder, work_folder
 from regiostat.streaming import feed as feed_jobs
 
 
+def quarantine_folder(spark: SparkSession, table: str) -> str:
+    """Where the short lines of a line table are recorded."""
+    return f"{shared_folder(spark)}/regiostat-quarantine/{table}"
+
+
+def recorded_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A line table, after its short lines were written to the quarantine."""
+    table = lines(spark, data_dir, name)
+    loads.record_bad_lines(spark, {name: table}, quarantine_folder(spark, name))
+    return table
+
+
 def vote_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean percent-of-expressed per candidate and department name."""
-    return reports.vote_share_by_department(lines(spark, data_dir, "vote_lines"))
+    return reports.vote_share_by_department(recorded_lines(spark, data_dir, "vote_lines"))
 
 
 def annual_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line, the raw 2021 quarters and their mean rounded to 2 decimals."""
-    return reports.annual_unemployment(lines(spark, data_dir, "jobless_lines"))
+    return reports.annual_unemployment(recorded_lines(spark, data_dir, "jobless_lines"))
 
 
 def top_offence_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k (commune, year) groups with the most positive counts in `year`."""
-    return reports.top_offence_communes(lines(spark, data_dir, "offence_lines"))
+    return reports.top_offence_communes(recorded_lines(spark, data_dir, "offence_lines"))
 
 
 def wages_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded wages joined to department names on the raw code (`7` is not `07`)."""
-    return reports.wages_by_department(lines(spark, data_dir, "wage_lines"),
-                                       lines(spark, data_dir, "dept_lines"))
+    return reports.wages_by_department(recorded_lines(spark, data_dir, "wage_lines"),
+                                       recorded_lines(spark, data_dir, "dept_lines"))
 
 
 def election_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six candidates' mean shares beside 2021 unemployment and 2018 wages."""
-    return reports.election_factors(lines(spark, data_dir, "vote_lines"),
-                                    lines(spark, data_dir, "jobless_lines"),
-                                    lines(spark, data_dir, "wage_lines"))
+    return reports.election_factors(recorded_lines(spark, data_dir, "vote_lines"),
+                                    recorded_lines(spark, data_dir, "jobless_lines"),
+                                    recorded_lines(spark, data_dir, "wage_lines"))
 
 
 def load_station_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed station table: one row per distinct full-width station line."""
-    return parsed.load_station_results(lines(spark, data_dir, "vote_lines"))
+    return parsed.load_station_results(recorded_lines(spark, data_dir, "vote_lines"))
 
 
 def load_offence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed offence counts per commune, year, class, month and service."""
-    return parsed.load_offence_counts(lines(spark, data_dir, "offence_lines"))
+    return parsed.load_offence_counts(recorded_lines(spark, data_dir, "offence_lines"))
 
 
 def load_jobless_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data line and quarter, 1982 Q1 to 2021 Q4 (160 per line)."""
-    return parsed.load_jobless_quarters(lines(spark, data_dir, "jobless_lines"))
+    return parsed.load_jobless_quarters(recorded_lines(spark, data_dir, "jobless_lines"))
 
 
 def load_hourly_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed wage table with a lookup-compatible `dept_code`."""
-    return parsed.load_hourly_wages(lines(spark, data_dir, "wage_lines"))
+    return parsed.load_hourly_wages(recorded_lines(spark, data_dir, "wage_lines"))
 
 
 def load_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department lookup with `names`, the distinct names carried by the code."""
-    return parsed.load_departments(lines(spark, data_dir, "dept_lines"))
+    return parsed.load_departments(recorded_lines(spark, data_dir, "dept_lines"))
 
 
 def official_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,14 +375,6 @@ def feed_progress_by_department(spark: SparkSession, data_dir: str) -> DataFrame
                                             lines(spark, data_dir, "vote_lines"))
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run, under the session's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return f"{base.rstrip('/')}/regiostat-runs/{name}-{uuid.uuid4().hex}"
-
-
 def _feed_path(data_dir: str) -> str:
     return table_path(data_dir, "station_reports")
 
@@ -401,6 +408,11 @@ def feed_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
                                         work_folder(spark, "feed_message_dedup"))
 
 
+def station_result_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each station's result with the time it was valid, from a fresh stream run."""
+    return feed_jobs.station_result_history(spark, _feed_path(data_dir), work_folder(spark, "station_result_history"))
+
+
 def approx_stations_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations with at least one message per department, from a fresh stream run."""
     return feed_jobs.approx_stations_reporting(spark, _feed_path(data_dir),
@@ -419,6 +431,11 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
                                    work_folder(spark, "publish_reports"))
 
 
+def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all typed tables and the quarantine of a delivery, and balance their lines."""
+    return loads.load_delivery(spark, _line_tables(spark, data_dir), work_folder(spark, "load_delivery"))
+
+
 def sql_over_tables(spark: SparkSession, data_dir: str, query: str = publish.EXAMPLE_QUERY) -> DataFrame:
     """Run SQL over the line tables and the typed tables derived from them."""
     tables = _line_tables(spark, data_dir)

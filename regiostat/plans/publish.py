@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from regiostat.plans import reports
 from regiostat.sources import parsed
 from regiostat.sources.sinks import read_text, same_rows, write_parquet, write_text
+from regiostat.sources.storage import publish
 
 REPORT_NAMES = ("vote_share_by_department", "annual_unemployment", "top_offence_communes",
                 "wages_by_department", "election_factors")
@@ -38,6 +39,10 @@ def _strings_as_text(df: DataFrame) -> DataFrame:
 def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each report as Parquet and as `;` text under `out_dir`, then verify both copies.
 
+    A report's two copies, `parquet` and `text`, are one version of the folder
+    with its name (`storage.newest` finds it) and become visible together.  If
+    a run stops midway, the earlier report stays.
+
     Returns one row per report: its name, the rows written and whether the
     text copy, read back with numbers reparsed, equals the Parquet copy.
     Empty strings and NULLs both appear as empty text fields, so strings are
@@ -45,11 +50,13 @@ def publish_reports(spark: SparkSession, tables: dict[str, DataFrame], out_dir:
     """
     rows = []
     for name, df in build_reports(tables).items():
-        pq, txt = f"{out_dir}/{name}.parquet", f"{out_dir}/{name}.txt"
-        write_parquet(df, pq)
-        written = spark.read.parquet(pq)
-        write_text(written, txt)
-        back = read_text(spark, txt, written.schema)
+        def write(folder: str) -> None:
+            write_parquet(df, f"{folder}/parquet")
+            write_text(spark.read.parquet(f"{folder}/parquet"), f"{folder}/text")
+
+        folder = publish(spark, f"{out_dir}/{name}", write)
+        written = spark.read.parquet(f"{folder}/parquet")
+        back = read_text(spark, f"{folder}/text", written.schema)
         check = same_rows(_strings_as_text(written), back)
         count = written.select(F.count(F.lit(1))).scalar()
         rows.append(check.select(F.lit(name).alias("report"), count.alias("rows"),

@@ -18,15 +18,18 @@ from regiostat.sources.lines import (WIDTHS, data_lines, fld, fld_sql, parsed, p
                                      split_fields)
 
 
-def _distinct_lines(rows: DataFrame, text: Column, columns: list[Column]) -> DataFrame:
-    """The given columns of each distinct text, parsed once.
+DIGESTS = ["digest", "digest2"]
+
+
+def distinct_lines(rows: DataFrame, text: Column, columns: list[Column]) -> DataFrame:
+    """The given columns of each distinct text, parsed once, with the text's DIGESTS.
 
     Two 64-bit hashes stand for the text, so that repeated lines are found by
     hash aggregation and only the columns asked for are shuffled.  Filters on
     the columns are applied before the shuffle.
     """
     digest = [F.xxhash64(text).alias("digest"), F.xxhash64(F.lit(1), text).alias("digest2")]
-    return rows.select(parsed(*digest, *columns)).distinct().drop("digest", "digest2")
+    return rows.select(parsed(*digest, *columns)).distinct()
 
 
 def station_rows(vote_lines: DataFrame, *names: str) -> DataFrame:
@@ -36,8 +39,8 @@ def station_rows(vote_lines: DataFrame, *names: str) -> DataFrame:
     """
     width = WIDTHS["vote_lines"]
     columns = station_columns()
-    return _distinct_lines(data_lines(vote_lines, width), prefix_key(width),
-                           [columns[name].alias(name) for name in names])
+    return distinct_lines(data_lines(vote_lines, width), prefix_key(width),
+                          [columns[name].alias(name) for name in names]).drop(*DIGESTS)
 
 
 def _int_array(positions: list[int]) -> Column:
@@ -103,8 +106,8 @@ def load_offence_counts(offence_lines: DataFrame, *names: str) -> DataFrame:
     One row per distinct full-width line, with the named columns or all.
     """
     columns = offence_columns()
-    return _distinct_lines(data_lines(offence_lines, WIDTHS["offence_lines"]), F.col("line"),
-                           [columns[name].alias(name) for name in names or OFFENCE_COLUMNS])
+    return distinct_lines(data_lines(offence_lines, WIDTHS["offence_lines"]), F.col("line"),
+                          [columns[name].alias(name) for name in names or OFFENCE_COLUMNS]).drop(*DIGESTS)
 
 
 def load_jobless_quarters(jobless_lines: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Writing reports: Parquet and semicolon-delimited text, written by the executors.
 
-Each write replaces the report's earlier output.  Spark's file commit
-protocol stages task output and moves it into place only when the whole job
-commits, so a failed run leaves no partly written report visible under the
-report's name (readers skip the staging folders that start with `_`).
+A folder that exists is never overwritten.  Reports that replace earlier ones
+are written through `regiostat.sources.storage.publish`.
 """
 
 from __future__ import annotations
@@ -18,14 +16,14 @@ TEXT_OPTIONS = {"sep": ";", "header": "true", "nullValue": "", "emptyValue": "",
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def write_text(df: DataFrame, path: str) -> None:
     """UTF-8 text with a header line, `;` between fields and NULL as an empty field."""
     out = df.select(*[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType)
                       else F.col(f.name) for f in df.schema.fields])
-    out.write.mode("overwrite").options(**TEXT_OPTIONS).csv(path)
+    out.write.options(**TEXT_OPTIONS).csv(path)
 
 
 def read_text(spark: SparkSession, path: str, like: T.StructType) -> DataFrame:

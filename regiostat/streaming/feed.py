@@ -8,13 +8,10 @@ a message:
 * quarantines (late and malformed messages) drop repeated `report_id`s with
   streaming deduplication and append to a Parquet file sink, whose commit
   log makes the output exactly-once;
-* per-station state (current message) is a streaming aggregation; every
-  trigger rewrites the station table and the department totals from it in
-  `foreachBatch`, which is idempotent for a replayed batch;
-* message deduplication keeps, per report content, the earliest delivery as
-  an aggregation in update mode; each trigger writes the changed reports to
-  a folder named after its batch id, and readers take the earliest per
-  report over all batches;
+* stations (current message), their history and the deduplicated feed are
+  tables into which each trigger merges its messages by key
+  (`sources.keyed`), so that the table itself is the state; a replayed batch
+  changes nothing, and readers always find a complete table;
 * windowed progress counts keep the messages that pass the lateness rule
   and publish each 15-minute window once no later message can change it.
 
@@ -26,10 +23,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from regiostat.sources.keyed import KeyedTable
+from regiostat.sources.storage import publish, read_newest
 from regiostat.streaming import rules
 
 
@@ -59,8 +58,9 @@ def run_feed_job(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _publish(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows as its version of a table; a repeated batch changes nothing."""
+    publish(df.sparkSession, path, lambda folder: df.write.parquet(folder), batch_id)
 
 
 # -- per-station state ---------------------------------------------------------------------------
@@ -75,38 +75,82 @@ def current_by_station(feed: DataFrame) -> DataFrame:
 
 
 STATION_TABLE_COLUMNS = rules.STATION + ["report_id", "received_at", "seq"] + rules.PAYLOAD
+STATION_SCHEMA = ", ".join(f"{c} {rules.FEED_TYPES[c]}" for c in STATION_TABLE_COLUMNS)
+TOTALS_SCHEMA = ("dept_code string, stations bigint, final_stations bigint, registered bigint, voters bigint, "
+                 "votes array<bigint>")
 
 
-def station_state_job(spark: SparkSession, feed_path: str, work_dir: str,
-                      files_per_trigger: int | None = None) -> tuple[str, str]:
-    """Keep the station table and department totals up to date from the feed.
+def station_table(spark: SparkSession, work_dir: str) -> KeyedTable:
+    """Each station's latest valid report."""
+    return KeyedTable(spark, f"{work_dir}/stations", rules.STATION, STATION_SCHEMA)
 
-    Returns the paths of the station table and of the totals table.
-    """
-    stations_path, totals_path = f"{work_dir}/stations", f"{work_dir}/department_totals"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch.select(*STATION_TABLE_COLUMNS), stations_path)
-        current = batch.sparkSession.read.parquet(stations_path)
-        _overwrite(current.groupBy("dept_code").agg(*rules.department_totals(current)), totals_path)
+def station_state_job(spark: SparkSession, feed_path: str, work_dir: str,
+                      files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Keep the station table and department totals up to date from the feed; both tables."""
+    stations, totals_path = station_table(spark, work_dir), f"{work_dir}/department_totals"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        stations.merge(batch.select(*STATION_TABLE_COLUMNS), batch_id, current_by_station)
+        current = stations.read()
+        totals = current.groupBy("dept_code").agg(*rules.department_totals(current))
+        _publish(totals, totals_path, batch_id)
 
-    stream = current_by_station(read_feed(spark, feed_path, files_per_trigger))
-    run_feed_job(stream.writeStream.outputMode("complete").foreachBatch(publish),
-                 f"{work_dir}/checkpoint-stations")
-    return stations_path, totals_path
+    stream = read_feed(spark, feed_path, files_per_trigger).where(rules.is_valid())
+    run_feed_job(stream.writeStream.foreachBatch(apply), f"{work_dir}/checkpoint-stations")
+    return stations.read(), read_newest(spark, totals_path, TOTALS_SCHEMA)
 
 
 def station_upsert(spark: SparkSession, feed_path: str, work_dir: str) -> DataFrame:
     """The station results table holding each station's latest valid report."""
-    stations_path, _ = station_state_job(spark, feed_path, work_dir)
-    return spark.read.parquet(stations_path).select(*STATION_TABLE_COLUMNS)
+    return station_state_job(spark, feed_path, work_dir)[0]
 
 
 def live_department_totals(spark: SparkSession, feed_path: str, work_dir: str) -> DataFrame:
     """Per-department totals over each station's current message."""
-    _, totals_path = station_state_job(spark, feed_path, work_dir)
-    return spark.read.parquet(totals_path).select(
-        "dept_code", "stations", "final_stations", "registered", "voters", "votes")
+    return station_state_job(spark, feed_path, work_dir)[1]
+
+
+# -- history -------------------------------------------------------------------------------------
+
+MESSAGE_COLUMNS = STATION_TABLE_COLUMNS
+HISTORY_SCHEMA = f"{STATION_SCHEMA}, version int, valid_to timestamp, opens boolean"
+HISTORY_COLUMNS = [*rules.STATION, "version", "valid_from", "valid_to", "report_id", "seq", *rules.PAYLOAD]
+
+
+def with_versions(messages: DataFrame) -> DataFrame:
+    """The messages that were their station's current one at some time, and the version each belongs to.
+
+    A message that arrived after a better one never counts, whatever else
+    arrives, and is dropped.  One that repeats the values before it opens no
+    version but stays, since a late message may yet come between the two.
+    """
+    own = F.struct("seq", "received_at", "report_id")
+    arrival = Window.partitionBy(*rules.STATION).orderBy("received_at")
+    ranked = messages.select(*MESSAGE_COLUMNS, F.max(own).over(arrival).alias("best"))  # equal times count as earlier
+    current = ranked.where(own == F.col("best")).select(*MESSAGE_COLUMNS, F.lag("report_id").over(arrival).alias("before"))
+    once = current.where(~F.col("before").eqNullSafe(F.col("report_id"))).drop("before")
+    values = F.struct(*rules.PAYLOAD)
+    opened = once.withColumn("opens", ~values.eqNullSafe(F.lag(values).over(arrival)))
+    later = arrival.rowsBetween(1, Window.unboundedFollowing)
+    return opened.select(
+        *MESSAGE_COLUMNS,
+        F.count_if("opens").over(arrival.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("version"),
+        F.min(F.when(F.col("opens"), F.col("received_at"))).over(later).alias("valid_to"), "opens")
+
+
+def station_result_history(spark: SparkSession, feed_path: str, work_dir: str,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Every version of each station's result, with the time span in which it was the current one."""
+    table = KeyedTable(spark, f"{work_dir}/history", rules.STATION, HISTORY_SCHEMA)
+    new = "cast(null as int) as version", "cast(null as timestamp) as valid_to", "cast(null as boolean) as opens"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.selectExpr(*MESSAGE_COLUMNS, *new), batch_id, with_versions)
+
+    stream = read_feed(spark, feed_path, files_per_trigger).where(rules.is_valid())
+    run_feed_job(stream.writeStream.foreachBatch(apply), f"{work_dir}/checkpoint-history")
+    return table.read().where("opens").withColumn("valid_from", F.col("received_at")).select(*HISTORY_COLUMNS)
 
 
 # -- quarantines ---------------------------------------------------------------------------------
@@ -161,18 +205,30 @@ def earliest_delivery(feed: DataFrame) -> DataFrame:
             .select("first.report_id", "first.received_at", *CONTENT))
 
 
-def feed_message_dedup(spark: SparkSession, feed_path: str, work_dir: str) -> DataFrame:
-    """The feed without repeated deliveries and unchanged re-sends."""
-    out = f"{work_dir}/deduplicated"
+def _with_digest(feed: DataFrame) -> DataFrame:
+    """Adds two hashes that stand for a message's content, nulls told apart from other values."""
+    values = {c: F.unix_micros(c) if rules.FEED_TYPES[c] == "timestamp" else F.col(c).cast("string") for c in CONTENT}
+    content = [F.struct(value.isNull(), value) for value in values.values()]
+    return feed.select(*FEED_COLUMNS, F.xxhash64(*content).alias("digest"), F.xxhash64(F.lit(1), *content).alias("digest2"))
+
+
+def _earliest_by_digest(feed: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(*FEED_COLUMNS), F.struct("received_at", "report_id")).alias("first")
+    return feed.groupBy("digest", "digest2").agg(first).select("first.*", "digest", "digest2")
+
+
+def feed_message_dedup(spark: SparkSession, feed_path: str, work_dir: str,
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """The feed without repeated deliveries and unchanged re-sends: a table that holds each report once."""
+    table = KeyedTable(spark, f"{work_dir}/deduplicated", ["digest", "digest2"],
+                       f"{rules.FEED_SCHEMA}, digest bigint, digest2 bigint")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, f"{out}/batch={batch_id}")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(_with_digest(batch), batch_id, _earliest_by_digest)
 
-    stream = earliest_delivery(read_feed(spark, feed_path))
-    run_feed_job(stream.writeStream.outputMode("update").foreachBatch(publish),
+    run_feed_job(read_feed(spark, feed_path, files_per_trigger).writeStream.foreachBatch(apply),
                  f"{work_dir}/checkpoint-dedup")
-    versions = spark.read.parquet(out).drop("batch")
-    return earliest_delivery(versions).select(*FEED_COLUMNS)
+    return table.read().select(*FEED_COLUMNS)
 
 
 # -- distinct stations ---------------------------------------------------------------------------
@@ -186,14 +242,14 @@ def approx_stations_reporting(spark: SparkSession, feed_path: str, work_dir: str
     """
     out = f"{work_dir}/stations_reporting"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, out)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _publish(batch, out, batch_id)
 
     stream = (read_feed(spark, feed_path).select(*rules.STATION).dropDuplicates(rules.STATION)
               .groupBy("dept_code").agg(F.count(F.lit(1)).cast("double").alias("stations_est")))
-    run_feed_job(stream.writeStream.outputMode("complete").foreachBatch(publish),
+    run_feed_job(stream.writeStream.outputMode("complete").foreachBatch(apply),
                  f"{work_dir}/checkpoint-stations-reporting")
-    return spark.read.parquet(out).select("dept_code", "stations_est")
+    return read_newest(spark, out, "dept_code string, stations_est double")
 
 
 # -- windows -------------------------------------------------------------------------------------
@@ -228,22 +284,22 @@ def reporting_progress_by_window(spark: SparkSession, feed_path: str, work_dir:
     kept_path, windows_path, horizon_path = (f"{work_dir}/{n}" for n in
                                              ("kept", "windows", "horizon"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        _overwrite(_window_rows(batch), f"{kept_path}/batch={batch_id}")
-        _overwrite(batch.agg(F.max("received_at").alias("horizon")), f"{horizon_path}/batch={batch_id}")
+        _publish(_window_rows(batch), kept_path, batch_id)
+        _publish(batch.agg(F.max("received_at").alias("horizon")), horizon_path, batch_id)
         horizons = session.read.parquet(horizon_path)
-        now = horizons.where(F.col("batch") <= batch_id).agg(F.max("horizon")).scalar()
-        before = horizons.where(F.col("batch") < batch_id).agg(F.max("horizon")).scalar()
+        now = horizons.where(F.col("version") <= batch_id).agg(F.max("horizon")).scalar()
+        before = horizons.where(F.col("version") < batch_id).agg(F.max("horizon")).scalar()
         # Windows that close with this batch: their end plus six hours has
         # just been passed by the feed.  Earlier batches published the rest.
         closes = F.col("window_end") + F.expr("INTERVAL 6 HOURS")
         closing = (closes < now) & (before.isNull() | (closes >= before))
-        kept = session.read.parquet(kept_path).where((F.col("batch") <= batch_id) & closing)
-        _overwrite(window_counts(kept), f"{windows_path}/batch={batch_id}")
+        kept = session.read.parquet(kept_path).where((F.col("version") <= batch_id) & closing)
+        _publish(window_counts(kept), windows_path, batch_id)
 
     run_feed_job(read_feed(spark, feed_path).dropDuplicates(["report_id"])
-                 .writeStream.outputMode("append").foreachBatch(publish),
+                 .writeStream.outputMode("append").foreachBatch(apply),
                  f"{work_dir}/checkpoint-windows")
     return window_counts(spark.read.parquet(kept_path)).select(
         "window_start", "messages", "final_messages", "stations")

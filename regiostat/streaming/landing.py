@@ -1,84 +1,64 @@
 """Loading result files into the station table as they land.
 
-The landing folder is read with the `binaryFile` file stream source, so each
-file is taken whole, exactly once, in the micro-batch that first lists it;
-the source's offset log remembers applied files across restarts.  Each file
-is split into numbered lines with built-in expressions.  All delivered files
-share one header, which is every file's line 1, so a line equal to its own
-file's line 1 is a header: this keeps the split stateless.
+The landing folder is read as a stream of text, so each file is taken exactly
+once, in the micro-batch that first lists it; the source's log remembers
+applied files across restarts.  Large files are shared among tasks.  Each
+batch is one new version (`sources.storage`) of two tables that grow by it:
 
-Two queries run over the same source, each with its own checkpoint:
+* stations: full-width lines whose first 105 fields no earlier batch had;
+* quarantine: non-header lines shorter than the layout, with file and line
+  number.
 
-* stations: full-width lines, deduplicated on the first 105 fields with
-  streaming `dropDuplicates` (state kept in the checkpoint), parsed and
-  appended to a Parquet table;
-* quarantine: non-header lines shorter than the layout, appended with the
-  file and line number.
-
-Both use the Parquet file sink, whose commit log makes a replayed batch
-overwrite nothing and a batch interrupted midway leave no rows behind.
+A version becomes visible by one rename.  A batch that is repeated after a stop
+finds its version and leaves it, so that no line is lost or doubled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from regiostat.sources.files import qualified_path
-from regiostat.sources.lines import WIDTHS, field_count, prefix_key, split_fields
-from regiostat.sources.parsed import STATION_COLUMNS, station_columns
+from regiostat.sources.files import numbered_lines, qualified_path, text_options, text_rows
+from regiostat.sources.lines import WIDTHS, data_lines, prefix_key, short_lines
+from regiostat.sources.parsed import DIGESTS, STATION_COLUMNS, distinct_lines, station_columns
+from regiostat.sources.storage import publish, versions, work_folder
 from regiostat.streaming.feed import run_feed_job
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def landed_lines(spark: SparkSession, landing_dir: str, pattern: str = "*",
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of (source_file, line_no, line, header) for files arriving in `landing_dir`."""
-    root = qualified_path(spark, landing_dir)
-    reader = (spark.readStream.schema(BINARY_FILE_SCHEMA).format("binaryFile")
-              .option("recursiveFileLookup", "true").option("pathGlobFilter", pattern))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(landing_dir)
-    body = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\n\\z", "")
-    parts = files.select(F.substring(F.col("path"), len(root) + 2, 1 << 30).alias("source_file"),
-                         F.split(body, "\n", -1).alias("raw"))
+QUARANTINE_SCHEMA = "table_name string, source_file string, line_no bigint, fields int, line string"
+STATION_SCHEMA = ("digest bigint, digest2 bigint, dept_code string, dept_name string, commune_code string, "
+                  "station_code string, registered int, voters int, blank int, invalid int, expressed int, "
+                  "votes array<int>, share_exp array<double>")
 
-    def strip(c):
-        return F.regexp_replace(c, "\r\\z", "")
 
-    return parts.select("source_file", strip(F.get(F.col("raw"), 0)).alias("header"),
-                        F.posexplode("raw").alias("pos", "text")).select(
-        "source_file", (F.col("pos") + 1).cast("long").alias("line_no"),
-        strip(F.col("text")).alias("line"), "header")
+def _all_versions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    found = versions(spark, path).values()
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
 def incremental_station_load(spark: SparkSession, landing_dir: str, work_dir: str,
-                             files_per_trigger: int | None = None) -> tuple[str, str]:
-    """Apply every file that has landed so far; return (station table, quarantine) paths.
+                             files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply every file that has landed so far; return the station table and the quarantine.
 
     Run it again after new files land or after a stop: it resumes from its
-    checkpoints and applies only files not yet applied.
+    checkpoint and applies only files not yet applied.
     """
-    width = WIDTHS["vote_lines"]
+    width, columns = WIDTHS["vote_lines"], station_columns()
     stations_path, quarantine_path = f"{work_dir}/stations", f"{work_dir}/quarantine"
-    lines = landed_lines(spark, landing_dir, "*", files_per_trigger)
-    not_header = F.col("line") != F.col("header")
-    n = field_count("line")
-    columns = station_columns()
-
-    stations = (lines.where(not_header & (n >= width))
-                .select(prefix_key(width).alias("key"))
-                .dropDuplicates(["key"])
-                .select(split_fields("key").alias("fields"))
-                .select(*[columns[name].alias(name) for name in STATION_COLUMNS]))
-    run_feed_job(stations.writeStream.outputMode("append").format("parquet")
-                 .option("path", stations_path), f"{work_dir}/checkpoint-stations")
+    root = qualified_path(spark, landing_dir)
 
-    quarantine = (lines.where(not_header & (n < width))
-                  .select(F.lit("vote_lines").alias("table_name"), "source_file", "line_no",
-                          n.alias("fields"), "line"))
-    run_feed_job(quarantine.writeStream.outputMode("append").format("parquet")
-                 .option("path", quarantine_path), f"{work_dir}/checkpoint-quarantine")
-    return stations_path, quarantine_path
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in versions(spark, stations_path) and batch_id in versions(spark, quarantine_path):
+            return
+        lines = numbered_lines(batch, root, work_folder(spark, "landed-lines"))
+        rows = distinct_lines(data_lines(lines, width), prefix_key(width), [columns[c].alias(c) for c in STATION_COLUMNS])
+        known = _all_versions(spark, stations_path, STATION_SCHEMA).select(*DIGESTS)
+        new = rows.join(known, DIGESTS, "left_anti")
+        publish(spark, stations_path, lambda folder: new.write.parquet(folder), batch_id)
+        bad = short_lines(lines, width, "vote_lines")
+        publish(spark, quarantine_path, lambda folder: bad.write.parquet(folder), batch_id)
+
+    source = spark.readStream.format("text").options(**text_options("*"))
+    if files_per_trigger:
+        source = source.option("maxFilesPerTrigger", files_per_trigger)
+    run_feed_job(text_rows(source.load(landing_dir)).writeStream.foreachBatch(apply), f"{work_dir}/checkpoint-landing")
+    return (_all_versions(spark, stations_path, STATION_SCHEMA).select(*STATION_COLUMNS),
+            _all_versions(spark, quarantine_path, QUARANTINE_SCHEMA))

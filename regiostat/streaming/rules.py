@@ -20,6 +20,7 @@ FEED_SCHEMA = (
     "commune_code string, station_code string, seq int, status string, registered int, "
     "voters int, blank int, invalid int, expressed int, votes array<int>, comment string"
 )
+FEED_TYPES = dict(column.split() for column in FEED_SCHEMA.split(", "))
 LATE_AFTER_SECONDS = 6 * 3600
 PAYLOAD = ["status", "registered", "voters", "blank", "invalid", "expressed", "votes"]
 
