@@ -19,6 +19,7 @@ from regiostat.plans import (audits, combined, election, estimates, feed, labour
                              publish, reports)
 from regiostat.sources import parsed
 from regiostat.sources.catalog import LINE_TABLES, lines, reports_feed, table_path
+from regiostat.sources.storage import publish as publish_table
 from regiostat.sources.storage import shared_folder, work_folder
 from regiostat.streaming import feed as feed_jobs
 
@@ -456,3 +457,27 @@ def constituency_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def offence_rate_by_department_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offences per thousand inhabitants per department and year, 2016-2022."""
     return offences.offence_rate_by_department_year(lines(spark, data_dir, "offence_lines"))
+
+
+def commune_vote_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much unemployment, wages and offences explain of each candidate's vote across communes."""
+    return combined.commune_vote_factors(*(lines(spark, data_dir, t) for t in (
+        "vote_lines", "offence_lines", "jobless_lines", "wage_lines", "dept_lines")))
+
+
+def commune_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the commune lookup: names, constituencies, and which sources know each commune."""
+    found = combined.commune_directory(lines(spark, data_dir, "vote_lines"), lines(spark, data_dir, "offence_lines"),
+                                       reports_feed(spark, data_dir))
+    return spark.read.parquet(publish_table(spark, work_folder(spark, "commune_directory"),
+                                            lambda folder: found.write.parquet(folder)))
+
+
+def turnout_outlier_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communes whose turnout lies far from that of their department's stations."""
+    return combined.turnout_outlier_communes(lines(spark, data_dir, "vote_lines"), lines(spark, data_dir, "offence_lines"))
+
+
+def election_night_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The projected national result for every hour of election night."""
+    return feed.election_night_projection(reports_feed(spark, data_dir), lines(spark, data_dir, "vote_lines"))

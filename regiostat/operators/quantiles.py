@@ -1,18 +1,26 @@
 """Exact grouped medians from counted values.
 
-Equal values of a group are counted before the shuffle and ranked as one row,
-so a group costs as many rows as it has different values, however many rows
-share them.  The middle ranks are found in the cumulated counts.
+Equal values of a group are counted before the shuffle.  Quantile sketches then
+give two values that enclose each group's median closely.  Only the values
+between them are ranked, after counting the rows below, so that a group of any
+size brings a small part of its values into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: The parts of a group below its two enclosing values, and the sketch's accuracy: ranks are right to 1/10000 of the rows.
+ENCLOSING = (0.499, 0.501)
+ACCURACY = 10_000
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group of `keys`: `n` (non-null values) and the exact `median` (a double).
 
@@ -20,11 +28,18 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Groups without a non-null value are left out.
     """
     keys = list(keys)
-    counts = (df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-              .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("rows")))
-    group = Window.partitionBy(*keys)
-    ranked = counts.select(*keys, "v", "rows", F.sum("rows").over(group).alias("n"),
-                           F.sum("rows").over(group.orderBy("v")).alias("upto"))
+    values = df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    bounds = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", list(ENCLOSING), ACCURACY).alias("near"))
+    named = bounds.select(*[F.col(k).alias(f"of_{k}") for k in keys], "n", "near")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys])
+    counts = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("rows")).join(named, same)
+    # all values below the first enclosing one are summed to one row
+    low = F.when(F.col("v") >= F.col("near")[0], F.col("v"))
+    inside = (counts.where(F.col("v") <= F.col("near")[1]).groupBy(*keys, "n", low.alias("v"))
+              .agg(F.sum("rows").alias("rows")))
+    upto = F.sum("rows").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("v")))
+    ranked = inside.select(*keys, "v", "rows", "n", upto.alias("upto"))
     # rows of rank floor((n + 1) / 2) and floor(n / 2) + 1
     middle = ranked.where((2 * F.col("upto") >= F.col("n")) & (2 * (F.col("upto") - F.col("rows")) <= F.col("n")))
     return middle.groupBy(*keys, "n").agg(F.avg("v").alias("median"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import ratio_half_up
-from regiostat.operators.stats import ols_two_regressors, pearson
+from regiostat.operators.reshape import panel_rows
+from regiostat.operators.stats import ols_two_regressors, pearson, weighted_least_squares
 from regiostat.plans import election, labour, offences
 from regiostat.sources.parsed import (load_departments, load_hourly_wages, load_offence_counts,
                                       station_rows)
@@ -155,3 +156,81 @@ def turnout_vs_unemployment_by_commune(vote_lines: DataFrame, jobless_lines: Dat
             .select("commune_code", "dept_code", "turnout", "dept_turnout",
                     F.round(F.col("turnout") - F.col("dept_turnout"), 2).alias("turnout_gap"),
                     "unemployment_2021"))
+
+
+FACTORS = ["unemployment", "wage", "offences"]
+
+
+def commune_vote_factors(vote_lines: DataFrame, offence_lines: DataFrame, jobless_lines: DataFrame,
+                         wage_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:
+    """How much unemployment, wages and offences explain of each candidate's share across communes.
+
+    A commune's share is fitted by its department's 2021 unemployment rate and mean hourly
+    wage and its own offences per thousand inhabitants in year 21; each commune weighs as much
+    as it has valid votes.  Communes without one of these values take no part.  r2 is the
+    explained part of the variance, r2_lost what of it is lost without the factor.
+    """
+    votes = station_rows(vote_lines, "dept_code", "commune_code", "expressed", "votes").groupBy(
+        "dept_code", "commune_code").agg(*election.vote_sums()).where(F.col("expressed") > 0)
+    rates = offences.offence_rate_by_commune(offence_lines).where(F.col("rate_per_1000").isNotNull()).select(
+        F.col("commune_code").alias("code"), (1000.0 * F.col("offences") / F.col("population")).alias("offences"))
+    unemployment = labour.department_rates_2021(jobless_lines, dept_lines).select(
+        F.col("code").alias("dept_code"), F.col("r21").cast("double").alias("unemployment"))
+    wages = (load_hourly_wages(wage_lines).where(F.col("wage_all").isNotNull())
+             .groupBy("dept_code").agg(F.max("wage_all").alias("wage")))
+    communes = (votes.withColumn("code", F.concat("dept_code", "commune_code")).join(rates, "code")
+                .join(unemployment, "dept_code").join(wages, "dept_code"))
+    rows = panel_rows(communes, ["expressed", *FACTORS], {
+        "share": lambda k: 100.0 * F.col(f"v{k}") / F.col("expressed")}, election.PANELS)
+    fit = weighted_least_squares(rows, "panel", "share", FACTORS, "expressed", min_rows=5)
+    every = vote_lines.sparkSession.range(1, 1 + len(election.PANELS)).select(
+        F.col("id").cast("int").alias("panel"), F.explode(F.array(*map(F.lit, FACTORS))).alias("factor"))
+    return every.join(fit, ["panel", "factor"], "left").select(
+        "panel", "factor", F.coalesce("n", F.lit(0)).alias("communes"), "coefficient",
+        F.round("r2", 4).alias("r2"), F.round("r2_lost", 4).alias("r2_lost"))
+
+
+def commune_directory(vote_lines: DataFrame, offence_lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per commune code that results, offences or the message feed know, with what they say of it.
+
+    Each source is first reduced to a row per commune; repeats change nothing.  Codes are
+    compared without surrounding spaces.
+    """
+    results = (station_rows(vote_lines, "dept_code", "commune_code", "commune_name", "constituency")
+               .groupBy(F.trim(F.concat("dept_code", "commune_code")).alias("commune_code"))
+               .agg(F.min("commune_name").alias("commune_name"), F.collect_set("constituency").alias("constituencies"))
+               .withColumn("source", F.lit("results")))
+    counted = (load_offence_counts(offence_lines, "commune_code", "population")
+               .groupBy(offences.commune().alias("commune_code")).agg(F.max("population").alias("population"))
+               .withColumn("source", F.lit("offences")))
+    heard = feed.select(offences.commune().alias("commune_code")).distinct().withColumn("source", F.lit("feed"))
+    every = (results.unionByName(counted, allowMissingColumns=True).unionByName(heard, allowMissingColumns=True)
+             .where(F.col("commune_code").isNotNull()))
+    found = every.groupBy("commune_code").agg(
+        F.min("commune_name").alias("commune_name"), F.max("constituencies").alias("constituencies"),
+        F.max("population").alias("population"),
+        *[F.bool_or(F.col("source") == source).alias(f"in_{source}") for source in ("results", "offences", "feed")])
+    return found.select(
+        "commune_code", offences.department().alias("dept_code"), "commune_name",
+        F.array_sort(F.coalesce("constituencies", F.array().cast("array<string>"))).alias("constituencies"),
+        "population", "in_results", "in_offences", "in_feed")
+
+
+def turnout_outlier_communes(vote_lines: DataFrame, offence_lines: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Communes whose turnout lies over `threshold` standard deviations from their department's stations.
+
+    Mean and deviation are those of the department's station turnouts, each station weighing
+    the same; the commune's 2021 offence rate stands beside them where there is one.
+    """
+    rows = station_rows(vote_lines, "dept_code", "commune_code", "station_code", "registered", "voters").where(
+        (F.col("registered") > 0) & F.col("voters").isNotNull())
+    own = 100.0 * F.col("voters") / F.col("registered")
+    departments = rows.groupBy("dept_code").agg(F.avg(own).alias("dept_mean"), F.stddev_pop(own).alias("dept_deviation"))
+    communes = rows.groupBy("dept_code", F.concat("dept_code", "commune_code").alias("commune_code")).agg(
+        (100.0 * F.sum("voters") / F.sum("registered")).alias("turnout"))
+    z = (F.col("turnout") - F.col("dept_mean")) / F.col("dept_deviation")
+    outliers = (communes.join(departments.where("dept_deviation > 0"), "dept_code").withColumn("z", z)
+                .where(F.abs("z") > threshold))
+    rates = offences.offence_rate_by_commune(offence_lines).select("commune_code", "rate_per_1000")
+    return outliers.join(rates, "commune_code", "left").select(
+        "dept_code", "commune_code", "turnout", "dept_mean", "dept_deviation", "z", "rate_per_1000")

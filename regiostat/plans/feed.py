@@ -6,7 +6,11 @@ copies and are removed first; message rules are in `streaming.rules`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.numbers import ratio_half_up
@@ -30,6 +34,60 @@ def messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["report_id"])
 
 
+def _changes_by_hour(feed: DataFrame) -> DataFrame:
+    """For each station and whole hour before which its current message changed: cur, and prev before that.
+
+    Messages are reduced to the best one per station and arrival hour first.
+    """
+    hourly = (feed.where(rules.is_valid())
+              .groupBy(*rules.STATION, (_utc_hour("received_at") + _hour()).alias("hour"))
+              .agg(F.max(rules.current_struct()).alias("best")))
+    order = Window.partitionBy(*rules.STATION).orderBy("hour")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cur = hourly.select(*rules.STATION, "hour", F.max("best").over(running).alias("cur"))
+    steps = cur.select("*", F.lag("cur").over(order).alias("prev"))
+    return steps.where(F.col("prev").isNull() | (F.col("cur") != F.col("prev")))
+
+
+def election_night_projection(feed: DataFrame, vote_lines: DataFrame) -> DataFrame:
+    """The national result as it could be projected before each whole hour of the night.
+
+    A station is counted once its current message is `final` or `correction`.  Each department's
+    counted votes are scaled up by its roll (the registered voters of the result files) over
+    the registered voters counted there, so that departments that report early do not weigh more.
+    `coverage` is the counted part of the whole roll, in percent.
+    """
+    def counted(side: str, value: Column) -> Column:
+        done = F.col(f"{side}.status").isin("final", "correction")
+        return F.when(done, F.coalesce(value, F.lit(0))).otherwise(0).cast("long")
+
+    def change(value: Callable[[str], Column]) -> Column:
+        return F.sum(counted("cur", value("cur")) - F.coalesce(counted("prev", value("prev")), F.lit(0)))
+
+    panels = range(1, 13)
+    deltas = _changes_by_hour(feed).groupBy("dept_code", "hour").agg(
+        change(lambda side: F.col(f"{side}.registered")).alias("registered"),
+        *[change(lambda side, k=k: F.get(F.col(f"{side}.votes"), k - 1)).alias(f"v{k}") for k in panels])
+    rolls = station_rows(vote_lines, "dept_code", "registered").groupBy("dept_code").agg(F.sum("registered").alias("roll"))
+    span = feed.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    lo, hi = span.select(_utc_hour("first")).scalar(), span.select(_utc_hour("last") + _hour()).scalar()
+    grid = rolls.where("roll > 0").select("dept_code", "roll", F.explode(F.sequence(lo, hi, _hour())).alias("hour"))
+    upto = Window.partitionBy("dept_code").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = grid.join(deltas, ["dept_code", "hour"], "left").select(
+        "hour", "roll", *[F.sum(c).over(upto).alias(c) for c in ("registered", *(f"v{k}" for k in panels))])
+    weight = F.col("roll") / F.col("registered")
+    hours = known.where("registered > 0").groupBy("hour").agg(
+        F.count(F.lit(1)).alias("departments"), F.sum("registered").alias("registered"),
+        *[F.sum(weight * F.col(f"v{k}")).alias(f"p{k}") for k in panels])
+    everyone = rolls.agg(F.sum("roll")).scalar()
+    total = reduce(add, [F.col(f"p{k}") for k in panels])
+    rows = hours.select("hour", "departments", total.alias("total"), (100.0 * F.col("registered") / everyone).alias("coverage"),
+                        F.posexplode(F.array(*[F.col(f"p{k}") for k in panels])).alias("at", "projected_votes"))
+    return rows.select("hour", (F.col("at") + 1).alias("panel"), "departments", "projected_votes",
+                       F.when(F.col("total") != 0, 100.0 * F.col("projected_votes") / F.col("total")).alias("projected_share"),
+                       "coverage")
+
+
 def national_leader_by_hour(feed: DataFrame) -> DataFrame:
     """For each whole hour h, the national totals over current messages received before h.
 
@@ -42,15 +100,7 @@ def national_leader_by_hour(feed: DataFrame) -> DataFrame:
     hour's totals without re-reading the feed per hour.  Repeated messages
     change neither a maximum nor the span of hours, so they are not removed.
     """
-    valid = feed.where(rules.is_valid())
-    hourly = (valid.groupBy(*rules.STATION,
-                            (_utc_hour("received_at") + _hour()).alias("hour"))
-              .agg(F.max(rules.current_struct()).alias("best")))
-    order = Window.partitionBy(*rules.STATION).orderBy("hour")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cur = hourly.select(*rules.STATION, "hour", F.max("best").over(running).alias("cur"))
-    steps = cur.select("*", F.lag("cur").over(order).alias("prev"))
-    changes = steps.where(F.col("prev").isNull() | (F.col("cur") != F.col("prev")))
+    changes = _changes_by_hour(feed)
 
     def vote(side: str, k: int):
         return F.coalesce(F.get(F.col(f"{side}.votes"), k), F.lit(0)).cast("long")
@@ -120,8 +170,8 @@ def feed_progress_by_department(feed: DataFrame, vote_lines: DataFrame) -> DataF
 def reporting_latency_by_department(feed: DataFrame) -> DataFrame:
     """Seconds from count to arrival of final reports, per department.
 
-    The median is exact and computed without holding a department's
-    latencies in one task (`operators.quantiles.exact_median`).
+    The median is exact; only latencies close to it are ranked in one task
+    (`operators.quantiles.exact_median`).
     """
     final = (messages(feed).where((F.col("status") == "final") & F.col("counted_at").isNotNull())
              .withColumn("latency", (F.unix_micros("received_at") - F.unix_micros("counted_at"))
