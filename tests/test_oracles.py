@@ -12,7 +12,7 @@ from tests.helpers import duck_rows, first_difference, same_rows, spark_rows
 UNROUNDED = {
     "load_station_results", "offence_trend_by_commune", "reporting_latency_by_department",
     "station_share_outliers", "unemployment_forecast_2022", "unweighted_share_bias",
-    "vote_share_regression", "vote_unemployment_correlation",
+    "vote_share_regression", "vote_unemployment_correlation", "turnout_outlier_communes", "election_night_projection",
 }
 
 NAMES = sorted(oracle_queries())

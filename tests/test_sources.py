@@ -11,6 +11,7 @@ from regiostat.plans import publish
 from regiostat.sources.catalog import LINE_TABLES, lines
 from regiostat.sources.files import read_text_lines, read_zipped_lines
 from regiostat.sources.lines import classify, short_lines
+from regiostat.sources.storage import newest
 
 # Made-up file content: a header, CRLF and LF endings, blank lines, a repeated header.
 CONTENT = "h0;h1;h2\n1;2;3\r\n\na;b\nh0;h1;h2\n4;5;6\n\n"
@@ -74,9 +75,9 @@ def test_publish_writes_and_verifies_reports(spark, sf001, tmp_path):
     assert {k: v[0] for k, v in first.items()} == expected
     again = {r.report: r.rows for r in publish.publish_reports(spark, tables, out).collect()}
     assert again == expected
-    back = spark.read.parquet(f"{out}/top_offence_communes.parquet")
+    back = spark.read.parquet(f"{newest(spark, f'{out}/top_offence_communes')}/parquet")
     assert back.count() == expected["top_offence_communes"]
-    header = spark.read.text(f"{out}/wages_by_department.txt").first().value
+    header = spark.read.text(f"{newest(spark, f'{out}/wages_by_department')}/text").first().value
     assert header.startswith("dept_name;wage_all;")
 
 
