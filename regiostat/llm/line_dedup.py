@@ -1,24 +1,26 @@
 """Removing lines that recur across a corpus, also where they were slightly changed.
 
-Equal lines are one class. For each class a MinHash signature is made of its character
-shingles: runs of 12 characters that start at a word, or anywhere in writing without
-spaces. The signature holds the smallest hashes, and each two neighbours in it form a band.
-Classes that share a band are compared by the exact Jaccard similarity of all their
-12-character runs and joined into components: first each with one class of its band, then
-with a few more of those still in other components. Classes whose band is still divided
-after that are compared with all others of them that share one of their rarest runs, which
-misses no similar pair. Of every component only the first line stays: that of the smallest
-key, and there the earliest.
+Equal lines are one class. A line counts as the set of its character shingles: the first
+SHINGLE characters from the start of each word, or from any character in writing without spaces.
+Each class gets a MinHash signature of its set, and every ROWS hashes in it form a band.
+Classes that share a band are compared by the exact Jaccard similarity of their sets and
+joined into components: first each with one class of its band, then with a few more of those
+still in other components. Classes whose band is still divided after that are compared with all
+others of them that share one of their rarest shingles, which misses no similar pair. Of every
+component only the first line stays: that of the smallest key, and there the earliest.
 
 Everything is done by SQL functions. Lines with fewer than MIN_CHARS characters only count as
 repeats of equal ones, and are left alone if they have no letter, as they carry structure more
 than content. A null text has no lines and stays null.
 Keys may be missing or recur: each row is a document of its own, and of rows with the same
-key any may come first. A document all of whose lines are removed has an empty text.
+key any may come first. A document all of whose lines are removed has an empty text. An empty table
+gives an empty result. Columns of any name may stand beside key and text.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,9 @@ from regiostat.operators.graph import connected_components
 MIN_CHARS = 16
 SHINGLE = 12
 
-#: Hashes in a signature. With 12, two lines of similarity 3/4 share a band in 99.8 % of cases.
-SIGNATURE = 12
+#: Bands of a signature, and hashes in each: lines of similarity 3/4 share a band in 99 % of cases, of 0.3 in 9 %.
+BANDS = 12
+ROWS = 4
 
 #: Least similarity of two lines that count as one.
 SIMILARITY = 0.75
@@ -42,7 +45,7 @@ LONG_WORDS = 24
 #: Classes of a band that are compared with its others in the first rounds.
 PIVOTS = (1, 16)
 
-#: How often runs occur is counted in 2**BUCKET_BITS classes of their hashes.
+#: How often shingles occur is counted in 2**BUCKET_BITS classes of their hashes.
 BUCKET_BITS = 20
 
 TO_END = 1 << 30
@@ -55,90 +58,88 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where((F.length("line") >= MIN_CHARS) | F.regexp("line", F.lit(r"\p{L}"))).withColumn("id", F.xxhash64("line"))
 
 
-def _runs(line: Column) -> Column:
-    """All runs of SHINGLE characters."""
-    return F.regexp_extract_all(line, F.lit(f"(?=(.{{{SHINGLE}}}))"), F.lit(1))
-
+def _shingles(lines: DataFrame) -> DataFrame:
+    """The id and one shingle of each line in a row."""
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    runs = F.regexp_extract_all("line", F.lit(f"(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    starts = F.when(F.length("line") > LONG_WORDS * (spaces + 1), runs).otherwise(F.split("line", " "))
+    words = lines.select("id", starts.alias("a")).select(
+        "id", F.explode(F.arrays_zip("a", F.slice("a", 2, TO_END).alias("b"), F.slice("a", 3, TO_END).alias("c"))).alias("w"))
+    return words.select("id", F.left(F.concat_ws(" ", "w.a", "w.b", "w.c"), F.lit(SHINGLE)).alias("shingle"))
 
-def _bands(line: str) -> Column:
-    """Hashes of neighbours in a line's signature."""
-    at_words = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f" (?=(.{{{SHINGLE}}}))"), F.lit(1))
-    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    runs = F.when(F.length(line) > LONG_WORDS * (spaces + 1), _runs(F.col(line))).otherwise(at_words)
-    smallest = F.slice(F.sort_array(F.array_distinct(F.transform(runs, lambda r: F.xxhash64(r)))), 1, SIGNATURE)
 
-    def neighbours(hashes: Column) -> Column:
-        pairs = F.zip_with(hashes, F.slice(hashes, 2, TO_END), lambda a, b: F.xxhash64(a, b))
-        return F.slice(pairs, 1, F.greatest(F.size(hashes) - 1, F.lit(1)))
+def _bands(lines: DataFrame) -> DataFrame:
+    """The bands of each class: id and bands.
 
-    return F.get(F.transform(F.array(smallest), neighbours), 0)
+    A signature's hashes are those of the shingles that come closest to a number of its own.
+    """
+    draw = random.Random(BANDS)
+    marks = [draw.randrange(-(1 << 31), 1 << 31) for _ in range(BANDS * ROWS)]
+    hashed = _shingles(lines.where(F.length("line") >= MIN_CHARS)).select("id", F.hash("shingle").alias("h"))
+    signed = hashed.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(marks)])
+    return signed.select("id", F.array(*[F.xxhash64(F.lit(k), *[f"m{k + i}" for i in range(ROWS)])
+                                         for k in range(0, BANDS * ROWS, ROWS)]).alias("bands"))
 
 
-def _texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """The line of each id."""
-    return (possible_rows(lines.select("id", "line"), ids, "id").join(ids, "id", "left_semi")
-            .groupBy("id").agg(F.min("line").alias("line")))
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (src, dst) of classes that are similar."""
+    both = (pairs.distinct().join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("one")), "src")
+            .join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("other")), "dst"))
+    most, least = F.greatest(F.size("one"), F.size("other")), F.least(F.size("one"), F.size("other"))
+    shared = F.size(F.array_intersect("one", "other"))
+    return both.where((least >= SIMILARITY * most) & (
+        shared >= SIMILARITY * (F.size("one") + F.size("other") - shared))).select("src", "dst")
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (src, dst) of classes that are similar."""
-    pairs = pairs.distinct().checkpoint()
-    named = pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id"))).distinct()
-    texts = _texts(lines, named)
-    both = (pairs.join(texts.select(F.col("id").alias("src"), F.col("line").alias("src_line")), "src")
-            .join(texts.select(F.col("id").alias("dst"), F.col("line").alias("dst_line")), "dst")
-            .select("src", "dst", F.array_distinct(_runs(F.col("src_line"))).alias("src_runs"),
-                    F.array_distinct(_runs(F.col("dst_line"))).alias("dst_runs")))
-    shared = F.size(F.array_intersect("src_runs", "dst_runs"))
-    total = F.size("src_runs") + F.size("dst_runs")
-    return both.select("src", "dst", shared.alias("shared"), total.alias("total")).where(
-        F.col("shared") >= SIMILARITY * (F.col("total") - F.col("shared"))).select("src", "dst")
-
-
-def _sharing_rare_runs(rest: DataFrame, lines: DataFrame) -> DataFrame:
+def _sharing_rare_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs (src, dst) of different components in rest (id, component) that can be similar.
 
-    Similar lines share a run among the first quarter of each, in whatever order all runs are
-    put. Here rare runs come first, so that a common phrase brings few lines together.
+    Similar lines share a shingle among the first quarter of each, in whatever order all shingles
+    are put. Here rare ones come first, so that a common phrase brings few lines together.
     """
-    texts = _texts(lines, rest.select("id")).join(rest, "id").checkpoint()
-    runs = texts.select("id", "component", F.transform(
-        F.array_distinct(_runs(F.col("line"))), lambda r: F.xxhash64(r)).alias("runs"))
+    own = sets.join(rest, "id").checkpoint()
 
-    def bucket(run: Column) -> Column:
-        return run.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1)).cast("int")
+    def bucket(shingle: Column) -> Column:
+        return shingle.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1)).cast("int")
 
-    counts = (runs.select(F.explode(F.transform("runs", bucket)).alias("bucket"))
+    counts = (own.select(F.explode(F.transform("shingles", bucket)).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")))
     every = (rest.sparkSession.range(1 << BUCKET_BITS).select(F.col("id").cast("int").alias("bucket"))
              .join(counts, "bucket", "left").fillna(0))
     # one list of fixed size: a row for each bucket
     table = (every.agg(F.sort_array(F.collect_list(F.struct("bucket", "rows"))).alias("b"))
              .select(F.transform("b", lambda b: F.least(b["rows"], F.lit(TO_END)).cast("int")).alias("often")))
-    ranked = runs.withColumn("often", table.scalar()).select(
-        "id", "component", F.size("runs").alias("size"), F.sort_array(F.transform(
-            "runs", lambda r: F.struct(F.get("often", bucket(r)).alias("often"), r.alias("run")))).alias("runs"))
+    ranked = own.withColumn("often", table.scalar()).select(
+        "id", "component", F.size("shingles").alias("size"), F.sort_array(F.transform(
+            "shingles", lambda r: F.struct(F.get("often", bucket(r)).alias("often"), r.alias("shingle")))).alias("shingles"))
     quarter = F.col("size") - F.ceil(SIMILARITY * F.col("size")).cast("int") + 1
-    first = (ranked.select("id", "component", "size", F.explode(F.slice("runs", 1, quarter)).alias("r"))
-             .where("r.often > 1").select("id", "component", "size", "r.run").checkpoint())
-    other = first.select("run", F.col("id").alias("other"), F.col("component").alias("other_component"),
+    first = (ranked.select("id", "component", "size", F.explode(F.slice("shingles", 1, quarter)).alias("r"))
+             .where("r.often > 1").select("id", "component", "size", "r.shingle").checkpoint())
+    other = first.select("shingle", F.col("id").alias("other"), F.col("component").alias("other_component"),
                          F.col("size").alias("other_size"))
-    return (first.join(other, "run")
+    return (first.join(other, "shingle")
             .where((F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component"))
                    & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")))
             .select(F.col("id").alias("src"), F.col("other").alias("dst")))
 
 
-def _components(classes: DataFrame, lines: DataFrame) -> DataFrame:
+def _components(lines: DataFrame) -> DataFrame:
     """The component of each class that is similar to another: id, component."""
-    placed = classes.select("id", F.col("id").alias("component"), F.explode("bands").alias("band"))
+    bands = _bands(lines).select("id", F.explode("bands").alias("band")).checkpoint()
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band").checkpoint()
+    placed = (possible_rows(bands, shared, "band").join(shared, "band", "left_semi")
+              .withColumn("component", F.col("id")).checkpoint())
+    ids = placed.select("id").distinct().checkpoint()
+    own = possible_rows(lines.select("id", "line"), ids, "id").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    sets = _shingles(own).groupBy("id").agg(F.collect_set(F.xxhash64("shingle")).alias("shingles")).checkpoint()
     links = None
     for pivots in (*PIVOTS, None):
-        divided = (placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                   .where("least != most").select("band").checkpoint())
-        placed = possible_rows(placed, divided, "band").join(divided, "band", "left_semi").checkpoint()
-        if links is not None and placed.isEmpty():
-            break
+        if links is not None:
+            divided = (placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                       .where("least != most").select("band"))
+            placed = placed.join(divided, "band", "left_semi").checkpoint()
+            if placed.isEmpty():
+                break
         if pivots:
             chosen = (placed.groupBy("band", F.pmod(F.xxhash64("id", "band"), F.lit(pivots)).alias("part"))
                       .agg(F.min(F.struct("id", "component")).alias("one"))
@@ -146,8 +147,8 @@ def _components(classes: DataFrame, lines: DataFrame) -> DataFrame:
             pairs = (placed.join(chosen, "band").where(F.col("component") != F.col("other_component"))
                      .select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst")))
         else:
-            pairs = _sharing_rare_runs(placed.select("id", "component").distinct(), lines)
-        found = _similar(pairs, lines).checkpoint()
+            pairs = _sharing_rare_shingles(placed.select("id", "component").distinct(), sets)
+        found = _similar(pairs, sets).checkpoint()
         links = found if links is None else links.unionByName(found)
         linked = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
         labels = connected_components(linked, links).checkpoint()
@@ -162,16 +163,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Each row has its own number. Only rows that have such lines are returned.
     """
     lines = _lines(docs)
-    bands = F.when(F.length("line") >= MIN_CHARS, _bands("line"))
-    classes = lines.select("id", "key", "number", "at", bands.alias("bands")).groupBy("id").agg(
-        F.min(F.struct("key", "number", "at")).alias("first"), F.count(F.lit(1)).alias("rows"),
-        F.min("bands").alias("bands")).checkpoint()
-    known = (classes.select("id", "first", "rows").join(_components(classes, lines), "id", "left")
+    places = lines.select("id", "key", "number", "at").checkpoint()
+    classes = places.groupBy("id").agg(F.min(F.struct("key", "number", "at")).alias("first"), F.count(F.lit(1)).alias("rows"))
+    known = (classes.join(_components(lines), "id", "left")
              .where((F.col("rows") > 1) | F.col("component").isNotNull())
-             .withColumn("component", F.coalesce("component", "id")))
+             .withColumn("component", F.coalesce("component", "id")).checkpoint())
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))
     again = known.join(kept, "component").select("id", "kept")
-    return (lines.select("number", "at", "id").join(again, "id")
+    return (places.join(again, "id")
             .where((F.col("number") != F.col("kept.number")) | (F.col("at") != F.col("kept.at")))
             .groupBy("number").agg(F.sort_array(F.collect_list("at")).alias("removed")))
 
