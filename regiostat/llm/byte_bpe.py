@@ -30,8 +30,8 @@ from pyspark.sql.functions import arrow_udf
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries that the tables of pieces and neighbours, and that of states, keep before they start anew.
-TABLE_SIZE = 1 << 19
-STATES = 1 << 18
+TABLE_SIZE = 1 << 18
+STATES = 1 << 17
 
 #: Characters of a text, and ids of a document, that are handled at once.
 CHARS_AT_ONCE = 1 << 20
@@ -104,6 +104,10 @@ class Merges:
         return known
 
 
+#: For each way after a step, the way it continues and the token that it ends.
+Moves = tuple[tuple[int, bytes | None], ...]
+
+
 class Transducer:
     """Bytes in, packed token ids out. States are made when a text first reaches them.
 
@@ -121,9 +125,10 @@ class Transducer:
     def _reset(self) -> None:
         self.numbers = {self.START: 0}
         self.states = [self.START]
-        self.steps: list[dict[int, tuple[int, list[tuple[int, bytes | None]]]]] = [{}]
+        self.steps: list[dict[int, tuple[int, Moves]]] = [{}]
+        self.moves: dict[Moves, Moves] = {}  # equal ones are kept once
 
-    def _step(self, number: int, byte: int) -> tuple[int, list[tuple[int, bytes | None]]]:
+    def _step(self, number: int, byte: int) -> tuple[int, Moves]:
         merges, after, moves, whole, one = self.merges, [], [], False, bytes([byte])
         for way, (last, begun) in enumerate(self.states[number]):
             begun += one
@@ -142,8 +147,9 @@ class Transducer:
             following = self.numbers[state] = len(self.states)
             self.states.append(state)
             self.steps.append({})
-        self.steps[number][byte] = following, moves
-        return following, moves
+        shared = tuple(moves)
+        step = self.steps[number][byte] = following, self.moves.setdefault(shared, shared)
+        return step
 
     def encode(self, piece: bytes) -> bytes:
         if len(self.states) >= STATES:
@@ -174,9 +180,6 @@ class Encoder(dict):
     def __init__(self, rank_file: bytes) -> None:
         super().__init__()
         self.ranks = read_ranks(rank_file)
-        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
         self.transducer = Transducer(Merges(self.ranks))
         self.pattern = regex.compile(PATTERN)
 
@@ -194,6 +197,16 @@ class Encoder(dict):
         """The text's packed ids."""
         return b"".join([ids for part in _parts(text) for ids in map(self.__getitem__, self.pattern.findall(part))])
 
+
+class Decoder:
+    """The bytes of every token, by id."""
+
+    def __init__(self, rank_file: bytes) -> None:
+        ranks = read_ranks(rank_file)
+        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
+
     def decode(self, ids: bytes) -> Iterator[str]:
         """The text of packed ids, bit by bit.
 
@@ -226,6 +239,12 @@ def encoder(rank_file: bytes) -> Encoder:
     return Encoder(rank_file)
 
 
+@lru_cache(maxsize=2)
+def decoder(rank_file: bytes) -> Decoder:
+    """The decoder of a rank file's content."""
+    return Decoder(rank_file)
+
+
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The content of a vocabulary file on the driver's machine, for all executors.
 
@@ -253,7 +272,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
 
     @arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = encoder(vocabulary.value)
+        own = decoder(vocabulary.value)
         for batch in batches:
             yield pa.array(("".join(own.decode(i.as_py() or b"")) for i in batch), pa.string())
 

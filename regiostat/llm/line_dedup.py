@@ -1,7 +1,8 @@
 """Removing lines that recur across a corpus, also where they were slightly changed.
 
-Equal lines are one class. A line counts as the set of its character shingles: the first
-SHINGLE characters from the start of each word, or from any character in writing without spaces.
+Equal lines are one class. A line counts as the set of its character shingles: SHINGLE
+characters from the start of each word, or more if the word is longer; in writing without spaces,
+SHINGLE characters from any place.
 Each class gets a MinHash signature of its set, and every ROWS hashes in it form a band.
 Classes that share a band are compared by the exact Jaccard similarity of their sets and
 joined into components: first each with one class of its band, then with a few more of those
@@ -32,8 +33,8 @@ from regiostat.operators.graph import connected_components
 MIN_CHARS = 16
 SHINGLE = 12
 
-#: Bands of a signature, and hashes in each: lines of similarity 3/4 share a band in 99 % of cases, of 0.3 in 9 %.
-BANDS = 12
+#: Bands of a signature, and hashes in each: lines of similarity 3/4 share a band in 98 % of cases, of 0.3 in 8 %.
+BANDS = 10
 ROWS = 4
 
 #: Least similarity of two lines that count as one.
@@ -65,7 +66,8 @@ def _shingles(lines: DataFrame) -> DataFrame:
     starts = F.when(F.length("line") > LONG_WORDS * (spaces + 1), runs).otherwise(F.split("line", " "))
     words = lines.select("id", starts.alias("a")).select(
         "id", F.explode(F.arrays_zip("a", F.slice("a", 2, TO_END).alias("b"), F.slice("a", 3, TO_END).alias("c"))).alias("w"))
-    return words.select("id", F.left(F.concat_ws(" ", "w.a", "w.b", "w.c"), F.lit(SHINGLE)).alias("shingle"))
+    size = F.greatest(F.length("w.a"), F.lit(SHINGLE))
+    return words.select("id", F.left(F.concat_ws(" ", "w.a", "w.b", "w.c"), size).alias("shingle"))
 
 
 def _bands(lines: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def _sharing_rare_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _components(lines: DataFrame) -> DataFrame:
     """The component of each class that is similar to another: id, component."""
-    bands = _bands(lines).select("id", F.explode("bands").alias("band")).checkpoint()
+    bands = _bands(lines).checkpoint().select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band").checkpoint()
     placed = (possible_rows(bands, shared, "band").join(shared, "band", "left_semi")
               .withColumn("component", F.col("id")).checkpoint())

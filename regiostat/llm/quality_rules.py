@@ -1,7 +1,7 @@
 """Rule-based text quality: repetition rules, then a likelihood ratio against trusted text.
 
-Every text is measured in place with SQL functions, so nothing but the n-gram
-counts is shuffled. A text that passes the repetition rules is judged by how
+Every text is measured in place with SQL functions, so nothing but n-gram counts
+and trusted texts is shuffled. A text that passes the repetition rules is judged by how
 much likelier its words and word pairs are under trusted text than under the
 whole corpus: both are multinomials over hashed n-grams, and the mean
 log-ratio per n-gram is compared with a fixed threshold.
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiostat.llm.id_filter import possible_rows
+
 SEPARATORS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
@@ -58,16 +60,19 @@ def _with_ngrams(texts: DataFrame) -> DataFrame:
             .withColumn("pairs", _pairs("hashes", 1)))
 
 
-def log_ratio_weights(texts: DataFrame) -> DataFrame:
-    """One row with the weight of every n-gram bucket, from texts (text, trusted boolean).
+def _bucket_counts(texts: DataFrame, name: str) -> DataFrame:
+    """How often each n-gram bucket occurs in the column text."""
+    grams = _with_ngrams(texts.select("text")).select(F.explode(_buckets(F.concat("hashes", "pairs"))).alias("bucket"))
+    return grams.groupBy("bucket").agg(F.count(F.lit(1)).alias(name))
+
+
+def log_ratio_weights(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """One row with the weight of every n-gram bucket, from all texts and those that are trusted (text).
 
     The weight is the logarithm of how often trusted texts have the bucket, over how often
     they would if they were like all texts, with PRIOR_COUNT added to both.
     """
-    grams = _with_ngrams(texts).select(
-        "trusted", F.explode(_buckets(F.concat("hashes", "pairs"))).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("everywhere"), F.count_if("trusted").alias("in_trusted"))
+    counts = _bucket_counts(texts, "everywhere").join(_bucket_counts(trusted, "in_trusted"), "bucket", "left")
     size = 1 << BUCKET_BITS
     every = (texts.sparkSession.range(size).select(F.col("id").cast("int").alias("bucket"))
              .join(counts, "bucket", "left").fillna(0))
@@ -139,8 +144,10 @@ def apply_rules(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", te
     """
     texts = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"),
                         F.coalesce(text, F.lit("")).alias("text"))
-    known = trusted_ids.select(F.col(key).alias("key"), F.lit(True).alias("trusted"))
-    weights = log_ratio_weights(texts.select("key", "text").join(known, "key", "left"))
+    known = trusted_ids.select(F.col(key).alias("key"))
+    # Keys grow with the corpus, so the join is planned for many of them at every size. Few other texts reach it.
+    likely = possible_rows(texts.select("key", "text"), known, "key")
+    weights = log_ratio_weights(texts, likely.join(known.hint("merge"), "key", "left_semi"))
     return measure(texts.drop("key"), weights)
 
 

@@ -272,3 +272,24 @@ def test_empty_tables_give_empty_results(spark):
     assert line_dedup.remove_repeated_lines(none).count() == 0
     assert sharding.assign_shards(none, 4).count() == 0
     assert page_text.extract(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
+def test_most_similar_lines_are_found(spark):
+    draw, texts = random.Random(12), []
+    for _ in range(400):  # made-up lines, each with a copy in which a few words differ
+        words = [f"{w}{draw.randrange(90)}" for w in draw.choices(WORDS, k=draw.randint(14, 60))]
+        copy = list(words)
+        for at in draw.sample(range(len(words)), max(1, len(words) // 25)):
+            copy[at] = "edited"
+        texts += [" ".join(words), " ".join(copy)]
+
+    def shingles(line):
+        words = line.split(" ")
+        return {" ".join(words[i : i + 3])[: max(len(w), line_dedup.SHINGLE)] for i, w in enumerate(words)}
+
+    sets = [shingles(t) for t in texts]
+    similar = {k for k in range(1, len(texts), 2)
+               if len(sets[k] & sets[k - 1]) >= line_dedup.SIMILARITY * len(sets[k] | sets[k - 1])}
+    made_up = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.row.doc_id for r in line_dedup.remove_repeated_lines(made_up).where("n_removed > 0").collect()}
+    assert removed <= similar and len(removed) >= 0.95 * len(similar) > 100
