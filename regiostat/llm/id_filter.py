@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bits of the filter, in rows of 2**15 each: 4 MB at most, whatever the number of ids.
@@ -10,17 +10,30 @@ FILTER_BITS = 25
 ROW_BITS = 15
 
 
-def possible_rows(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows whose column may be among ids; few of the others stay as long as ids has some millions.
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS))
+
 
-    The ids set bits of a table of fixed size, which is therefore safe to broadcast.
-    """
-    place = F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS))
-    bits = (ids.select(place.alias("place"))
+def bit_rows(ids: DataFrame, column: str) -> DataFrame:
+    """A bit table (filter_row, filter_bits) of fixed size, safe to broadcast, in which every id sets a bit."""
+    return (ids.select(_place(column).alias("place"))
             .groupBy(F.shiftright("place", ROW_BITS).alias("filter_row"))
             .agg(F.bitmap_construct_agg(F.col("place") % (1 << ROW_BITS)).alias("filter_bits")))
-    at = place % (1 << ROW_BITS)
+
+
+def in_bit_row(column: str) -> Column:
+    """The condition that joins a row to its part of the bit table."""
+    return F.shiftright(_place(column), ROW_BITS) == F.col("filter_row")
+
+
+def bit_is_set(column: str) -> Column:
+    """Whether a joined row's bit is set; null without a part of the table."""
+    at = _place(column) % (1 << ROW_BITS)
     byte = F.conv(F.hex(F.substring("filter_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
-    return (rows.join(F.broadcast(bits), F.shiftright(place, ROW_BITS) == F.col("filter_row"))
-            .where(is_set).select(*(rows[c] for c in rows.columns)))
+    return F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+
+
+def possible_rows(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows whose column may be among ids; few of the others stay as long as ids has some millions."""
+    return (rows.join(F.broadcast(bit_rows(ids, column)), in_bit_row(column))
+            .where(bit_is_set(column)).select(*(rows[c] for c in rows.columns)))

@@ -3,7 +3,7 @@
 Equal lines are one class. A line counts as the set of its character shingles: SHINGLE
 characters from the start of each word, or more if the word is longer; in writing without spaces,
 SHINGLE characters from any place.
-Each class gets a MinHash signature of its set, and every ROWS hashes in it form a band.
+Each class gets a MinHash signature of its set, and several hashes in it form a band.
 Classes that share a band are compared by the exact Jaccard similarity of their sets and
 joined into components: first each with one class of its band, then with a few more of those
 still in other components. Classes whose band is still divided after that are compared with all
@@ -25,17 +25,17 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiostat.llm.id_filter import possible_rows
-from regiostat.llm.row_numbers import numbered
+from regiostat.llm.id_filter import bit_is_set, bit_rows, in_bit_row, possible_rows
+from regiostat.llm.row_numbers import numbered, stored
 from regiostat.operators.graph import connected_components
 
 #: Shorter lines are not compared with similar ones.
 MIN_CHARS = 16
 SHINGLE = 12
 
-#: Bands of a signature, and hashes in each: lines of similarity 3/4 share a band in 98 % of cases, of 0.3 in 8 %.
-BANDS = 10
-ROWS = 4
+#: A signature is a square of SIDE times SIDE hashes. Its rows, columns and diagonals are bands, any two of which have
+#: at most one hash in common. Lines of similarity 3/4 share a band in 95 % of cases, of 0.85 in 99 %, of 0.3 in 9 %.
+SIDE = 4
 
 #: Least similarity of two lines that count as one.
 SIMILARITY = 0.75
@@ -70,17 +70,24 @@ def _shingles(lines: DataFrame) -> DataFrame:
     return words.select("id", F.left(F.concat_ws(" ", "w.a", "w.b", "w.c"), size).alias("shingle"))
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """The bands of each class: id and bands.
+def _signatures(lines: DataFrame) -> DataFrame:
+    """The signature of each class: id, and the hashes m0, m1, ...
 
     A signature's hashes are those of the shingles that come closest to a number of its own.
     """
-    draw = random.Random(BANDS)
-    marks = [draw.randrange(-(1 << 31), 1 << 31) for _ in range(BANDS * ROWS)]
+    draw = random.Random(SIDE)
     hashed = _shingles(lines.where(F.length("line") >= MIN_CHARS)).select("id", F.hash("shingle").alias("h"))
-    signed = hashed.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(marks)])
-    return signed.select("id", F.array(*[F.xxhash64(F.lit(k), *[f"m{k + i}" for i in range(ROWS)])
-                                         for k in range(0, BANDS * ROWS, ROWS)]).alias("bands"))
+    return hashed.groupBy("id").agg(*[
+        F.min(F.col("h").bitwiseXOR(F.lit(draw.randrange(-(1 << 31), 1 << 31)))).alias(f"m{k}") for k in range(SIDE * SIDE)])
+
+
+def _bands(signatures: DataFrame) -> DataFrame:
+    """Each band of each class: id and band."""
+    side = range(SIDE)
+    places = [[SIDE * i + j for j in side] for i in side] + [[SIDE * i + j for i in side] for j in side] + [
+        [SIDE * i + (i + j) % SIDE for i in side] for j in side]
+    return signatures.select("id", F.explode(F.array(*[
+        F.xxhash64(F.lit(k), *[f"m{p}" for p in own]) for k, own in enumerate(places)])).alias("band"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -127,7 +134,7 @@ def _sharing_rare_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _components(lines: DataFrame) -> DataFrame:
     """The component of each class that is similar to another: id, component."""
-    bands = _bands(lines).checkpoint().select("id", F.explode("bands").alias("band"))
+    bands = _bands(stored(_signatures(lines), "signatures"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band").checkpoint()
     placed = (possible_rows(bands, shared, "band").join(shared, "band", "left_semi")
               .withColumn("component", F.col("id")).checkpoint())
@@ -165,7 +172,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Each row has its own number. Only rows that have such lines are returned.
     """
     lines = _lines(docs)
-    places = lines.select("id", "key", "number", "at").checkpoint()
+    places = stored(lines.select("id", "key", "number", "at"), "lines")
     classes = places.groupBy("id").agg(F.min(F.struct("key", "number", "at")).alias("first"), F.count(F.lit(1)).alias("rows"))
     known = (classes.join(_components(lines), "id", "left")
              .where((F.col("rows") > 1) | F.col("component").isNotNull())
@@ -181,8 +188,13 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """Every row's columns in the struct `row`, its text without repeated lines, and their number."""
     rows = numbered(docs)
     own_text = F.col("row")[text]
-    removed = repeated_lines(rows.select("number", F.col("row")[key].alias("key"), own_text.alias("text")))
-    joined = rows.join(removed, "number", "left").select("row", own_text.alias("text"), "removed")
+    removed = repeated_lines(rows.select("number", F.col("row")[key].alias("key"), own_text.alias("text"))).checkpoint()
+    # Only rows that may lose lines are shuffled.
+    marked = rows.join(F.broadcast(bit_rows(removed, "number")), in_bit_row("number"), "left").select(
+        "row", "number", F.coalesce(bit_is_set("number"), F.lit(False)).alias("likely"))
+    searched = marked.where("likely").join(removed, "number", "left").select("row", own_text.alias("text"), "removed")
+    joined = searched.unionByName(marked.where("not likely").select(
+        "row", own_text.alias("text"), F.lit(None).cast("array<int>").alias("removed")))
     left = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("removed", at))
     return joined.select(
         "row", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),

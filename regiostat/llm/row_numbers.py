@@ -16,12 +16,17 @@ def shared_folder(spark: SparkSession) -> str:
     return shared.rstrip("/")
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to the shared folder and read from there."""
+    path = f"{shared_folder(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Every row's columns in the struct `row`, and its own `number`.
 
     Numbers follow from how the input is split, which can differ each time it is read. The
     rows are therefore written once, with their numbers, and read from there.
     """
-    path = f"{shared_folder(rows.sparkSession)}/numbered-{uuid.uuid4().hex}"
-    rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return stored(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
