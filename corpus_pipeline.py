@@ -31,7 +31,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops lines that an earlier document has, and documents of which no line is left."""
-    clean = line_dedup.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    clean = line_dedup.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.regexp("text", F.lit(r"\S")))
     changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return clean.select(changed.alias("row")).select("row.*")
 
