@@ -6,8 +6,8 @@ Kiveris et al., 2014).  Paths shrink to a fraction of their length in each
 round, so a chain of any length needs a number of rounds that grows with its
 logarithm.  Rounds are joins and groupBy steps over edges; the edges are
 checkpointed to the session's checkpoint folder after each, so lineage stays
-short and a lost executor only recomputes one round.  The loop ends when the
-edges no longer change; nothing else stops it.
+short and a lost executor only recomputes one round.  The loop ends when every
+component is a star around its smallest vertex; nothing else stops it.
 """
 
 from __future__ import annotations
@@ -28,6 +28,14 @@ def _stars(edges: DataFrame) -> DataFrame:
     return small.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every vertex points at one smaller vertex at most, and none at a vertex that points on."""
+    roles = F.inline(F.array(F.struct(F.col("src").alias("v"), F.lit(1).alias("points"), F.lit(0).alias("centre")),
+                             F.struct(F.col("dst").alias("v"), F.lit(0).alias("points"), F.lit(1).alias("centre"))))
+    met = edges.select(roles).groupBy("v").agg(F.sum("points").alias("points"), F.max("centre").alias("centre"))
+    return met.where("points + centre > 1").isEmpty()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
@@ -37,12 +45,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     links = (edges.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
              .distinct().checkpoint())
-    before = None
-    while True:
-        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
-        if state == before or state[0] == 0:
-            break
-        before = state
+    while not _are_stars(links):
         links = _stars(links).checkpoint()
     return (vertices.select("id").distinct()
             .join(links.select(F.col("src").alias("id"), F.col("dst").alias("least")), "id", "left")
