@@ -20,7 +20,7 @@ from regiostat.sources.sinks import write_parquet, write_text
 def available() -> dict:
     return {name: fn for name, fn in vars(jobs).items()
             if inspect.isfunction(fn) and fn.__module__ == jobs.__name__
-            and not name.startswith("_") and name not in ("quarantine_folder", "recorded_lines")}
+            and not name.startswith("_")}
 
 
 def main(argv=None) -> None:

@@ -8,7 +8,7 @@ wrote.
 
 The loads and the five reports first record the lines that are too short for
 them, each with its file and line number: the newest version of
-`quarantine_folder(spark, table)` holds those of a line table.
+`loads.quarantine_folder(spark, table)` holds those of a line table.
 """
 
 from __future__ import annotations
@@ -20,73 +20,61 @@ from regiostat.plans import (audits, combined, election, estimates, feed, labour
 from regiostat.sources import parsed
 from regiostat.sources.catalog import LINE_TABLES, lines, reports_feed, table_path
 from regiostat.sources.storage import publish as publish_table
-from regiostat.sources.storage import shared_folder, work_folder
+from regiostat.sources.storage import work_folder
 from regiostat.streaming import feed as feed_jobs
 
 
-def quarantine_folder(spark: SparkSession, table: str) -> str:
-    """Where the short lines of a line table are recorded."""
-    return f"{shared_folder(spark)}/regiostat-quarantine/{table}"
-
-
-def recorded_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A line table, after its short lines were written to the quarantine."""
-    table = lines(spark, data_dir, name)
-    loads.record_bad_lines(spark, {name: table}, quarantine_folder(spark, name))
-    return table
-
-
 def vote_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean percent-of-expressed per candidate and department name."""
-    return reports.vote_share_by_department(recorded_lines(spark, data_dir, "vote_lines"))
+    return reports.vote_share_by_department(loads.recorded_lines(spark, data_dir, "vote_lines"))
 
 
 def annual_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line, the raw 2021 quarters and their mean rounded to 2 decimals."""
-    return reports.annual_unemployment(recorded_lines(spark, data_dir, "jobless_lines"))
+    return reports.annual_unemployment(loads.recorded_lines(spark, data_dir, "jobless_lines"))
 
 
 def top_offence_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k (commune, year) groups with the most positive counts in `year`."""
-    return reports.top_offence_communes(recorded_lines(spark, data_dir, "offence_lines"))
+    return reports.top_offence_communes(loads.recorded_lines(spark, data_dir, "offence_lines"))
 
 
 def wages_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded wages joined to department names on the raw code (`7` is not `07`)."""
-    return reports.wages_by_department(recorded_lines(spark, data_dir, "wage_lines"),
-                                       recorded_lines(spark, data_dir, "dept_lines"))
+    return reports.wages_by_department(loads.recorded_lines(spark, data_dir, "wage_lines"),
+                                       loads.recorded_lines(spark, data_dir, "dept_lines"))
 
 
 def election_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six candidates' mean shares beside 2021 unemployment and 2018 wages."""
-    return reports.election_factors(recorded_lines(spark, data_dir, "vote_lines"),
-                                    recorded_lines(spark, data_dir, "jobless_lines"),
-                                    recorded_lines(spark, data_dir, "wage_lines"))
+    return reports.election_factors(loads.recorded_lines(spark, data_dir, "vote_lines"),
+                                    loads.recorded_lines(spark, data_dir, "jobless_lines"),
+                                    loads.recorded_lines(spark, data_dir, "wage_lines"))
 
 
 def load_station_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed station table: one row per distinct full-width station line."""
-    return parsed.load_station_results(recorded_lines(spark, data_dir, "vote_lines"))
+    return parsed.load_station_results(loads.recorded_lines(spark, data_dir, "vote_lines"))
 
 
 def load_offence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed offence counts per commune, year, class, month and service."""
-    return parsed.load_offence_counts(recorded_lines(spark, data_dir, "offence_lines"))
+    return parsed.load_offence_counts(loads.recorded_lines(spark, data_dir, "offence_lines"))
 
 
 def load_jobless_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per data line and quarter, 1982 Q1 to 2021 Q4 (160 per line)."""
-    return parsed.load_jobless_quarters(recorded_lines(spark, data_dir, "jobless_lines"))
+    return parsed.load_jobless_quarters(loads.recorded_lines(spark, data_dir, "jobless_lines"))
 
 
 def load_hourly_wages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed wage table with a lookup-compatible `dept_code`."""
-    return parsed.load_hourly_wages(recorded_lines(spark, data_dir, "wage_lines"))
+    return parsed.load_hourly_wages(loads.recorded_lines(spark, data_dir, "wage_lines"))
 
 
 def load_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department lookup with `names`, the distinct names carried by the code."""
-    return parsed.load_departments(recorded_lines(spark, data_dir, "dept_lines"))
+    return parsed.load_departments(loads.recorded_lines(spark, data_dir, "dept_lines"))
 
 
 def official_share_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.plans.audits import quarantine_bad_lines
-from regiostat.sources import parsed
+from regiostat.sources import catalog, parsed
 from regiostat.sources.lines import WIDTHS, classify
-from regiostat.sources.storage import publish
+from regiostat.sources.storage import publish, shared_folder
 
 #: The typed table made of each line table.
 TYPED_TABLES = {
@@ -56,3 +56,15 @@ def load_delivery(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
 def record_bad_lines(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> str:
     """Write the short lines of the given line tables as the newest version of `out_dir`; its folder."""
     return publish(spark, out_dir, lambda folder: quarantine_bad_lines(tables).write.parquet(folder))
+
+
+def quarantine_folder(spark: SparkSession, table: str) -> str:
+    """Where the short lines of a line table are recorded."""
+    return f"{shared_folder(spark)}/regiostat-quarantine/{table}"
+
+
+def recorded_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A line table of the data folder, after its short lines were written to the quarantine."""
+    table = catalog.lines(spark, data_dir, name)
+    record_bad_lines(spark, {name: table}, quarantine_folder(spark, name))
+    return table

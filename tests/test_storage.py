@@ -90,7 +90,7 @@ def test_loads_and_reports_record_short_lines(spark, tmp_path, job, tables):
         spark.createDataFrame(rows, "source_file string, line_no bigint, line string").write.parquet(f"{tmp_path}/{name}.parquet")
     job(spark, str(tmp_path))
     for name in tables:
-        written = spark.read.parquet(storage.newest(spark, jobs.quarantine_folder(spark, name)))
+        written = spark.read.parquet(storage.newest(spark, loads.quarantine_folder(spark, name)))
         text = f"only;{LINE_TABLES.index(name)}"
         assert sorted(map(tuple, written.collect())) == [(name, "f", 2, 1, ""), (name, "f", 3, 2, text)]
 
