@@ -46,7 +46,7 @@ def word_runs(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1))))
 
 
-def test_similarity_join_finds_every_component(docs):
+def check_components(docs):
     rows = [(r.doc_id, word_runs(r.text)) for r in docs.distinct().collect()]
     parent = {key: key for key, _ in rows}
 
@@ -64,6 +64,23 @@ def test_similarity_join_finds_every_component(docs):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(k, len(s), root(k)) for k, s in rows}
 
 
+def test_similarity_join_finds_every_component(docs):
+    check_components(docs)
+
+
+def test_similarity_join_finds_links_among_many_edited_copies(spark):
+    made_up, bases, texts = random.Random(5), [prose(k, 110) for k in range(3)], []
+    for k in range(600):
+        words = list(bases[0] if k % 4 else bases[k % 3])
+        if k > 40 and k % 3 == 0:  # built on an earlier copy, so that it is linked to that one only
+            words = texts[made_up.randrange(k)].split()
+        for _ in range(made_up.randrange(6)):
+            at, kind = made_up.randrange(len(words)), made_up.randrange(3)
+            words[at : at + (kind > 0)] = [] if kind == 1 else [made_up.choice(WORDS)]
+        texts.append(" ".join(words))
+    check_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_the_same_documents_stay_however_their_files_are_split(spark, tmp_path):
     texts = [" ".join(prose(k // 2, 60)) for k in range(64)]  # every text twice
     made_up = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
