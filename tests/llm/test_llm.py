@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -254,6 +255,25 @@ def test_page_text_drops_the_template(spark):
     assert got == {k: f"Text {k} & bold second {k}" for k in range(30)} | {90: "", 91: "alone"}
 
 
+def test_page_text_keeps_words_and_elements_with_similar_names():
+    page = ("<article><p class='share-price'>super<wbr>market un<ins>do</ins>ing</p><div id='menu-of-the-day'>soup</div>"
+            "<div class='wide site-footer'>imprint</div><div class='cookie-banner'>ok?</div></article>")
+    assert page_text.main_text(page, set()) == "supermarket undoing soup"
+
+
+def test_near_copies_of_an_article_are_no_template():
+    copies = [f"<h1>Title</h1><p>{' '.join(prose(1, 50))}</p><p>session {k}</p>" for k in range(8)]
+    assert page_text.template(copies) == []
+
+
+def test_long_lists_are_aligned_in_little_time():
+    pages = [f"<p>same</p><ul>{''.join(f'<li>{k} {i}</li>' for i in range(5000))}</ul>" for k in range(4)]
+    pages = [page + "<p>x</p>" * 50 * k + "<p>end</p>" for k, page in enumerate(pages)]
+    start = time.monotonic()
+    assert page_text.template(pages) == ["p.\nend", "p.\nsame"]
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("tag", ["<div>", "<font>"])
 def test_pages_may_be_nested_deeply(tag):
     pages = [f"<body><p>same</p>{tag * 3000}text {k}" for k in range(4)]
