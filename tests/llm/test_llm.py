@@ -143,6 +143,14 @@ def test_cuts_are_the_cheapest():
         assert cost(places, penalties, packing.best_cuts(places, penalties, 16), 16) == best
 
 
+def test_similarity_join_counts_elements_in_tables_that_grow_with_the_texts(spark):
+    def size(words):
+        texts = spark.createDataFrame([(" ".join(prose(k, words)),) for k in range(40)], "text string")
+        return len(jaccard_join.occurrence_tables(texts).value)
+
+    assert size(10) < 10_000 and size(4000) >= 8 * size(500)
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     base = prose(7, 900)
     pairs = [(k, " ".join(base), " ".join([*base[: 90 * k], *prose(k, 900 - 90 * k)])) for k in range(11)]
