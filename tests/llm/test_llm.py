@@ -282,6 +282,15 @@ def test_long_lists_are_aligned_in_little_time():
     assert time.monotonic() - start < 20
 
 
+@pytest.mark.parametrize("items", [4, 40])
+def test_lists_of_any_length_are_aligned_alike(items):
+    def page(k):  # the second box differs, and only some pages have an advert before it
+        entries = "".join(f"<li>{k} {i}</li>" for i in range(items))
+        return f"{'<div>advert</div>' * (k % 2)}<div><b>{k}</b><p>terms</p></div>{entries}"
+
+    assert page_text.template([*map(page, range(4))]) == ["p.\nterms"]
+
+
 @pytest.mark.parametrize("tag", ["<div>", "<font>"])
 def test_pages_may_be_nested_deeply(tag):
     pages = [f"<body><p>same</p>{tag * 3000}text {k}" for k in range(4)]
