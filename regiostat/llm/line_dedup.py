@@ -105,6 +105,7 @@ def _sharing_rare_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
 
     Similar lines share a shingle among the first quarter of each, in whatever order all shingles
     are put. Here rare ones come first, so that a common phrase brings few lines together.
+    After the first one that two lines share, enough shingles must be left in both to be similar.
     """
     own = sets.join(rest, "id").checkpoint()
 
@@ -122,13 +123,15 @@ def _sharing_rare_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
         "id", "component", F.size("shingles").alias("size"), F.sort_array(F.transform(
             "shingles", lambda r: F.struct(F.get("often", bucket(r)).alias("often"), r.alias("shingle")))).alias("shingles"))
     quarter = F.col("size") - F.ceil(SIMILARITY * F.col("size")).cast("int") + 1
-    first = (ranked.select("id", "component", "size", F.explode(F.slice("shingles", 1, quarter)).alias("r"))
-             .where("r.often > 1").select("id", "component", "size", "r.shingle").checkpoint())
+    first = (ranked.select("id", "component", "size", F.posexplode(F.slice("shingles", 1, quarter)).alias("place", "r"))
+             .where("r.often > 1").select("id", "component", "size", (F.col("size") - F.col("place")).alias("left"), "r.shingle")
+             .checkpoint())
     other = first.select("shingle", F.col("id").alias("other"), F.col("component").alias("other_component"),
-                         F.col("size").alias("other_size"))
+                         F.col("size").alias("other_size"), F.col("left").alias("other_left"))
     return (first.join(other, "shingle")
             .where((F.col("id") < F.col("other")) & (F.col("component") != F.col("other_component"))
-                   & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")))
+                   & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size"))
+                   & ((1 + SIMILARITY) * F.least("left", "other_left") >= SIMILARITY * (F.col("size") + F.col("other_size"))))
             .select(F.col("id").alias("src"), F.col("other").alias("dst")))
 
 
@@ -139,7 +142,7 @@ def _components(lines: DataFrame) -> DataFrame:
     placed = (possible_rows(bands, shared, "band").join(shared, "band", "left_semi")
               .withColumn("component", F.col("id")).checkpoint())
     ids = placed.select("id").distinct().checkpoint()
-    own = possible_rows(lines.select("id", "line"), ids, "id").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    own = possible_rows(lines.select("id", "line"), ids, "id").dropDuplicates(["id"]).join(ids, "id", "left_semi")
     sets = _shingles(own).groupBy("id").agg(F.collect_set(F.xxhash64("shingle")).alias("shingles")).checkpoint()
     links = None
     for pivots in (*PIVOTS, None):

@@ -151,6 +151,14 @@ def test_similarity_join_counts_elements_in_tables_that_grow_with_the_texts(spar
     assert size(10) < 10_000 and size(4000) >= 8 * size(500)
 
 
+def test_round_trip_encodes_and_decodes_in_the_same_workers(spark):
+    vocabulary = byte_bpe.load_vocabulary(spark)
+    made = spark.createDataFrame([(None,), ("",), (" naïve  text\n 12 🙂",)], "text string")
+    both = made.select("text", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"),
+                       byte_bpe.round_trip(F.col("text"), vocabulary).alias("coded"))
+    assert [(r.coded.ids, r.coded.text) for r in both.collect()] == [(r.ids, r.text or "") for r in both.collect()]
+
+
 def test_fingerprints_estimate_weighted_similarity(spark):
     base = prose(7, 900)
     pairs = [(k, " ".join(base), " ".join([*base[: 90 * k], *prose(k, 900 - 90 * k)])) for k in range(11)]
@@ -263,6 +271,14 @@ def test_page_text_drops_the_template(spark):
     assert got == {k: f"Text {k} & bold second {k}" for k in range(30)} | {90: "", 91: "alone"}
 
 
+@pytest.mark.parametrize(("own", "pairs"), [(4, 0), (2, 435)])
+def test_lines_are_only_compared_if_enough_shingles_are_left_to_share(spark, own, pairs):
+    rows = [(k, k, [*range(1000 * k + 1000, 1000 * k + 1000 + own), *range(20 - own)]) for k in range(30)]
+    sets = spark.createDataFrame(rows, "id long, component long, shingles array<long>")
+    found = line_dedup._sharing_rare_shingles(sets.select("id", "component"), sets.select("id", "shingles"))
+    assert found.distinct().count() == pairs
+
+
 def test_page_text_keeps_words_and_elements_with_similar_names():
     page = ("<article><p class='share-price'>super<wbr>market un<ins>do</ins>ing</p><div id='menu-of-the-day'>soup</div>"
             "<div class='wide site-footer'>imprint</div><div class='cookie-banner'>ok?</div></article>")
