@@ -277,3 +277,20 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
             yield pa.array(("".join(own.decode(i.as_py() or b"")) for i in batch), pa.string())
 
     return decoded(ids)
+
+
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """Packed token ids of a text column, and the text that they decode to: a struct of ids and text.
+
+    Both are made by the same workers, which takes half the memory of `decode` over `encode`.
+    """
+
+    @arrow_udf("ids binary, text string")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        there, back = encoder(vocabulary.value), decoder(vocabulary.value)
+        for batch in batches:
+            ids = pa.array((there.encode(t.as_py() or "") for t in batch), pa.binary())
+            texts = pa.array(("".join(back.decode(i.as_py())) for i in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, texts], ["ids", "text"])
+
+    return coded(text)
