@@ -1,11 +1,10 @@
-"""Byte-level BPE: encoding by a finite-state transducer, and streaming decoding.
+"""Byte-level BPE: encoding by the longest tokens that can stand together, and streaming decoding.
 
 A text is split into pieces by a pattern, and each piece is encoded alone. Merges need not
 be replayed on it: a sequence of tokens is what merging yields exactly if every two
-neighbours would stay apart when merged alone. So the ways to read a piece form a finite
-automaton over (last token, begun token). It is made deterministic only for the states that
-texts reach. Ways that agree on a token emit it at once; the others are a few bytes apart,
-so that tokens leave after a bounded lookahead and a piece of any length takes linear time.
+neighbours would stay apart when merged alone. Every beginning of a piece has one such
+sequence, so an encoder that takes the longest token that fits, and steps back where none
+does, tries each place of a piece once. A piece of any length takes linear time.
 
 Token ids are packed as little-endian unsigned 32-bit integers. A null text counts as an
 empty one and has no ids.
@@ -29,9 +28,8 @@ from pyspark.sql.functions import arrow_udf
 #: How texts are split for this family of rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that the tables of pieces and neighbours, and that of states, keep before they start anew.
+#: Entries that the tables of pieces and neighbours keep before they start anew.
 TABLE_SIZE = 1 << 18
-STATES = 1 << 17
 
 #: Characters of a text, and ids of a document, that are handled at once.
 CHARS_AT_ONCE = 1 << 20
@@ -55,11 +53,12 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.begun = {token[:size] for token in ranks for size in range(1, len(token))}
+        self.longest: dict[bytes, int] = {}  # of the tokens that begin with these two bytes
+        for token in ranks:
+            self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 0))
         self._halves: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._apart: dict[tuple[bytes, bytes], bool] = {}
+        self._follows: dict[tuple[bytes | None, bytes], bool] = {}
         self._edges: tuple[dict, dict] = {}, {}
-        self.packed = {token: pack([rank]) for token, rank in ranks.items()}
 
     def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge yields this one; None if merging never yields it."""
@@ -73,9 +72,6 @@ class Merges:
             self._halves[token] = (parts[0], parts[1]) if len(parts) == 2 else None
         return self._halves[token]
 
-    def reachable(self, token: bytes) -> bool:
-        return len(token) == 1 or self.halves(token) is not None
-
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """The tokens that once stood at this side of a token, with the rank that ended each."""
         known = self._edges[side].get(token)
@@ -88,90 +84,45 @@ class Merges:
             self._edges[side][token] = known
         return known
 
-    def apart(self, left: bytes, right: bytes) -> bool:
-        """Whether the two stay two tokens when their bytes are merged together."""
-        known = self._apart.get((left, right))
-        if known is None:
-            if len(self._apart) >= TABLE_SIZE:
-                self._apart.clear()
-            known, ranks, starts = True, self.ranks, self._edge(right, 0)
-            for a, left_end in self._edge(left, 1):
-                for b, right_end in starts:
-                    rank = ranks.get(a + b)
-                    if rank is not None and rank < left_end and rank <= right_end:
-                        known = False
-            self._apart[left, right] = known
-        return known
-
-
-#: For each way after a step, the way it continues and the token that it ends.
-Moves = tuple[tuple[int, bytes | None], ...]
-
-
-class Transducer:
-    """Bytes in, packed token ids out. States are made when a text first reaches them.
-
-    A state lists the ways to read the bytes so far, each as its last token and the bytes of a
-    begun one. A step says for each way after it which way it continues and which token, if any,
-    it ends. Tokens are emitted as soon as one way is left.
-    """
-
-    START = ((None, b""),)
-
-    def __init__(self, merges: Merges) -> None:
-        self.merges = merges
-        self._reset()
-
-    def _reset(self) -> None:
-        self.numbers = {self.START: 0}
-        self.states = [self.START]
-        self.steps: list[dict[int, tuple[int, Moves]]] = [{}]
-        self.moves: dict[Moves, Moves] = {}  # equal ones are kept once
-
-    def _step(self, number: int, byte: int) -> tuple[int, Moves]:
-        merges, after, moves, whole, one = self.merges, [], [], False, bytes([byte])
-        for way, (last, begun) in enumerate(self.states[number]):
-            begun += one
-            # exactly one way ends a token here
-            if not whole and begun in merges.ranks and merges.reachable(begun) and (
-                    last is None or merges.apart(last, begun)):
-                after.append((begun, b""))
-                moves.append((way, merges.packed[begun]))
-                whole = True
-            if begun in merges.begun:
-                after.append((last, begun))
-                moves.append((way, None))
-        state = tuple(after)
-        following = self.numbers.get(state)
-        if following is None:
-            following = self.numbers[state] = len(self.states)
-            self.states.append(state)
-            self.steps.append({})
-        shared = tuple(moves)
-        step = self.steps[number][byte] = following, self.moves.setdefault(shared, shared)
-        return step
+    def follows(self, left: bytes | None, right: bytes) -> bool:
+        """Whether merging the bytes of both yields these two tokens; without a left one, whether it yields the right."""
+        if len(right) > 1 and self.halves(right) is None:
+            return False
+        ranks, starts = self.ranks, self._edge(right, 0)
+        for a, left_end in self._edge(left, 1) if left else ():
+            for b, right_end in starts:
+                rank = ranks.get(a + b)
+                if rank is not None and rank < left_end and rank <= right_end:
+                    return False
+        return True
 
     def encode(self, piece: bytes) -> bytes:
-        if len(self.states) >= STATES:
-            self._reset()
-        out: list[bytes] = []
-        state, steps, ways = 0, self.steps, [()]  # a way's tokens: the last one, and those before it
-        for byte in piece:
-            state, moves = steps[state].get(byte) or self._step(state, byte)
-            ways = [ways[way] if token is None else (token, ways[way]) for way, token in moves]
-            if len(ways) == 1:
-                self._emit(ways[0], out)
-                ways = [()]
-        self._emit(next(way for way, (_, begun) in zip(ways, self.states[state]) if not begun), out)
-        return b"".join(out)
-
-    @staticmethod
-    def _emit(way: tuple, out: list[bytes]) -> None:
-        at = len(out)
-        while way:
-            token, way = way
-            out.append(token)
-        out[at:] = out[at:][::-1]
+        """The packed ids of the tokens that merging yields."""
+        ranks, longest, follows = self.ranks, self.longest, self._follows
+        start, size, last = 0, len(piece), None
+        tokens: list[bytes | None] = []  # those before the last
+        closed: set[int] = set()  # places from which the rest can't be read
+        while start < size:
+            end = min(start + longest.get(piece[start : start + 2], 1), size)
+            while end > start:
+                token = piece[start:end]
+                if token in ranks and end not in closed:
+                    fits = follows.get((last, token))
+                    if fits is None:
+                        if len(follows) >= TABLE_SIZE:
+                            follows.clear()
+                        fits = follows[last, token] = self.follows(last, token)
+                    if fits:
+                        break
+                end -= 1
+            if end > start:
+                tokens.append(last)
+                start, last = end, token
+            else:
+                closed.add(start)
+                start -= len(last)
+                last = tokens.pop()
+        return pack([ranks[token] for token in [*tokens[1:], last]])
 
 
 class Encoder(dict):
@@ -180,13 +131,13 @@ class Encoder(dict):
     def __init__(self, rank_file: bytes) -> None:
         super().__init__()
         self.ranks = read_ranks(rank_file)
-        self.transducer = Transducer(Merges(self.ranks))
+        self.merges = Merges(self.ranks)
         self.pattern = regex.compile(PATTERN)
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.ranks.get(data)
-        ids = self.transducer.encode(data) if whole is None else pack([whole])
+        ids = self.merges.encode(data) if whole is None else pack([whole])
         if len(self) >= TABLE_SIZE:
             self.clear()
         if len(piece) < 64:

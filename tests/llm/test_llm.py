@@ -106,6 +106,30 @@ def test_encoding_equals_the_library_and_decodes_back(spark, docs):
         assert row.back == (row.text or "")
 
 
+def test_pieces_are_encoded_as_merging_them_would():
+    draw = random.Random(8)
+
+    def merged(piece, ranks):
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        while len(parts) > 1:
+            rank, at = min((ranks.get(a + b, 999), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == 999:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [ranks[part] for part in parts]
+
+    for _ in range(40):  # made-up vocabularies
+        tokens = [b"a", b"b", b"c"]
+        while len(tokens) < 16:
+            token = draw.choice(tokens) + draw.choice(tokens)
+            tokens += [token] if token not in tokens else []
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        merges = byte_bpe.Merges(ranks)
+        for _ in range(200):
+            piece = bytes(draw.choices(b"abc", k=draw.randint(1, 20)))
+            assert np.frombuffer(merges.encode(piece), "<u4").tolist() == merged(piece, ranks)
+
+
 def test_packing_keeps_every_token_once(spark, docs):
     vocabulary = byte_bpe.load_vocabulary(spark)
     pieces = packing.pack_documents(docs.distinct(), vocabulary).collect()
