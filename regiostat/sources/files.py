@@ -30,6 +30,10 @@ from regiostat.sources.storage import bounded_broadcast, work_folder
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
 BATCH_LINES = 50_000
 
+#: Most lines in a stored file. Repetitive lines compress so well that a task which reads a
+#: large file would get many millions of them.
+STORED_LINES = 100_000
+
 #: Greatest number of blocks whose places in their files are sent to all executors.
 BROADCAST_BLOCKS = 1_000_000
 
@@ -137,5 +141,5 @@ def read_zipped_lines(spark: SparkSession, folder: str, pattern: str = "*.zip")
 
     files = _binary_files(spark, folder, pattern).select("content")
     store = work_folder(spark, "zipped-lines")
-    files.mapInPandas(zip_lines, LINE_SCHEMA).write.parquet(store)
+    files.mapInPandas(zip_lines, LINE_SCHEMA).write.option("maxRecordsPerFile", STORED_LINES).parquet(store)
     return spark.read.schema(LINE_SCHEMA).parquet(store)
