@@ -15,10 +15,16 @@ def _place(column: str) -> Column:
 
 
 def bit_rows(ids: DataFrame, column: str) -> DataFrame:
-    """A bit table (filter_row, filter_bits) of fixed size, safe to broadcast, in which every id sets a bit."""
-    return (ids.select(_place(column).alias("place"))
+    """A bit table (filter_row, filter_bits) of fixed size, safe to broadcast, in which every id sets a bit.
+
+    The bits of a row are a list of 64-bit numbers, as these are the quickest to look up.
+    """
+    rows = (ids.select(_place(column).alias("place"))
             .groupBy(F.shiftright("place", ROW_BITS).alias("filter_row"))
-            .agg(F.bitmap_construct_agg(F.col("place") % (1 << ROW_BITS)).alias("filter_bits")))
+            .agg(F.bitmap_construct_agg(F.col("place") % (1 << ROW_BITS)).alias("bitmap")))
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(1 << (ROW_BITS - 3)), F.lit(8)), lambda at: F.conv(
+        F.hex(F.substring("bitmap", at, F.lit(8))), 16, -10).cast("long"))
+    return rows.select("filter_row", numbers.alias("filter_bits"))
 
 
 def in_bit_row(column: str) -> Column:
@@ -28,9 +34,10 @@ def in_bit_row(column: str) -> Column:
 
 def bit_is_set(column: str) -> Column:
     """Whether a joined row's bit is set; null without a part of the table."""
-    at = _place(column) % (1 << ROW_BITS)
-    byte = F.conv(F.hex(F.substring("filter_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    at = _place(column).bitwiseAND(F.lit((1 << ROW_BITS) - 1)).cast("int")
+    # The first of a number's eight bytes is its highest.
+    bit = at.bitwiseAND(F.lit(63)).bitwiseXOR(F.lit(56))
+    return F.getbit(F.get("filter_bits", F.shiftright(at, 6)), bit) == 1
 
 
 def possible_rows(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:

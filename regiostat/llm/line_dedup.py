@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from regiostat.llm.id_filter import bit_is_set, bit_rows, in_bit_row, possible_rows
 from regiostat.llm.row_numbers import numbered, stored
-from regiostat.operators.graph import connected_components
+from regiostat.operators.graph import smallest_reached
 
 #: Shorter lines are not compared with similar ones.
 MIN_CHARS = 16
@@ -59,15 +59,29 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where((F.length("line") >= MIN_CHARS) | F.regexp("line", F.lit(r"\p{L}"))).withColumn("id", F.xxhash64("line"))
 
 
-def _shingles(lines: DataFrame) -> DataFrame:
-    """The id and one shingle of each line in a row."""
+def _starts() -> Column:
+    """What a line's shingles start with: its words, or in writing without spaces SHINGLE characters from each place."""
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     runs = F.regexp_extract_all("line", F.lit(f"(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    starts = F.when(F.length("line") > LONG_WORDS * (spaces + 1), runs).otherwise(F.split("line", " "))
-    words = lines.select("id", starts.alias("a")).select(
+    return F.when(F.length("line") > LONG_WORDS * (spaces + 1), runs).otherwise(F.split("line", " "))
+
+
+def _shingle(word: Column, second: Column, third: Column) -> Column:
+    """The shingle that starts with a word, given the two words behind it."""
+    return F.left(F.concat_ws(" ", word, second, third), F.greatest(F.length(word), F.lit(SHINGLE)))
+
+
+def _shingles(lines: DataFrame) -> DataFrame:
+    """The id and one shingle of each line in a row."""
+    words = lines.select("id", _starts().alias("a")).select(
         "id", F.explode(F.arrays_zip("a", F.slice("a", 2, TO_END).alias("b"), F.slice("a", 3, TO_END).alias("c"))).alias("w"))
-    size = F.greatest(F.length("w.a"), F.lit(SHINGLE))
-    return words.select("id", F.left(F.concat_ws(" ", "w.a", "w.b", "w.c"), size).alias("shingle"))
+    return words.select("id", _shingle(F.col("w.a"), F.col("w.b"), F.col("w.c")).alias("shingle"))
+
+
+def _sets(lines: DataFrame) -> DataFrame:
+    """The id and the set of hashed shingles of each line."""
+    hashes = F.transform("a", lambda word, at: F.xxhash64(_shingle(word, F.get("a", at + 1), F.get("a", at + 2))))
+    return lines.select("id", _starts().alias("a")).select("id", F.array_distinct(hashes).alias("shingles"))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -139,12 +153,13 @@ def _components(lines: DataFrame) -> DataFrame:
     """The component of each class that is similar to another: id, component."""
     bands = _bands(stored(_signatures(lines), "signatures"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band").checkpoint()
-    placed = (possible_rows(bands, shared, "band").join(shared, "band", "left_semi")
+    # An inner join, as Spark would put a semi join before the filter and shuffle every band.
+    placed = (possible_rows(bands, shared, "band").join(shared, "band")
               .withColumn("component", F.col("id")).checkpoint())
     ids = placed.select("id").distinct().checkpoint()
     own = possible_rows(lines.select("id", "line"), ids, "id").dropDuplicates(["id"]).join(ids, "id", "left_semi")
-    sets = _shingles(own).groupBy("id").agg(F.collect_set(F.xxhash64("shingle")).alias("shingles")).checkpoint()
-    links = None
+    sets = _sets(own).checkpoint()
+    links = None  # from each class that is similar to others to the smallest of its component
     for pivots in (*PIVOTS, None):
         if links is not None:
             divided = (placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
@@ -160,13 +175,12 @@ def _components(lines: DataFrame) -> DataFrame:
                      .select(F.greatest("id", "other").alias("src"), F.least("id", "other").alias("dst")))
         else:
             pairs = _sharing_rare_shingles(placed.select("id", "component").distinct(), sets)
-        found = _similar(pairs, sets).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        linked = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id")))
-        labels = connected_components(linked, links).checkpoint()
-        placed = (placed.select("id", "band").join(labels, "id", "left")
-                  .select("id", F.coalesce("component", "id").alias("component"), "band"))
-    return labels
+        found = _similar(pairs, sets)
+        links = smallest_reached(found if links is None else links.unionByName(found))
+        placed = (placed.select("id", "band").join(links.withColumnRenamed("src", "id"), "id", "left")
+                  .select("id", F.coalesce("dst", "id").alias("component"), "band"))
+    smallest = links.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
+    return links.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(smallest)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

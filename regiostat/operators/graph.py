@@ -20,8 +20,9 @@ def _stars(edges: DataFrame) -> DataFrame:
     """One round over edges (src, dst) with src > dst."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     least = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("least"))
+    # One shuffle serves all steps from here to the second join.
     large = (both.where(F.col("dst") > F.col("src")).join(least, "src")
-             .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
+             .select(F.col("dst").alias("src"), F.col("least").alias("dst")).repartition("src").distinct())
     least = large.groupBy("src").agg(F.min("dst").alias("least"))
     small = (large.join(least, "src").where(F.col("dst") != F.col("least"))
              .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
@@ -36,17 +37,26 @@ def _are_stars(edges: DataFrame) -> bool:
     return met.where("points + centre > 1").isEmpty()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each vertex with the smallest vertex id of its component.
+def smallest_reached(edges: DataFrame) -> DataFrame:
+    """Edges (src, dst) from each vertex to the smallest one of its component, which has none itself.
 
-    `vertices` has a column `id`; `edges` has columns `src` and `dst`
-    (undirected; either direction suffices).  Returns (`id`, `component`).
+    `edges` has columns `src` and `dst` (undirected; either direction suffices).
     """
     links = (edges.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
              .distinct().checkpoint())
     while not _are_stars(links):
         links = _stars(links).checkpoint()
+    return links
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each vertex with the smallest vertex id of its component.
+
+    `vertices` has a column `id`; `edges` are as in `smallest_reached`.
+    Returns (`id`, `component`).
+    """
+    links = smallest_reached(edges)
     return (vertices.select("id").distinct()
             .join(links.select(F.col("src").alias("id"), F.col("dst").alias("least")), "id", "left")
             .select("id", F.coalesce("least", "id").alias("component")))
