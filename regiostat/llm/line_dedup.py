@@ -149,13 +149,17 @@ def _sharing_rare_shingles(rest: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.col("id").alias("src"), F.col("other").alias("dst")))
 
 
+def _in_shared(bands: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows of bands whose band is in shared. Few others are shuffled."""
+    # An inner join, as Spark would put a semi join before the filter and shuffle every band.
+    return possible_rows(bands, shared, "band").join(shared, "band")
+
+
 def _components(lines: DataFrame) -> DataFrame:
     """The component of each class that is similar to another: id, component."""
     bands = _bands(stored(_signatures(lines), "signatures"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band").checkpoint()
-    # An inner join, as Spark would put a semi join before the filter and shuffle every band.
-    placed = (possible_rows(bands, shared, "band").join(shared, "band")
-              .withColumn("component", F.col("id")).checkpoint())
+    placed = _in_shared(bands, shared).withColumn("component", F.col("id")).checkpoint()
     ids = placed.select("id").distinct().checkpoint()
     own = possible_rows(lines.select("id", "line"), ids, "id").dropDuplicates(["id"]).join(ids, "id", "left_semi")
     sets = _sets(own).checkpoint()

@@ -387,3 +387,12 @@ def test_most_similar_lines_are_found(spark):
     made_up = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     removed = {r.row.doc_id for r in line_dedup.remove_repeated_lines(made_up).where("n_removed > 0").collect()}
     assert removed <= similar and len(removed) >= 0.95 * len(similar) > 100
+
+
+def test_bands_of_single_lines_are_dropped_before_the_shuffle(spark):
+    bands = spark.range(1000).select("id", (F.col("id") % 900).alias("band"))
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    found = line_dedup._in_shared(bands, shared)
+    assert found.count() == 200
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in line]
+    assert "filter_row" not in joins[0] and "filter_row" in joins[1]  # the last join comes first
